@@ -10,11 +10,20 @@ folder and return the stored table as read back.
 from __future__ import annotations
 
 import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import churn, production, staging
-from ledgerline.schemas import COMPANIES, INVOICES, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, USERS
+from datetime import datetime, timezone
+
+from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
+from ledgerline.plans import churn, history, invoicing, production, quality, revenue, staging
+from ledgerline.schemas import (
+    COMPANIES,
+    ENTITIES,
+    INVOICES,
+    SUBSCRIPTION_PAYMENTS,
+    SUBSCRIPTIONS,
+    USERS,
+)
 from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.tables import Zones
@@ -160,3 +169,202 @@ def weekly_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.cohort_retention_monthly(current_subscriptions(spark, source_dir))
+
+
+# Audits of the raw history.
+
+
+def _all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {e.name: _raw(spark, source_dir, e.name) for e in ENTITIES}
+
+
+def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_raw_rows(_all_raw(spark, source_dir))
+
+
+def extraction_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.extraction_batches(_all_raw(spark, source_dir))
+
+
+def latest_stamp_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.latest_stamp_ties(_all_raw(spark, source_dir))
+
+
+def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_key_rows(_all_raw(spark, source_dir))
+
+
+def source_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.source_deletions(_all_raw(spark, source_dir))
+
+
+# Audits of the current state.
+
+
+def category_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.category_quality_report(
+        {
+            "subscriptions": stage_subscriptions(spark, source_dir),
+            "subscription_payments": stage_subscription_payments(spark, source_dir),
+        }
+    )
+
+
+def period_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.period_parse_failures(current_payments(spark, source_dir))
+
+
+def tax_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.tax_consistency_check(current_payments(spark, source_dir))
+
+
+def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphans(
+        stage_subscriptions(spark, source_dir),
+        "subscription_id",
+        "company_id",
+        _raw(spark, source_dir, COMPANIES.name),
+        "company_id",
+    )
+
+
+def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphans(
+        stage_subscription_payments(spark, source_dir),
+        "subscription_payments_id",
+        "subscription_id",
+        _raw(spark, source_dir, SUBSCRIPTIONS.name),
+        "subscription_id",
+    )
+
+
+def orphan_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphans(
+        stage_invoices(spark, source_dir),
+        "invoice_id",
+        "company_id",
+        _raw(spark, source_dir, COMPANIES.name),
+        "company_id",
+    )
+
+
+def company_owner_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.company_owner_mismatch(
+        current_companies(spark, source_dir), current_users(spark, source_dir)
+    )
+
+
+def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_user_emails(current_users(spark, source_dir))
+
+
+def invoice_item_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invoice_item_anomalies(current_invoices(spark, source_dir))
+
+
+# Invoices.
+
+
+def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoicing.invoice_totals(current_invoices(spark, source_dir))
+
+
+def outstanding_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoicing.outstanding_by_company(current_invoices(spark, source_dir))
+
+
+def company_monthly_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoicing.company_monthly_collections(current_invoices(spark, source_dir))
+
+
+def top_items_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoicing.top_items_by_revenue(current_invoices(spark, source_dir))
+
+
+def top_companies_by_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return invoicing.top_companies_by_invoices(current_invoices(spark, source_dir))
+
+
+# Revenue and renewals.
+
+
+def monthly_subscription_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.monthly_subscription_revenue(current_payments(spark, source_dir))
+
+
+def revenue_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_by_plan_month(
+        current_payments(spark, source_dir), current_subscriptions(spark, source_dir)
+    )
+
+
+def payment_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.payment_status_monthly(current_payments(spark, source_dir))
+
+
+def subscription_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.subscription_lifetime_value(current_payments(spark, source_dir))
+
+
+def company_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.company_lifetime_value(
+        current_payments(spark, source_dir), current_subscriptions(spark, source_dir)
+    )
+
+
+def active_subscriptions_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.active_subscriptions_by_country(
+        current_subscriptions(spark, source_dir), current_companies(spark, source_dir)
+    )
+
+
+def company_subscription_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.company_subscription_summary(current_subscriptions(spark, source_dir))
+
+
+RENEWAL_AS_OF = datetime(2024, 9, 22, tzinfo=timezone.utc)
+
+
+def overdue_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscriptions overdue at the last snapshot day, 2024-09-22 UTC."""
+    return revenue.overdue_renewals(
+        current_subscriptions(spark, source_dir), current_payments(spark, source_dir), RENEWAL_AS_OF
+    )
+
+
+def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.payment_amount_outliers(current_payments(spark, source_dir))
+
+
+def billing_period_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.billing_period_gaps(current_payments(spark, source_dir))
+
+
+def failed_payment_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.failed_payment_streaks(current_payments(spark, source_dir))
+
+
+# History.
+
+
+def subscription_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.subscription_change_log(_raw(spark, source_dir, SUBSCRIPTIONS.name))
+
+
+def subscription_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.subscription_history_scd2(_raw(spark, source_dir, SUBSCRIPTIONS.name))
+
+
+def snapshot_diff_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.snapshot_diff_subscriptions(_raw(spark, source_dir, SUBSCRIPTIONS.name))
+
+
+def rank_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every appended subscription version with its rank, newest first."""
+    raw = _raw(spark, source_dir, SUBSCRIPTIONS.name)
+    return rank_versions_op(raw, SUBSCRIPTIONS.key, tie_break=SUBSCRIPTIONS.version_columns)
+
+
+def default_empty_item_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw invoices with a missing item list turned into an empty one."""
+    return default_empty_array(_raw(spark, source_dir, INVOICES.name), "list_of_items")
