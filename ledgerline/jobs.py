@@ -25,7 +25,8 @@ from ledgerline.schemas import (
     USERS,
 )
 from ledgerline.session import prepare_session, shared_dir
-from ledgerline.sources.raw import read_raw
+from ledgerline.sources import documents
+from ledgerline.sources.raw import read_export_lines, read_raw
 from ledgerline.sources.tables import Zones
 
 
@@ -368,3 +369,25 @@ def rank_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def default_empty_item_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw invoices with a missing item list turned into an empty one."""
     return default_empty_array(_raw(spark, source_dir, INVOICES.name), "list_of_items")
+
+
+# Exported documents.
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_export_lines(spark, source_dir)
+
+
+def read_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readable Subscription documents of the export under long names."""
+    return documents.read_collection(_lines(spark, source_dir), SUBSCRIPTIONS)
+
+
+def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines that cannot be read as their collection's records."""
+    return documents.rejected_documents(documents.parse_export(_lines(spark, source_dir)))
+
+
+def infer_collection_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return documents.infer_collection_schema(_lines(spark, source_dir))

@@ -85,7 +85,7 @@ def rank_versions(
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*_descending(order))
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    first = F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)
+    first = (F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)).cast("bigint")
     ranked = counted.withColumn("_first", first)
-    ranks = F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - F.lit(1))
-    return ranked.select(*df.columns, F.explode(ranks).cast("bigint").alias(rank_column))
+    ranks = F.sequence(F.col("_first"), F.col("_first") + F.col("_copies").cast("bigint") - F.lit(1))
+    return ranked.select(*df.columns, F.explode(ranks).alias(rank_column))
