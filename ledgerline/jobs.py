@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from datetime import datetime, timezone
 
 from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
-from ledgerline.plans import churn, history, invoicing, production, quality, revenue, staging
+from ledgerline.plans import churn, flows, history, invoicing, production, quality, revenue, staging
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
@@ -391,3 +391,69 @@ def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def infer_collection_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.infer_collection_schema(_lines(spark, source_dir))
+
+
+# Jobs that write zone tables. Each works in fresh zone databases; read-only
+# history is attached in place, and jobs that append to it work on a copy.
+
+BATCH_STAMP = datetime(2024, 9, 29, 2, 0, 0, tzinfo=timezone.utc)
+
+
+def _attached(spark: SparkSession, source_dir: str) -> Zones:
+    prepare_session(spark)
+    zones = new_zones(spark)
+    flows.attach_raw_history(spark, zones, source_dir)
+    return zones
+
+
+def _seeded(spark: SparkSession, source_dir: str) -> Zones:
+    prepare_session(spark)
+    zones = new_zones(spark)
+    flows.seed_raw_history(spark, zones, source_dir)
+    return zones
+
+
+def ingest_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the export into empty raw tables; loaded and rejected counts."""
+    prepare_session(spark)
+    zones = new_zones(spark)
+    return flows.ingest_collections(spark, _lines(spark, source_dir), zones, BATCH_STAMP)
+
+
+def refresh_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flows.refresh_staging(spark, _attached(spark, source_dir))
+
+
+def refresh_staging_replace_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flows.refresh_staging(spark, _attached(spark, source_dir), children="replace_latest")
+
+
+def refresh_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    flows.refresh_staging(spark, zones, children="replace_latest")
+    return flows.refresh_production(spark, zones)
+
+
+def refresh_production_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    flows.refresh_staging(spark, zones, children="replace_latest")
+    return flows.refresh_production(spark, zones, items=True)
+
+
+def refresh_billing_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    flows.stage_and_publish(spark, zones, SUBSCRIPTION_PAYMENTS)
+    return flows.refresh_billing_periods(spark, zones)
+
+
+def refresh_churn_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    flows.stage_and_publish(spark, zones, SUBSCRIPTIONS)
+    return flows.refresh_churn_report(spark, zones)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the export batch stamped 2024-09-29 02:00 UTC on top of the
+    raw history, rebuild everything and return the churn report."""
+    zones = _seeded(spark, source_dir)
+    return flows.full_refresh_run(spark, zones, _lines(spark, source_dir), BATCH_STAMP)
