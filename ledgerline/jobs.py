@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from datetime import datetime, timezone
 
 from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
-from ledgerline.plans import churn, flows, history, invoicing, production, quality, revenue, staging
+from ledgerline.plans import churn, flows, history, incremental, invoicing, production, quality, revenue, staging
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
@@ -27,7 +27,7 @@ from ledgerline.schemas import (
 from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources import documents
 from ledgerline.sources.raw import read_export_lines, read_raw
-from ledgerline.sources.tables import Zones
+from ledgerline.sources.tables import Zones, replace_table
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -457,3 +457,41 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     raw history, rebuild everything and return the churn report."""
     zones = _seeded(spark, source_dir)
     return flows.full_refresh_run(spark, zones, _lines(spark, source_dir), BATCH_STAMP)
+
+
+def upsert_subscriptions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build production subscriptions from the raw history, then merge the
+    export's subscription documents stamped 2024-09-29 02:00 UTC."""
+    zones = _seeded(spark, source_dir)
+    current = production.publish_subscriptions(spark.table(zones.raw_table(SUBSCRIPTIONS.name)))
+    incremental.write_keyed_table(current, zones.production_table(SUBSCRIPTIONS.name), SUBSCRIPTIONS.key)
+    return incremental.upsert_subscriptions_incremental(
+        spark, zones, _lines(spark, source_dir), BATCH_STAMP
+    )
+
+
+def upsert_payments_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build production payments from the raw history, then merge the
+    export's payment documents stamped 2024-09-29 02:00 UTC."""
+    zones = _seeded(spark, source_dir)
+    current = production.publish_subscription_payments(
+        spark.table(zones.raw_table(SUBSCRIPTION_PAYMENTS.name))
+    )
+    incremental.write_keyed_table(
+        current, zones.production_table(SUBSCRIPTION_PAYMENTS.name), SUBSCRIPTION_PAYMENTS.key
+    )
+    return incremental.upsert_payments_incremental(
+        spark, zones, _lines(spark, source_dir), BATCH_STAMP
+    )
+
+
+def schema_drift_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the export's company documents, undeclared fields included, to
+    a copy of the raw company history; report each resulting column."""
+    prepare_session(spark)
+    zones = new_zones(spark)
+    table = zones.raw_table(COMPANIES.name)
+    replace_table(_raw(spark, source_dir, COMPANIES.name), table)
+    return incremental.append_drifting_documents(
+        spark, _lines(spark, source_dir), COMPANIES, table, BATCH_STAMP
+    )

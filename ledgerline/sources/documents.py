@@ -70,9 +70,10 @@ def _conforms(value: Column, dtype: T.DataType) -> Column:
         ok = _is_timestamp_text(value, kind)
     elif isinstance(dtype, T.ArrayType):
         elements = F.try_variant_get(value, "$", "array<variant>")
-        ok = kind.startswith("ARRAY") & F.forall(
+        ok = elements.isNotNull() & F.forall(
             elements, lambda e: F.coalesce(_conforms(e, dtype.elementType), F.lit(False))
         )
+        return F.coalesce(value.isNull() | F.is_variant_null(value) | ok, F.lit(False))
     elif isinstance(dtype, T.StructType):
         ok = kind.startswith("OBJECT")
         for f in dtype.fields:
@@ -118,15 +119,25 @@ def parse_export(lines: DataFrame, line: str = "line", collection: str = "collec
 
     Adds ``_doc`` (the variant) and ``_reason`` (NULL for a good line,
     ``malformed`` or ``wrong_type`` otherwise); other columns pass through.
+    Each collection's lines are checked in their own projection, which keeps
+    every generated expression small; lines of an unknown collection are
+    malformed.
     """
-    doc = F.try_parse_json(F.col(line))
-    parsed = lines.withColumn("_doc", doc)
-    reason = F.lit(MALFORMED)
-    for ent in reversed(ENTITIES):
-        reason = F.when(F.col(collection) == ent.collection, document_problem(F.col("_doc"), ent)).otherwise(
-            reason
+    known = [e.collection for e in ENTITIES]
+    parts = []
+    for ent in ENTITIES:
+        own = lines.where(F.col(collection) == ent.collection).withColumn(
+            "_doc", F.try_parse_json(F.col(line))
         )
-    return parsed.withColumn("_reason", reason)
+        parts.append(own.withColumn("_reason", document_problem(F.col("_doc"), ent)))
+    unknown = lines.where(~F.col(collection).isin(known) | F.col(collection).isNull())
+    parts.append(
+        unknown.withColumn("_doc", F.try_parse_json(F.col(line))).withColumn("_reason", F.lit(MALFORMED))
+    )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_documents(parsed: DataFrame, ent: Entity, collection: str = "collection") -> DataFrame:
