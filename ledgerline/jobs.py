@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from datetime import datetime, timezone
 
 from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
-from ledgerline.plans import churn, flows, history, incremental, invoicing, production, quality, revenue, staging
+from ledgerline.plans import accounts, approximate, churn, flows, history, incremental, invoicing, production, quality, revenue, staging
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
@@ -495,3 +495,26 @@ def schema_drift_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.append_drifting_documents(
         spark, _lines(spark, source_dir), COMPANIES, table, BATCH_STAMP
     )
+
+
+# Sketches and graphs.
+
+
+def approx_distinct_payers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_payers_monthly(current_payments(spark, source_dir))
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_invoice_total_quantiles(current_invoices(spark, source_dir))
+
+
+def approx_heavy_invoicing_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_heavy_invoicing_companies(_raw(spark, source_dir, INVOICES.name))
+
+
+def approx_distinct_items_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_items_per_company(current_invoices(spark, source_dir))
+
+
+def account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.account_clusters(current_users(spark, source_dir), current_companies(spark, source_dir))
