@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from datetime import datetime, timezone
 
@@ -26,6 +27,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources import documents
+from ledgerline.streaming import streams
 from ledgerline.sources.raw import read_export_lines, read_raw
 from ledgerline.sources.tables import Zones, replace_table
 
@@ -35,10 +37,15 @@ def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_raw(spark, source_dir, name)
 
 
+def _run_folder(spark: SparkSession) -> tuple[str, str]:
+    run = uuid.uuid4().hex[:10]
+    return f"{shared_dir(spark)}/ledgerline-runs/{run}", run
+
+
 def new_zones(spark: SparkSession) -> Zones:
     """Zone databases for one run, under the session's shared folder."""
-    run = uuid.uuid4().hex[:10]
-    return Zones.create(spark, f"{shared_dir(spark)}/ledgerline-runs/{run}", f"ll_{run}")
+    root, run = _run_folder(spark)
+    return Zones.create(spark, root, f"ll_{run}")
 
 
 # Current state of each entity, shared by the reports.
@@ -518,3 +525,62 @@ def approx_distinct_items_per_company(spark: SparkSession, source_dir: str) -> D
 
 def account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.account_clusters(current_users(spark, source_dir), current_companies(spark, source_dir))
+
+
+# Streams. Each job streams the given table files with a fresh checkpoint,
+# processes everything present (availableNow) and returns the sink's state.
+
+
+def _raw_stream(spark: SparkSession, source_dir: str, ent) -> DataFrame:
+    prepare_session(spark)
+    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{ent.raw_table}.parquet").schema
+    stream = streams.read_stream(spark, source_dir, schema, f"{ent.raw_table}.parquet")
+    return stream.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
+
+
+def stream_latest_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    stream = _raw_stream(spark, source_dir, SUBSCRIPTIONS)
+    root, run = _run_folder(spark)
+    zones = Zones.create(spark, root, f"ll_{run}")
+    table = zones.production_table("current_subscriptions")
+    streams.latest_versions_stream(stream, SUBSCRIPTIONS, table, f"{root}/checkpoints/latest").awaitTermination()
+    return incremental.read_keyed_table(spark, table)
+
+
+def stream_weekly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    stream = _raw_stream(spark, source_dir, SUBSCRIPTIONS)
+    root, run = _run_folder(spark)
+    zones = Zones.create(spark, root, f"ll_{run}")
+    table = zones.production_table("weekly_churn_live")
+    streams.weekly_churn_stream(stream, table, f"{root}/checkpoints/churn").awaitTermination()
+    report = streams.read_report(spark, table)
+    return report.select(
+        "year", "week", *churn.CHURN_COUNTS.keys()
+    ).orderBy(F.col("year").desc(), F.col("week").desc())
+
+
+def stream_daily_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    stream = _raw_stream(spark, source_dir, SUBSCRIPTION_PAYMENTS)
+    root, run = _run_folder(spark)
+    zones = Zones.create(spark, root, f"ll_{run}")
+    table = zones.production_table("daily_payment_status")
+    streams.daily_payment_status_stream(stream, table, f"{root}/checkpoints/payments").awaitTermination()
+    return streams.read_report(spark, table).select("day", "pending", "success", "failed", "invalid")
+
+
+def stream_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    stream = _raw_stream(spark, source_dir, INVOICES)
+    root, _ = _run_folder(spark)
+    path = f"{root}/invoice_items"
+    streams.invoice_items_stream(stream, path, f"{root}/checkpoints/items").awaitTermination()
+    return spark.read.parquet(path)
+
+
+def stream_ingest_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepare_session(spark)
+    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/export_lines.parquet").schema
+    lines = streams.read_stream(spark, source_dir, schema, "export_lines.parquet").select("collection", "line")
+    root, run = _run_folder(spark)
+    zones = Zones.create(spark, root, f"ll_{run}")
+    streams.ingest_stream(lines, zones, f"{root}/checkpoints/ingest").awaitTermination()
+    return streams.ingest_counts(spark, zones)
