@@ -10,9 +10,11 @@ from ledgerline.functions.dates import (
     utc_date,
 )
 from ledgerline.functions.periods import period_end, period_start
-from ledgerline.functions.text import normalize_email
+from ledgerline.functions.text import business_name_key, normalize_email, normalize_text
 
 __all__ = [
+    "business_name_key",
+    "normalize_text",
     "calendar_year",
     "days_between",
     "month_start",

@@ -31,3 +31,24 @@ def normalize_email(column: Column | str) -> Column:
     """
     column = F.col(column) if isinstance(column, str) else column
     return _normalize_email_udf(column)
+
+
+def normalize_text(column: Column | str) -> Column:
+    """Text trimmed of surrounding white space, NFC-normalised and in Unicode
+    lower case; NULL when empty. Composed and decomposed accents compare
+    equal afterwards."""
+    return normalize_email(column)
+
+
+# Words that name a legal form rather than the business itself.
+LEGAL_FORMS = ("ltd", "limited", "pty", "llc", "inc", "co", "corp", "gmbh", "ltda", "sa", "srl", "bv", "ag", "plc")
+
+
+def business_name_key(column: Column | str) -> Column:
+    """A comparison key for company names: normalised text split into words
+    of letters and digits, legal-form words dropped, rejoined by spaces."""
+    text = normalize_text(column)
+    words = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), " ")
+    kept = F.filter(words, lambda w: (w != "") & ~w.isin(*LEGAL_FORMS))
+    key = F.array_join(kept, " ")
+    return F.when(key != "", key)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from datetime import datetime, timezone
 
 from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
-from ledgerline.plans import accounts, approximate, churn, flows, history, incremental, invoicing, production, quality, revenue, staging
+from ledgerline.plans import accounts, approximate, churn, flows, history, incremental, models, invoicing, production, quality, revenue, staging
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
@@ -584,3 +584,27 @@ def stream_ingest_export_lines(spark: SparkSession, source_dir: str) -> DataFram
     zones = Zones.create(spark, root, f"ll_{run}")
     streams.ingest_stream(lines, zones, f"{root}/checkpoints/ingest").awaitTermination()
     return streams.ingest_counts(spark, zones)
+
+
+# Models and matching.
+
+SCORING_AS_OF = datetime(2024, 9, 22, tzinfo=timezone.utc)
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn risk of active subscriptions as of the last snapshot day."""
+    return models.churn_risk_scores(
+        current_subscriptions(spark, source_dir), current_payments(spark, source_dir), SCORING_AS_OF
+    )
+
+
+def payment_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.payment_failure_risk(current_payments(spark, source_dir), current_subscriptions(spark, source_dir))
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.revenue_forecast(current_payments(spark, source_dir))
+
+
+def company_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.company_duplicate_candidates(current_companies(spark, source_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import business_name_key, normalize_text
 from ledgerline.session import shared_dir
 
 
@@ -76,3 +77,49 @@ def account_clusters(users: DataFrame, companies: DataFrame) -> DataFrame:
     """Connected account clusters: one row per user or company node."""
     nodes, edges = account_graph(users, companies)
     return connected_components(nodes, edges)
+
+
+def company_duplicate_candidates(companies: DataFrame) -> DataFrame:
+    """Groups of current companies that are probably one business entered
+    more than once.
+
+    Evidence keys per company: its normalised name with its owner, its
+    normalised name with its country, and its normalised email. Companies
+    sharing any key are linked, and linked companies form a candidate group
+    (connected components over company-to-key edges, so no pairs are ever
+    enumerated and a common key costs one edge per company). Returns each
+    company in a group of two or more with the group id (least company id),
+    the group size and the kinds of evidence it shares.
+    """
+    current = companies.where(F.col("company_id").isNotNull())
+    name = business_name_key("company_name")
+    country = normalize_text("country")
+    keyed = current.select(
+        "company_id",
+        F.array(
+            F.struct(F.lit("name_and_owner").alias("kind"), F.concat_ws("|", name, F.col("owner")).alias("value"), (name.isNotNull() & F.col("owner").isNotNull()).alias("ok")),
+            F.struct(F.lit("name_and_country").alias("kind"), F.concat_ws("|", name, country).alias("value"), (name.isNotNull() & country.isNotNull()).alias("ok")),
+            F.struct(F.lit("email").alias("kind"), normalize_text("email").alias("value"), normalize_text("email").isNotNull().alias("ok")),
+        ).alias("_keys"),
+    )
+    evidence = keyed.select("company_id", F.explode("_keys").alias("_k")).where(F.col("_k.ok")).select(
+        "company_id", F.col("_k.kind").alias("kind"), F.col("_k.value").alias("value")
+    )
+    shared = evidence.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_holders")).where(
+        F.col("_holders") >= 2
+    )
+    links = evidence.join(shared, ["kind", "value"], "left_semi")
+    edges = links.select(
+        F.struct(F.col("company_id").alias("id"), F.lit("company").alias("type")).alias("a"),
+        F.struct(F.concat_ws(":", "kind", "value").alias("id"), F.lit("key").alias("type")).alias("b"),
+    )
+    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    labels = connected_components(nodes, edges).where(F.col("node_type") == "company")
+    groups = labels.groupBy("cluster_id").agg(F.min("node_id").alias("duplicate_group"), F.count(F.lit(1)).alias("group_size"))
+    kinds = links.groupBy("company_id").agg(F.sort_array(F.collect_set("kind")).alias("matched_on"))
+    return (
+        labels.join(groups, "cluster_id")
+        .where(F.col("group_size") >= 2)
+        .join(kinds, labels["node_id"] == kinds["company_id"])
+        .select("company_id", "duplicate_group", F.col("group_size").cast("bigint"), "matched_on")
+    )
