@@ -17,21 +17,21 @@ def rename_fields(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     Unmapped fields keep their names, absent ones are ignored and nested
     fields are untouched. Renames do not chain (``a -> b`` and ``b -> c``
     move ``a`` to ``b`` and ``b`` to ``c``). When a document carries both a
-    short name and its long name, the long one wins where it is set.
+    short name and its long name, the long one wins where it is set. Columns
+    are addressed by position, so names differing only in case (``c`` and
+    ``C``) never collide.
     """
     present = df.columns
-    targets: dict[str, list[str]] = {}
-    for name in present:
-        target = mapping.get(name, name)
-        targets.setdefault(target, []).append(name)
+    slots = df.toDF(*[f"_field_{i}" for i in range(len(present))])
+    targets: dict[str, list[int]] = {}
+    for i, name in enumerate(present):
+        targets.setdefault(mapping.get(name, name), []).append(i)
     columns: list[Column] = []
-    for target, sources in targets.items():
-        if len(sources) == 1:
-            columns.append(F.col(f"`{sources[0]}`").alias(target))
-        else:
-            ordered = sorted(sources, key=lambda s: s != target)
-            columns.append(F.coalesce(*[F.col(f"`{s}`") for s in ordered]).alias(target))
-    return df.select(*columns)
+    for target, positions in targets.items():
+        ordered = sorted(positions, key=lambda i: present[i] != target)
+        value = F.coalesce(*[F.col(f"_field_{i}") for i in ordered]) if len(ordered) > 1 else F.col(f"_field_{ordered[0]}")
+        columns.append(value.alias(target))
+    return slots.select(*columns)
 
 
 def stamp_extraction(df: DataFrame, at: datetime | Column | None = None) -> DataFrame:
