@@ -52,8 +52,11 @@ def test_validation_nulls_values_and_keeps_rows(spark):
     assert statuses == {"P1": None, "P2": None, "P3": "failed"}
 
 
+def item(name, quantity=1, price=2.0):
+    return (name, quantity, price)
+
+
 def _invoices(spark):
-    item = lambda n, q=1, p=2.0: (n, q, p)
     rows = [
         {"invoice_id": "I1", "company_id": "C", "list_of_items": [item("a"), item("b")], "extraction_date": T1},
         {"invoice_id": "I2", "company_id": "C", "list_of_items": [item("a"), item("a")], "extraction_date": T1},
