@@ -85,24 +85,29 @@ def current_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging users: the newest appended version of each user."""
     return staging.stage_users(_raw(spark, source_dir, USERS.name))
 
 
 def stage_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging companies: the newest appended version of each company."""
     return staging.stage_companies(_raw(spark, source_dir, COMPANIES.name))
 
 
 def stage_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging subscriptions: newest version per key, categories as stored."""
     return staging.stage_subscriptions(_raw(spark, source_dir, SUBSCRIPTIONS.name))
 
 
 def stage_subscription_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging payments: newest version per key, status and period text as stored."""
     return staging.stage_subscription_payments(
         _raw(spark, source_dir, SUBSCRIPTION_PAYMENTS.name)
     )
 
 
 def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging invoices: newest version per key with item and payment lists intact."""
     return staging.stage_invoices(_raw(spark, source_dir, INVOICES.name))
 
 
@@ -117,10 +122,12 @@ def stage_invoice_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_invoice_items_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item rows of the current version of each invoice only."""
     return staging.stage_invoice_items_latest(_raw(spark, source_dir, INVOICES.name))
 
 
 def stage_invoice_payments_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows of the current version of each invoice, dates as UTC days."""
     return staging.stage_invoice_payments_latest(_raw(spark, source_dir, INVOICES.name))
 
 
@@ -128,34 +135,42 @@ def stage_invoice_payments_latest(spark: SparkSession, source_dir: str) -> DataF
 
 
 def publish_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production users: one current row per user."""
     return current_users(spark, source_dir)
 
 
 def publish_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production companies: one current row per company."""
     return current_companies(spark, source_dir)
 
 
 def publish_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production subscriptions: current version, categories validated, dates as UTC days."""
     return current_subscriptions(spark, source_dir)
 
 
 def publish_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production invoices: one current row per invoice with nested lists."""
     return current_invoices(spark, source_dir)
 
 
 def publish_subscription_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production payments: current version with status validated."""
     return current_payments(spark, source_dir)
 
 
 def publish_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production items: one row per line item of each current invoice, with a positional id."""
     return production.publish_items(staging.stage_invoices(_raw(spark, source_dir, INVOICES.name)))
 
 
 def derive_payment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments with start and end dates parsed from the period text."""
     return production.derive_payment_periods(current_payments(spark, source_dir))
 
 
 def publish_payment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments with parsed periods, published without status."""
     return production.publish_payment_periods(derive_payment_periods(spark, source_dir))
 
 
@@ -168,14 +183,17 @@ def weekly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_by_end_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled and terminated subscriptions by the Sunday week they ended."""
     return churn.churn_by_end_week(current_subscriptions(spark, source_dir))
 
 
 def weekly_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each weekly start cohort now cancelled or terminated."""
     return churn.weekly_churn_rate(current_subscriptions(spark, source_dir))
 
 
 def cohort_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly start cohort: started, and how many are now in each status."""
     return churn.cohort_retention_monthly(current_subscriptions(spark, source_dir))
 
 
@@ -187,22 +205,27 @@ def _all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact copies left in each raw table by retried appends."""
     return quality.duplicate_raw_rows(_all_raw(spark, source_dir))
 
 
 def extraction_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load audit: rows, distinct keys and NULL keys per raw table and UTC day."""
     return quality.extraction_batches(_all_raw(spark, source_dir))
 
 
 def latest_stamp_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys whose newest stamp is shared by differing rows (an ambiguous latest row)."""
     return quality.latest_stamp_ties(_all_raw(spark, source_dir))
 
 
 def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows that arrived without their record key, per table."""
     return quality.null_key_rows(_all_raw(spark, source_dir))
 
 
 def source_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys the newest snapshot day of their table no longer holds."""
     return history.source_deletions(_all_raw(spark, source_dir))
 
 
@@ -210,6 +233,7 @@ def source_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored category values that validation discards, with their counts."""
     return quality.category_quality_report(
         {
             "subscriptions": stage_subscriptions(spark, source_dir),
@@ -219,14 +243,17 @@ def category_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments whose period text lacks a valid start or end date."""
     return quality.period_parse_failures(current_payments(spark, source_dir))
 
 
 def tax_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments whose amount is not tax plus the net amount."""
     return quality.tax_consistency_check(current_payments(spark, source_dir))
 
 
 def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current subscriptions pointing at a company never seen in the history."""
     return quality.orphans(
         stage_subscriptions(spark, source_dir),
         "subscription_id",
@@ -237,6 +264,7 @@ def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments pointing at a subscription never seen in the history."""
     return quality.orphans(
         stage_subscription_payments(spark, source_dir),
         "subscription_payments_id",
@@ -247,6 +275,7 @@ def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current invoices issued by a company never seen in the history."""
     return quality.orphans(
         stage_invoices(spark, source_dir),
         "invoice_id",
@@ -257,16 +286,19 @@ def orphan_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_owner_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current companies whose owner's default company is another company."""
     return quality.company_owner_mismatch(
         current_companies(spark, source_dir), current_users(spark, source_dir)
     )
 
 
 def duplicate_user_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Email addresses shared by several current users once case, spaces and Unicode form are ignored."""
     return quality.duplicate_user_emails(current_users(spark, source_dir))
 
 
 def invoice_item_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line items of current invoices with missing or impossible quantity or price."""
     return quality.invoice_item_anomalies(current_invoices(spark, source_dir))
 
 
@@ -274,22 +306,27 @@ def invoice_item_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current invoice: item count and total, payments, amount paid, balance."""
     return invoicing.invoice_totals(current_invoices(spark, source_dir))
 
 
 def outstanding_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company: current invoices not fully paid and the amount due."""
     return invoicing.outstanding_by_company(current_invoices(spark, source_dir))
 
 
 def company_monthly_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money collected on invoices per company and UTC month of payment."""
     return invoicing.company_monthly_collections(current_invoices(spark, source_dir))
 
 
 def top_items_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 item names with the highest billed value on current invoices."""
     return invoicing.top_items_by_revenue(current_invoices(spark, source_dir))
 
 
 def top_companies_by_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 companies issuing the most current invoices, with their share."""
     return invoicing.top_companies_by_invoices(current_invoices(spark, source_dir))
 
 
@@ -297,36 +334,43 @@ def top_companies_by_invoices(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def monthly_subscription_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, tax and count of successful payments per UTC month."""
     return revenue.monthly_subscription_revenue(current_payments(spark, source_dir))
 
 
 def revenue_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful revenue per month, plan and billing cycle."""
     return revenue.revenue_by_plan_month(
         current_payments(spark, source_dir), current_subscriptions(spark, source_dir)
     )
 
 
 def payment_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment counts by validated status and the success rate."""
     return revenue.payment_status_monthly(current_payments(spark, source_dir))
 
 
 def subscription_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subscription: successful payments, amount collected, first and last."""
     return revenue.subscription_lifetime_value(current_payments(spark, source_dir))
 
 
 def company_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company: subscription revenue collected over its current subscriptions."""
     return revenue.company_lifetime_value(
         current_payments(spark, source_dir), current_subscriptions(spark, source_dir)
     )
 
 
 def active_subscriptions_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscriptions per company country and plan."""
     return revenue.active_subscriptions_by_country(
         current_subscriptions(spark, source_dir), current_companies(spark, source_dir)
     )
 
 
 def company_subscription_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company: current subscriptions by validated status and plan."""
     return revenue.company_subscription_summary(current_subscriptions(spark, source_dir))
 
 
@@ -341,14 +385,17 @@ def overdue_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current payments far from their subscription's median amount."""
     return revenue.payment_amount_outliers(current_payments(spark, source_dir))
 
 
 def billing_period_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps and overlaps between consecutive billed periods of each subscription."""
     return revenue.billing_period_gaps(current_payments(spark, source_dir))
 
 
 def failed_payment_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subscription: failures, decided payments and the longest failure run."""
     return revenue.failed_payment_streaks(current_payments(spark, source_dir))
 
 
@@ -356,14 +403,17 @@ def failed_payment_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subscription_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription versions that differ from the version before them."""
     return history.subscription_change_log(_raw(spark, source_dir, SUBSCRIPTIONS.name))
 
 
 def subscription_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each subscription's distinct consecutive states."""
     return history.subscription_history_scd2(_raw(spark, source_dir, SUBSCRIPTIONS.name))
 
 
 def snapshot_diff_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions added, removed or changed between the two latest snapshot days."""
     return history.snapshot_diff_subscriptions(_raw(spark, source_dir, SUBSCRIPTIONS.name))
 
 
@@ -397,6 +447,7 @@ def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def infer_collection_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each collection's top-level fields and their widened types in the export."""
     return documents.infer_collection_schema(_lines(spark, source_dir))
 
 
@@ -428,32 +479,38 @@ def ingest_collections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the seven staging tables from attached raw history; row counts per table."""
     return flows.refresh_staging(spark, _attached(spark, source_dir))
 
 
 def refresh_staging_replace_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging with child tables from current invoices, replaced; row counts."""
     return flows.refresh_staging(spark, _attached(spark, source_dir), children="replace_latest")
 
 
 def refresh_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging then production; row counts and values nulled by validation."""
     zones = _attached(spark, source_dir)
     flows.refresh_staging(spark, zones, children="replace_latest")
     return flows.refresh_production(spark, zones)
 
 
 def refresh_production_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production refresh that also publishes items; row counts."""
     zones = _attached(spark, source_dir)
     flows.refresh_staging(spark, zones, children="replace_latest")
     return flows.refresh_production(spark, zones, items=True)
 
 
 def refresh_billing_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite production payments in place with parsed periods; the stored table."""
     zones = _attached(spark, source_dir)
     flows.stage_and_publish(spark, zones, SUBSCRIPTION_PAYMENTS)
     return flows.refresh_billing_periods(spark, zones)
 
 
 def refresh_churn_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute and store the weekly churn report; the stored report."""
     zones = _attached(spark, source_dir)
     flows.stage_and_publish(spark, zones, SUBSCRIPTIONS)
     return flows.refresh_churn_report(spark, zones)
@@ -508,22 +565,27 @@ def schema_drift_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_payers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct paying subscriptions per UTC month."""
     return approximate.approx_distinct_payers_monthly(current_payments(spark, source_dir))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice item totals."""
     return approximate.approx_invoice_total_quantiles(current_invoices(spark, source_dir))
 
 
 def approx_heavy_invoicing_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies issuing at least one percent of all raw invoice rows."""
     return approximate.approx_heavy_invoicing_companies(_raw(spark, source_dir, INVOICES.name))
 
 
 def approx_distinct_items_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct item names each company bills."""
     return approximate.approx_distinct_items_per_company(current_invoices(spark, source_dir))
 
 
 def account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected clusters of users and companies linked by default company and ownership."""
     return accounts.account_clusters(current_users(spark, source_dir), current_companies(spark, source_dir))
 
 
@@ -539,6 +601,7 @@ def _raw_stream(spark: SparkSession, source_dir: str, ent) -> DataFrame:
 
 
 def stream_latest_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of each subscription maintained from a stream of raw rows."""
     stream = _raw_stream(spark, source_dir, SUBSCRIPTIONS)
     root, run = _run_folder(spark)
     zones = Zones.create(spark, root, f"ll_{run}")
@@ -548,6 +611,7 @@ def stream_latest_subscriptions(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_weekly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly churn report kept current while subscription versions stream in."""
     stream = _raw_stream(spark, source_dir, SUBSCRIPTIONS)
     root, run = _run_folder(spark)
     zones = Zones.create(spark, root, f"ll_{run}")
@@ -560,6 +624,7 @@ def stream_weekly_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily payment counts by current status, kept current from a stream."""
     stream = _raw_stream(spark, source_dir, SUBSCRIPTION_PAYMENTS)
     root, run = _run_folder(spark)
     zones = Zones.create(spark, root, f"ll_{run}")
@@ -569,6 +634,7 @@ def stream_daily_payment_status(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice items flattened into a child table as raw invoice rows stream in."""
     stream = _raw_stream(spark, source_dir, INVOICES)
     root, _ = _run_folder(spark)
     path = f"{root}/invoice_items"
@@ -577,6 +643,7 @@ def stream_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_ingest_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines ingested as a stream; loaded and rejected counts per collection."""
     prepare_session(spark)
     schema = spark.read.parquet(f"{source_dir.rstrip('/')}/export_lines.parquet").schema
     lines = streams.read_stream(spark, source_dir, schema, "export_lines.parquet").select("collection", "line")
@@ -599,12 +666,15 @@ def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each pending payment fails, learned from decided payments."""
     return models.payment_failure_risk(current_payments(spark, source_dir), current_subscriptions(spark, source_dir))
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly successful revenue with a linear-trend forecast of the next months."""
     return models.revenue_forecast(current_payments(spark, source_dir))
 
 
 def company_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of current companies that are probably one business entered twice."""
     return accounts.company_duplicate_candidates(current_companies(spark, source_dir))
