@@ -412,6 +412,11 @@ def subscription_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame
     return history.subscription_history_scd2(_raw(spark, source_dir, SUBSCRIPTIONS.name))
 
 
+def status_transitions_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly counts of observed subscription status changes (churn events)."""
+    return history.status_transitions_weekly(_raw(spark, source_dir, SUBSCRIPTIONS.name))
+
+
 def snapshot_diff_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscriptions added, removed or changed between the two latest snapshot days."""
     return history.snapshot_diff_subscriptions(_raw(spark, source_dir, SUBSCRIPTIONS.name))

@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import utc_date
+from ledgerline.functions import calendar_year, null_unless_in, sunday_week, utc_date
 from ledgerline.operators import latest_per_key
-from ledgerline.schemas import BY_NAME, EXTRACTION_DATE, SUBSCRIPTIONS
+from ledgerline.schemas import BY_NAME, EXTRACTION_DATE, SUBSCRIPTION_STATUSES, SUBSCRIPTIONS
 
 
 def _history(raw: DataFrame, key: str) -> DataFrame:
@@ -125,3 +125,32 @@ def source_deletions(raw: Mapping[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def status_transitions_weekly(raw: DataFrame) -> DataFrame:
+    """Observed status changes per week: churn events, not start cohorts.
+
+    Consecutive distinct versions of each subscription (as in the change
+    log) are compared on their validated status; a change counts in the
+    calendar year and Sunday-started week of the UTC day of the snapshot
+    that first shows it. Off-list statuses count as unknown (NULL), so a
+    respelling such as 'Active' to 'active' is not a transition, while a move
+    from or to an unknown status is. Newest week first.
+    """
+    key = SUBSCRIPTIONS.key
+    tracked = SUBSCRIPTIONS.version_columns
+    versions = _history(raw, key)
+    w = Window.partitionBy(key).orderBy(*_ascending([EXTRACTION_DATE, *tracked]))
+    status = null_unless_in("status", SUBSCRIPTION_STATUSES)
+    steps = versions.select(
+        EXTRACTION_DATE,
+        F.lag(status).over(w).alias("old_status"),
+        status.alias("new_status"),
+        F.row_number().over(w).alias("_n"),
+    ).where((F.col("_n") > 1) & ~F.col("old_status").eqNullSafe(F.col("new_status")))
+    day = utc_date(EXTRACTION_DATE)
+    return (
+        steps.groupBy(calendar_year(day).alias("year"), sunday_week(day).alias("week"), "old_status", "new_status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+        .orderBy(F.col("year").desc(), F.col("week").desc(), "old_status", "new_status")
+    )
