@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import EXTRACTION_DATE
@@ -77,15 +77,17 @@ def rank_versions(
 
     Exact copies receive consecutive, interchangeable ranks. Copies are
     counted first with a partial aggregate, so a burst of retried appends is
-    reduced before any shuffle; the window then numbers distinct versions and
-    each one expands back into as many ranks as it had copies.
+    reduced before any shuffle. Distinct versions are then numbered by a
+    running count of copies in version order, computed over range partitions
+    so that a key with very many versions is spread over several tasks, and
+    each version expands back into as many ranks as it had copies.
     """
+    from ledgerline.operators.sequence import POSITION, sequence_within_groups
+
     keys = _as_list(keys)
     order = version_order(df, keys, order_by, tie_break)
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    by_key = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*_descending(order))
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    first = (F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)).cast("bigint")
-    ranked = counted.withColumn("_first", first)
-    ranks = F.sequence(F.col("_first"), F.col("_first") + F.col("_copies").cast("bigint") - F.lit(1))
-    return ranked.select(*df.columns, F.explode(ranks).alias(rank_column))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("bigint").alias("_copies"))
+    numbered = sequence_within_groups(counted, keys, _descending(order), weight="_copies")
+    last = F.col(POSITION)
+    ranks = F.sequence(last - F.col("_copies") + F.lit(1), last)
+    return numbered.select(*df.columns, F.explode(ranks).alias(rank_column))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import calendar_year, null_unless_in, sunday_week, utc_date
 from ledgerline.operators import latest_per_key
+from ledgerline.operators.sequence import POSITION, sequence_within_groups
 from ledgerline.schemas import BY_NAME, EXTRACTION_DATE, SUBSCRIPTION_STATUSES, SUBSCRIPTIONS
 
 
@@ -21,8 +22,11 @@ def _history(raw: DataFrame, key: str) -> DataFrame:
     return raw.where(F.col(key).isNotNull() & F.col(EXTRACTION_DATE).isNotNull()).dropDuplicates()
 
 
-def _ascending(columns: Sequence[str]):
-    return [F.col(c).asc_nulls_first() for c in columns]
+def _with_previous(versions: DataFrame, key: str, tracked: list[str], carry: list[str]) -> DataFrame:
+    """Versions in (stamp, tracked columns) order, NULL first, with the
+    previous version's ``carry`` values and the position within the key."""
+    order = [F.col(c).asc_nulls_first() for c in [EXTRACTION_DATE, *tracked]]
+    return sequence_within_groups(versions, [key], order, carry=carry)
 
 
 def subscription_change_log(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -30,21 +34,14 @@ def subscription_change_log(raw: DataFrame, columns: Sequence[str] | None = None
     the changed columns and the old and new raw status."""
     key = SUBSCRIPTIONS.key
     tracked = list(columns or SUBSCRIPTIONS.version_columns)
-    versions = _history(raw, key)
-    w = Window.partitionBy(key).orderBy(*_ascending([EXTRACTION_DATE, *tracked]))
-    with_prev = versions.select(
-        key,
-        EXTRACTION_DATE,
-        F.row_number().over(w).alias("_n"),
-        *[F.col(c).alias(c) for c in tracked],
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked],
-    )
+    carry = tracked if "status" in tracked else [*tracked, "status"]
+    ordered = _with_previous(_history(raw, key), key, tracked, carry)
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in tracked]),
         lambda name: name.isNotNull(),
     )
     return (
-        with_prev.where(F.col("_n") > 1)
+        ordered.where(F.col(POSITION) > 1)
         .withColumn("changed_columns", changed)
         .where(F.size("changed_columns") > 0)
         .select(
@@ -58,26 +55,28 @@ def subscription_change_log(raw: DataFrame, columns: Sequence[str] | None = None
 
 
 def subscription_history_scd2(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Validity intervals of each subscription's distinct consecutive states."""
+    """Validity intervals of each subscription's distinct consecutive states.
+
+    Two ordered passes: the first finds where a run of equal states starts,
+    the second (in reverse order) gives each run the start of the next one.
+    """
     key = SUBSCRIPTIONS.key
     tracked = list(columns or SUBSCRIPTIONS.version_columns)
-    versions = _history(raw, key)
-    w = Window.partitionBy(key).orderBy(*_ascending([EXTRACTION_DATE, *tracked]))
+    ordered = _with_previous(_history(raw, key), key, tracked, tracked)
     same_as_prev = F.lit(True)
     for c in tracked:
-        same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.lag(c).over(w))
-    flagged = versions.withColumn(
-        "_starts_run", F.when(F.lag(EXTRACTION_DATE).over(w).isNull(), F.lit(1)).otherwise(
-            F.when(same_as_prev, F.lit(0)).otherwise(F.lit(1))
-        )
-    )
-    numbered = flagged.withColumn("_run", F.sum("_starts_run").over(w))
-    runs = numbered.where(F.col("_starts_run") == 1).select(
+        same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    runs = ordered.where((F.col(POSITION) == 1) | ~same_as_prev).select(
         key, *tracked, F.col(EXTRACTION_DATE).alias("valid_from")
     )
-    by_start = Window.partitionBy(key).orderBy("valid_from")
-    return runs.withColumn("valid_to", F.lead("valid_from").over(by_start)).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    backwards = [F.col(c).desc_nulls_last() for c in ["valid_from", *tracked]]
+    linked = sequence_within_groups(runs, [key], backwards, carry=["valid_from"])
+    return linked.select(
+        key,
+        *tracked,
+        "valid_from",
+        F.col("_prev_valid_from").alias("valid_to"),
+        F.col("_prev_valid_from").isNull().alias("is_current"),
     )
 
 
@@ -139,15 +138,11 @@ def status_transitions_weekly(raw: DataFrame) -> DataFrame:
     """
     key = SUBSCRIPTIONS.key
     tracked = SUBSCRIPTIONS.version_columns
-    versions = _history(raw, key)
-    w = Window.partitionBy(key).orderBy(*_ascending([EXTRACTION_DATE, *tracked]))
-    status = null_unless_in("status", SUBSCRIPTION_STATUSES)
-    steps = versions.select(
-        EXTRACTION_DATE,
-        F.lag(status).over(w).alias("old_status"),
-        status.alias("new_status"),
-        F.row_number().over(w).alias("_n"),
-    ).where((F.col("_n") > 1) & ~F.col("old_status").eqNullSafe(F.col("new_status")))
+    versions = _history(raw, key).withColumn("_valid_status", null_unless_in("status", SUBSCRIPTION_STATUSES))
+    ordered = _with_previous(versions, key, tracked, ["_valid_status"])
+    steps = ordered.where(
+        (F.col(POSITION) > 1) & ~F.col("_prev__valid_status").eqNullSafe(F.col("_valid_status"))
+    ).select(EXTRACTION_DATE, F.col("_prev__valid_status").alias("old_status"), F.col("_valid_status").alias("new_status"))
     day = utc_date(EXTRACTION_DATE)
     return (
         steps.groupBy(calendar_year(day).alias("year"), sunday_week(day).alias("week"), "old_status", "new_status")

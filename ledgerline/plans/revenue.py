@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import days_between, month_start, period_end, period_start, utc_date
+from ledgerline.operators.sequence import POSITION, sequence_within_groups
 
 
 def _successful(payments: DataFrame) -> DataFrame:
@@ -161,12 +162,15 @@ def billing_period_gaps(payments: DataFrame) -> DataFrame:
         & F.col("_start").isNotNull()
         & F.col("_end").isNotNull()
     )
-    w = Window.partitionBy("subscription_id").orderBy("_start", "_end", "subscription_payments_id")
-    paired = periods.select(
+    order = [F.col(c).asc() for c in ("_start", "_end", "subscription_payments_id")]
+    ordered = sequence_within_groups(
+        periods, ["subscription_id"], order, carry=["_end", "subscription_payments_id"]
+    )
+    paired = ordered.select(
         "subscription_id",
-        F.lag("subscription_payments_id").over(w).alias("previous_payment_id"),
+        F.col("_prev_subscription_payments_id").alias("previous_payment_id"),
         F.col("subscription_payments_id").alias("next_payment_id"),
-        (F.datediff("_start", F.lag("_end").over(w)) - F.lit(1)).cast("bigint").alias("gap_days"),
+        (F.datediff("_start", "_prev__end") - F.lit(1)).cast("bigint").alias("gap_days"),
     )
     return paired.where(F.col("previous_payment_id").isNotNull() & (F.col("gap_days") != 0))
 
@@ -180,10 +184,10 @@ def failed_payment_streaks(payments: DataFrame) -> DataFrame:
         & F.col("date").isNotNull()
         & F.col("status").isin("success", "failed")
     ).select("subscription_id", "subscription_payments_id", "date", "status")
-    in_order = Window.partitionBy("subscription_id").orderBy("date", "subscription_payments_id")
-    by_status = Window.partitionBy("subscription_id", "status").orderBy("date", "subscription_payments_id")
-    islands = decided.withColumn(
-        "_island", F.row_number().over(in_order) - F.row_number().over(by_status)
+    order = [F.col("date").asc(), F.col("subscription_payments_id").asc()]
+    overall = sequence_within_groups(decided, ["subscription_id"], order).withColumnRenamed(POSITION, "_overall")
+    islands = sequence_within_groups(overall, ["subscription_id", "status"], order).withColumn(
+        "_island", F.col("_overall") - F.col(POSITION)
     )
     runs = islands.groupBy("subscription_id", "status", "_island").agg(F.count(F.lit(1)).alias("_len"))
     return (
