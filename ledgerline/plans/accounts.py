@@ -36,41 +36,62 @@ def account_graph(users: DataFrame, companies: DataFrame) -> tuple[DataFrame, Da
     return nodes, edges
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _ordered_pairs(a, b) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least ``id`` in its connected component.
 
-    Each round, every node first takes the least label among itself and its
-    neighbours (one join and one grouped minimum, partially aggregated, so a
-    node with very many neighbours stays cheap), then jumps to its label's
-    own label. Labels are nodes, so jumping halves chains and the number of
-    rounds grows with the logarithm of the component diameter rather than
-    the diameter. Rounds repeat until no label changes. Each round's labels
-    are a reliable checkpoint in the session's shared folder: lineage stays
-    short and a lost executor's work is re-read, not recomputed.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014):
+    large-star links every larger neighbour of a node to the least node of
+    its neighbourhood, small-star links a node and its smaller neighbours to
+    the least of them. Each step is one grouped minimum (partially
+    aggregated, so a node with very many neighbours stays cheap), one join
+    and one distinct; the graph shrinks to one star per component in a
+    number of rounds that grows with the logarithm of the component size,
+    not its diameter. Each round's edges are a reliable checkpoint in the
+    session's shared folder, which cuts the lineage.
     """
     shared_dir(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    pairs = (
+        edges.where(F.col("a") != F.col("b")).select(*_ordered_pairs(F.col("a"), F.col("b"))).distinct().checkpoint()
+    )
     while True:
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label"
+        directed = _both_ways(pairs)
+        least = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = (
+            directed.join(least, "a")
+            .where(F.col("b") > F.col("a"))
+            .select(*_ordered_pairs(F.col("b"), F.col("m")))
+            .distinct()
         )
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        smaller = _both_ways(large).where(F.col("b") < F.col("a"))
+        lowest = smaller.groupBy("a").agg(F.min("b").alias("m"))
+        linked = smaller.join(lowest, "a").select(F.col("b").alias("v"), "m").unionByName(
+            lowest.select(F.col("a").alias("v"), "m")
         )
-        updated = jumped.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
+        small = (
+            linked.where(F.col("v") != F.col("m"))
+            .select(*_ordered_pairs(F.col("v"), F.col("m")))
+            .distinct()
+            .checkpoint()
         )
-        if changed.limit(1).count() == 0:
-            return updated.select(
-                F.col("node.id").alias("node_id"),
-                F.col("node.type").alias("node_type"),
-                F.col("label.id").alias("cluster_id"),
-            )
-        labels = updated
+        unchanged = small.exceptAll(pairs).limit(1).count() == 0 and pairs.exceptAll(small).limit(1).count() == 0
+        pairs = small
+        if unchanged:
+            break
+    centre = _both_ways(pairs).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    labelled = nodes.join(centre, nodes["node"] == centre["a"], "left")
+    return labelled.select(
+        F.col("node.id").alias("node_id"),
+        F.col("node.type").alias("node_type"),
+        F.coalesce(F.col("label"), F.col("node")).getField("id").alias("cluster_id"),
+    )
 
 
 def account_clusters(users: DataFrame, companies: DataFrame) -> DataFrame:
