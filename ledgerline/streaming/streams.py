@@ -103,13 +103,13 @@ def _rank(values: Sequence) -> tuple:
     return tuple((1, v) if _present(v) else (0, 0) for v in values)
 
 
-def _newest_row(pdf: pd.DataFrame, order: list[str]) -> tuple:
-    best = None
-    for row in pdf[order].astype(object).itertuples(index=False, name=None):
-        row = tuple(v if _present(v) else None for v in row)
-        if best is None or _rank(row) > _rank(best):
-            best = row
-    return best
+def _newest_row(pdf: pd.DataFrame, order: list[str]) -> tuple | None:
+    """The greatest row of a batch under column-by-column, NULL-lowest order:
+    a stable sort with NULLs first, then the last row."""
+    if pdf.empty:
+        return None
+    ranked = pdf[order].sort_values(order, na_position="first", kind="mergesort")
+    return tuple(v if _present(v) else None for v in ranked.astype(object).iloc[-1])
 
 
 def version_deltas(
