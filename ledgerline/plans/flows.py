@@ -8,6 +8,8 @@ failed step leaves every earlier table readable and later steps do not run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -49,6 +51,24 @@ STAGING_TABLES = [e.name for e in ENTITIES] + ["invoice_items", "invoice_payment
 PRODUCTION_TABLES = ["users", "companies", "subscriptions", "invoices", "subscription_payments"]
 
 
+def run_together(steps: list[Callable[[], None]]) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each step is one job writing its own table; submitting them together
+    lets small tables share the cluster instead of queueing. All steps run to
+    completion, then the first error (if any) is raised.
+    """
+    if len(steps) <= 1:
+        for step in steps:
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def attach_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> None:
     """Register existing raw history files (``raw_<entity>.parquet``) as
     read-only raw tables, without copying them."""
@@ -65,10 +85,12 @@ def attach_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> No
 def seed_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> None:
     """Copy existing raw history files into writable raw tables, so that new
     batches can be appended to them."""
-    for ent in ENTITIES:
+    def copy(ent: Entity) -> None:
         df = spark.read.parquet(f"{source_dir.rstrip('/')}/{ent.raw_table}.parquet")
         replace_table(conform(df, ent), zones.raw_table(ent.name))
 
+    run_together([lambda ent=ent: copy(ent) for ent in ENTITIES])
+
 
 def _count_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     frames = [
@@ -127,12 +149,12 @@ def ingest_collections(
         stored_stages = {r.stage for r in batch_rejects.select("stage").distinct().collect()}
         new_rejects = rejected_documents(parsed).where(~F.col("stage").isin(list(stored_stages) or [""]))
         insert_columns(new_rejects.withColumn("batch", _stamp_literal(stamp)), rejects_table)
-        for ent in ENTITIES:
+        def land(ent: Entity) -> None:
             table = zones.raw_table(ent.name)
-            if _already_loaded(spark, table, stamp):
-                continue
-            rows = stamp_extraction(read_documents(parsed, ent), _stamp_literal(stamp))
-            append_table(rows, table)
+            if not _already_loaded(spark, table, stamp):
+                append_table(stamp_extraction(read_documents(parsed, ent), _stamp_literal(stamp)), table)
+
+        run_together([lambda ent=ent: land(ent) for ent in ENTITIES])
     finally:
         parsed.unpersist()
     schema = "collection string, loaded bigint, rejected bigint"
@@ -155,13 +177,15 @@ def refresh_staging(spark: SparkSession, zones: Zones, children: str = "append_r
     if children not in ("append_raw", "replace_latest"):
         raise ValueError("children must be 'append_raw' or 'replace_latest'")
     raw = {e.name: spark.table(zones.raw_table(e.name)) for e in ENTITIES}
-    for ent in ENTITIES:
-        if ent is INVOICES:
-            continue
-        replace_table(staging.stage_entity(raw[ent.name], ent), zones.staging_table(ent.name))
     invoices_table = zones.staging_table(INVOICES.name)
     ensure_table(spark, invoices_table, INVOICES.schema)
-    reload_table(staging.stage_invoices(raw[INVOICES.name]), invoices_table)
+
+    def stage(ent: Entity) -> Callable[[], None]:
+        if ent is INVOICES:
+            return lambda: reload_table(staging.stage_invoices(raw[INVOICES.name]), invoices_table)
+        return lambda: replace_table(staging.stage_entity(raw[ent.name], ent), zones.staging_table(ent.name))
+
+    run_together([stage(ent) for ent in ENTITIES])
     items_table = zones.staging_table("invoice_items")
     payments_table = zones.staging_table("invoice_payments")
     if children == "append_raw":
@@ -169,12 +193,20 @@ def refresh_staging(spark: SparkSession, zones: Zones, children: str = "append_r
         ensure_table(spark, payments_table, INVOICE_PAYMENTS_SCHEMA)
         items = staging.stage_invoice_items(raw[INVOICES.name])
         payments = staging.stage_invoice_payments(raw[INVOICES.name])
-        insert_columns(items, items_table, INVOICE_ITEMS_SCHEMA.fieldNames())
-        insert_columns(payments, payments_table, INVOICE_PAYMENTS_SCHEMA.fieldNames())
+        run_together(
+            [
+                lambda: insert_columns(items, items_table, INVOICE_ITEMS_SCHEMA.fieldNames()),
+                lambda: insert_columns(payments, payments_table, INVOICE_PAYMENTS_SCHEMA.fieldNames()),
+            ]
+        )
     else:
         current = spark.table(invoices_table)
-        replace_table(staging.stage_invoice_items(current), items_table)
-        replace_table(staging.stage_invoice_payments(current), payments_table)
+        run_together(
+            [
+                lambda: replace_table(staging.stage_invoice_items(current), items_table),
+                lambda: replace_table(staging.stage_invoice_payments(current), payments_table),
+            ]
+        )
     return _count_rows(spark, {t: zones.staging_table(t) for t in STAGING_TABLES})
 
 
@@ -208,8 +240,14 @@ def refresh_production(spark: SparkSession, zones: Zones, items: bool = False) -
         "invoices": production.publish_invoices,
         "subscription_payments": production.publish_subscription_payments,
     }
-    for name, job in publish.items():
-        replace_table(job(spark.table(zones.staging_table(name))), zones.production_table(name))
+    run_together(
+        [
+            (lambda name=name, job=job: replace_table(
+                job(spark.table(zones.staging_table(name))), zones.production_table(name)
+            ))
+            for name, job in publish.items()
+        ]
+    )
     tables = {t: zones.production_table(t) for t in PRODUCTION_TABLES}
     if items:
         items_table = zones.production_table("items")
