@@ -20,7 +20,10 @@ from ledgerline.plans import accounts, approximate, churn, flows, history, incre
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
+    INVOICE_ITEMS_SCHEMA,
+    INVOICE_PAYMENTS_SCHEMA,
     INVOICES,
+    ITEMS_SCHEMA,
     SUBSCRIPTION_PAYMENTS,
     SUBSCRIPTIONS,
     USERS,
@@ -29,7 +32,13 @@ from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources import documents
 from ledgerline.streaming import streams
 from ledgerline.sources.raw import read_export_lines, read_raw
-from ledgerline.sources.tables import Zones, replace_table
+from ledgerline.sources.tables import (
+    Zones,
+    ensure_table,
+    insert_columns,
+    reload_table,
+    replace_table,
+)
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,97 +90,165 @@ def current_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Staging.
+# Staging and production tables. Each job builds its table from the raw
+# history (attached in place, read-only) and stores it in fresh zone
+# databases with the table's storage step, then returns the stored table.
+
+
+def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Newest version per key of one entity, computed without storing it."""
+    ent = {e.name: e for e in ENTITIES}[name]
+    return staging.stage_entity(_raw(spark, source_dir, name), ent)
+
+
+def _replaced(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    replace_table(df, table)
+    return spark.table(table)
+
+
+def _stage_and_store(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    raw = spark.table(zones.raw_table(name))
+    ent = {e.name: e for e in ENTITIES}[name]
+    return _replaced(spark, staging.stage_entity(raw, ent), zones.staging_table(name))
 
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging users: the newest appended version of each user."""
-    return staging.stage_users(_raw(spark, source_dir, USERS.name))
+    """Staging users: the newest appended version of each user, stored by
+    replacing the staging table whole."""
+    return _stage_and_store(spark, source_dir, USERS.name)
 
 
 def stage_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging companies: the newest appended version of each company."""
-    return staging.stage_companies(_raw(spark, source_dir, COMPANIES.name))
+    """Staging companies: the newest appended version of each company, stored
+    by replacing the staging table whole."""
+    return _stage_and_store(spark, source_dir, COMPANIES.name)
 
 
 def stage_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging subscriptions: newest version per key, categories as stored."""
-    return staging.stage_subscriptions(_raw(spark, source_dir, SUBSCRIPTIONS.name))
+    """Staging subscriptions: newest version per key, categories as stored;
+    the staging table is replaced whole."""
+    return _stage_and_store(spark, source_dir, SUBSCRIPTIONS.name)
 
 
 def stage_subscription_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging payments: newest version per key, status and period text as stored."""
-    return staging.stage_subscription_payments(
-        _raw(spark, source_dir, SUBSCRIPTION_PAYMENTS.name)
-    )
+    """Staging payments: newest version per key, status and period text as
+    stored; the staging table is replaced whole."""
+    return _stage_and_store(spark, source_dir, SUBSCRIPTION_PAYMENTS.name)
 
 
 def stage_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staging invoices: newest version per key with item and payment lists intact."""
-    return staging.stage_invoices(_raw(spark, source_dir, INVOICES.name))
+    """Staging invoices: newest version per key with item and payment lists
+    intact; the table is created if absent and reloaded keeping its schema."""
+    zones = _attached(spark, source_dir)
+    table = zones.staging_table(INVOICES.name)
+    ensure_table(spark, table, INVOICES.schema)
+    reload_table(staging.stage_invoices(spark.table(zones.raw_table(INVOICES.name))), table)
+    return spark.table(table)
+
+
+def _append_child(spark: SparkSession, source_dir: str, name: str, schema, build) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    table = zones.staging_table(name)
+    ensure_table(spark, table, schema)
+    insert_columns(build(spark.table(zones.raw_table(INVOICES.name))), table, schema.fieldNames())
+    return spark.table(table)
 
 
 def stage_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item rows of every appended invoice version (one run into an empty table)."""
-    return staging.stage_invoice_items(_raw(spark, source_dir, INVOICES.name))
+    """Item rows of every appended invoice version, appended into the listed
+    columns of the child table (created if absent); one run into an empty
+    table."""
+    return _append_child(spark, source_dir, "invoice_items", INVOICE_ITEMS_SCHEMA, staging.stage_invoice_items)
 
 
 def stage_invoice_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payment rows of every appended invoice version."""
-    return staging.stage_invoice_payments(_raw(spark, source_dir, INVOICES.name))
+    """Payment rows of every appended invoice version, dates as UTC days,
+    appended into the child table (created if absent)."""
+    return _append_child(
+        spark, source_dir, "invoice_payments", INVOICE_PAYMENTS_SCHEMA, staging.stage_invoice_payments
+    )
 
 
 def stage_invoice_items_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Item rows of the current version of each invoice only."""
-    return staging.stage_invoice_items_latest(_raw(spark, source_dir, INVOICES.name))
+    """Item rows of the current version of each invoice only; the child table
+    is replaced whole."""
+    zones = _attached(spark, source_dir)
+    rows = staging.stage_invoice_items_latest(spark.table(zones.raw_table(INVOICES.name)))
+    return _replaced(spark, rows, zones.staging_table("invoice_items"))
 
 
 def stage_invoice_payments_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payment rows of the current version of each invoice, dates as UTC days."""
-    return staging.stage_invoice_payments_latest(_raw(spark, source_dir, INVOICES.name))
+    """Payment rows of the current version of each invoice, dates as UTC days;
+    the child table is replaced whole."""
+    zones = _attached(spark, source_dir)
+    rows = staging.stage_invoice_payments_latest(spark.table(zones.raw_table(INVOICES.name)))
+    return _replaced(spark, rows, zones.staging_table("invoice_payments"))
 
 
 # Production.
 
 
+def _publish_and_store(spark: SparkSession, source_dir: str, name: str, publish) -> DataFrame:
+    zones = _attached(spark, source_dir)
+    ent = {e.name: e for e in ENTITIES}[name]
+    replace_table(staging.stage_entity(spark.table(zones.raw_table(name)), ent), zones.staging_table(name))
+    current = publish(spark.table(zones.staging_table(name)))
+    return _replaced(spark, current, zones.production_table(name))
+
+
 def publish_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production users: one current row per user."""
-    return current_users(spark, source_dir)
+    """Production users: raw through staging, one current row per user; the
+    production table is replaced whole."""
+    return _publish_and_store(spark, source_dir, USERS.name, production.publish_users)
 
 
 def publish_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production companies: one current row per company."""
-    return current_companies(spark, source_dir)
+    """Production companies: one current row per company; replaced whole."""
+    return _publish_and_store(spark, source_dir, COMPANIES.name, production.publish_companies)
 
 
 def publish_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production subscriptions: current version, categories validated, dates as UTC days."""
-    return current_subscriptions(spark, source_dir)
+    """Production subscriptions: current version, categories validated, start
+    and end as UTC dates; replaced whole."""
+    return _publish_and_store(spark, source_dir, SUBSCRIPTIONS.name, production.publish_subscriptions)
 
 
 def publish_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production invoices: one current row per invoice with nested lists."""
-    return current_invoices(spark, source_dir)
+    """Production invoices: one current row per invoice with nested lists;
+    replaced whole."""
+    return _publish_and_store(spark, source_dir, INVOICES.name, production.publish_invoices)
 
 
 def publish_subscription_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production payments: current version with status validated."""
-    return current_payments(spark, source_dir)
+    """Production payments: current version with status validated; replaced
+    whole."""
+    return _publish_and_store(
+        spark, source_dir, SUBSCRIPTION_PAYMENTS.name, production.publish_subscription_payments
+    )
 
 
 def publish_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Production items: one row per line item of each current invoice, with a positional id."""
-    return production.publish_items(staging.stage_invoices(_raw(spark, source_dir, INVOICES.name)))
+    """Production items: one row per line item of each current invoice with a
+    positional id; the table is created if absent and its rows replaced."""
+    zones = _attached(spark, source_dir)
+    table = zones.production_table("items")
+    ensure_table(spark, table, ITEMS_SCHEMA)
+    current = staging.stage_invoices(spark.table(zones.raw_table(INVOICES.name)))
+    reload_table(production.publish_items(current), table)
+    return spark.table(table)
 
 
 def derive_payment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current payments with start and end dates parsed from the period text."""
+    """Current payments with start and end dates parsed from the period text;
+    bad text gives NULL dates, never an error."""
     return production.derive_payment_periods(current_payments(spark, source_dir))
 
 
 def publish_payment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current payments with parsed periods, published without status."""
-    return production.publish_payment_periods(derive_payment_periods(spark, source_dir))
+    """Current payments with parsed periods, without status, replacing
+    production payments in place (written in full before the swap)."""
+    return refresh_billing_periods(spark, source_dir)
 
 
 # Reports.
@@ -236,8 +313,8 @@ def category_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored category values that validation discards, with their counts."""
     return quality.category_quality_report(
         {
-            "subscriptions": stage_subscriptions(spark, source_dir),
-            "subscription_payments": stage_subscription_payments(spark, source_dir),
+            "subscriptions": _staged(spark, source_dir, SUBSCRIPTIONS.name),
+            "subscription_payments": _staged(spark, source_dir, SUBSCRIPTION_PAYMENTS.name),
         }
     )
 
@@ -255,7 +332,7 @@ def tax_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current subscriptions pointing at a company never seen in the history."""
     return quality.orphans(
-        stage_subscriptions(spark, source_dir),
+        _staged(spark, source_dir, SUBSCRIPTIONS.name),
         "subscription_id",
         "company_id",
         _raw(spark, source_dir, COMPANIES.name),
@@ -266,7 +343,7 @@ def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current payments pointing at a subscription never seen in the history."""
     return quality.orphans(
-        stage_subscription_payments(spark, source_dir),
+        _staged(spark, source_dir, SUBSCRIPTION_PAYMENTS.name),
         "subscription_payments_id",
         "subscription_id",
         _raw(spark, source_dir, SUBSCRIPTIONS.name),
@@ -277,7 +354,7 @@ def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current invoices issued by a company never seen in the history."""
     return quality.orphans(
-        stage_invoices(spark, source_dir),
+        _staged(spark, source_dir, INVOICES.name),
         "invoice_id",
         "company_id",
         _raw(spark, source_dir, COMPANIES.name),
