@@ -9,7 +9,7 @@ from ledgerline.functions.dates import (
     sunday_week,
     utc_date,
 )
-from ledgerline.functions.periods import period_end, period_start
+from ledgerline.functions.periods import period_end, period_start, split_date_range
 from ledgerline.functions.text import business_name_key, normalize_email, normalize_text
 
 __all__ = [
@@ -23,6 +23,7 @@ __all__ = [
     "parse_compact_date",
     "period_end",
     "period_start",
+    "split_date_range",
     "sunday_week",
     "utc_date",
 ]

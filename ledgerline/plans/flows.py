@@ -105,19 +105,19 @@ def _count_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return out
 
 
-def _batch_stamp(at: datetime | None) -> datetime:
+def batch_stamp(at: datetime | None) -> datetime:
     stamp = at or datetime.now(timezone.utc).replace(microsecond=0)
     return stamp if stamp.tzinfo else stamp.replace(tzinfo=timezone.utc)
 
 
-def _stamp_literal(stamp: datetime):
+def stamp_literal(stamp: datetime):
     return F.lit(stamp.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
 
 
-def _already_loaded(spark: SparkSession, table: str, stamp: datetime) -> bool:
+def already_loaded(spark: SparkSession, table: str, stamp: datetime) -> bool:
     if not table_exists(spark, table):
         return False
-    hit = spark.table(table).where(F.col(EXTRACTION_DATE) == _stamp_literal(stamp)).limit(1)
+    hit = spark.table(table).where(F.col(EXTRACTION_DATE) == stamp_literal(stamp)).limit(1)
     return hit.count() > 0
 
 
@@ -135,7 +135,7 @@ def ingest_collections(
     a stop loads each line once. Returns loaded and rejected counts per
     collection.
     """
-    stamp = _batch_stamp(at)
+    stamp = batch_stamp(at)
     parsed = parse_export(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.groupBy("collection").agg(
@@ -145,14 +145,14 @@ def ingest_collections(
         summary = [tuple(r) for r in counts.collect()]
         rejects_table = zones.raw_table("rejects")
         ensure_table(spark, rejects_table, REJECTS_TABLE_SCHEMA)
-        batch_rejects = spark.table(rejects_table).where(F.col("batch") == _stamp_literal(stamp))
+        batch_rejects = spark.table(rejects_table).where(F.col("batch") == stamp_literal(stamp))
         stored_stages = {r.stage for r in batch_rejects.select("stage").distinct().collect()}
         new_rejects = rejected_documents(parsed).where(~F.col("stage").isin(list(stored_stages) or [""]))
-        insert_columns(new_rejects.withColumn("batch", _stamp_literal(stamp)), rejects_table)
+        insert_columns(new_rejects.withColumn("batch", stamp_literal(stamp)), rejects_table)
         def land(ent: Entity) -> None:
             table = zones.raw_table(ent.name)
-            if not _already_loaded(spark, table, stamp):
-                append_table(stamp_extraction(read_documents(parsed, ent), _stamp_literal(stamp)), table)
+            if not already_loaded(spark, table, stamp):
+                append_table(stamp_extraction(read_documents(parsed, ent), stamp_literal(stamp)), table)
 
         run_together([lambda ent=ent: land(ent) for ent in ENTITIES])
     finally:

@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import stamp_extraction
 from ledgerline.plans import production
-from ledgerline.plans.flows import _already_loaded, _batch_stamp, _stamp_literal
+from ledgerline.plans.flows import already_loaded, batch_stamp, stamp_literal
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import EXTRACTION_DATE, KEY_FIELDS, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, Entity
 from ledgerline.sources import documents
 from ledgerline.sources.tables import (
     Zones,
-    _scratch_name,
+    scratch_name,
     append_table,
     drop_table,
     table_exists,
@@ -52,7 +52,7 @@ def write_keyed_table(df: DataFrame, name: str, key: str, buckets: int = DEFAULT
     if not table_exists(spark, name):
         bucketed.write.format("parquet").partitionBy(BUCKET).saveAsTable(name.replace("`", ""))
         return
-    scratch = _scratch_name(name, "new")
+    scratch = scratch_name(name, "new")
     try:
         bucketed.write.format("parquet").partitionBy(BUCKET).saveAsTable(scratch.replace("`", ""))
         columns = spark.table(name).columns
@@ -78,7 +78,7 @@ def merge_by_key(updates: DataFrame, name: str, key: str, buckets: int = DEFAULT
         .join(new_keys, target[key].eqNullSafe(new_keys["_new_key"]), "left_anti")
         .select(*columns, BUCKET)
     )
-    scratch = _scratch_name(name, "merge")
+    scratch = scratch_name(name, "merge")
     try:
         kept.unionByName(fresh).write.format("parquet").partitionBy(BUCKET).saveAsTable(
             scratch.replace("`", "")
@@ -103,7 +103,7 @@ def read_keyed_table(spark: SparkSession, name: str) -> DataFrame:
 def _batch_rows(lines: DataFrame, ent: Entity, stamp: datetime) -> DataFrame:
     own = lines.where(F.col("collection") == ent.collection)
     parsed = documents.parse_export(own)
-    return stamp_extraction(documents.read_documents(parsed, ent), _stamp_literal(stamp))
+    return stamp_extraction(documents.read_documents(parsed, ent), stamp_literal(stamp))
 
 
 def upsert_entity(
@@ -116,10 +116,10 @@ def upsert_entity(
 ) -> DataFrame:
     """Append a batch's readable documents of ``ent`` to raw (once per
     stamp) and merge their latest, validated versions into production."""
-    stamp = _batch_stamp(at)
+    stamp = batch_stamp(at)
     batch = _batch_rows(lines, ent, stamp)
     raw_table = zones.raw_table(ent.name)
-    if not _already_loaded(spark, raw_table, stamp):
+    if not already_loaded(spark, raw_table, stamp):
         append_table(batch, raw_table)
     publishers = {
         SUBSCRIPTIONS.name: production.publish_subscriptions,
@@ -167,7 +167,7 @@ def append_drifting_documents(
     whether the batch added it, carried it or lacked it, and the number of
     batch values it received.
     """
-    stamp = _batch_stamp(at)
+    stamp = batch_stamp(at)
     stored = spark.table(table).schema
     mapping = {**SHORT_TO_LONG, **KEY_FIELDS}
     reverse = {long: short for short, long in mapping.items()}
@@ -181,22 +181,22 @@ def append_drifting_documents(
     types = {}
     if new_fields:
         merged = objects.agg(
-            *[F.schema_of_variant_agg(documents._field(F.col("_doc"), k)).alias(k) for k in new_fields]
+            *[F.schema_of_variant_agg(documents.field_value(F.col("_doc"), k)).alias(k) for k in new_fields]
         ).first()
         types = {k: _spark_type(merged[k]) for k in new_fields if merged[k] and merged[k] != "VOID"}
     conforms = F.lit(True)
     columns: list[Column] = []
     for f in stored.fields:
         source = ent.source_name(f.name) if f.name in ent.columns else reverse.get(f.name, f.name)
-        value = documents._field(F.col("_doc"), source)
-        conforms = conforms & documents._conforms(value, f.dataType)
-        columns.append(documents._value(F.col("_doc"), source, f.dataType).alias(f.name))
+        value = documents.field_value(F.col("_doc"), source)
+        conforms = conforms & documents.conforms(value, f.dataType)
+        columns.append(documents.typed_value(F.col("_doc"), source, f.dataType).alias(f.name))
     for k, dtype in types.items():
-        columns.append(F.try_variant_get(F.col("_doc"), documents._path(k), dtype).alias(mapping.get(k, k)))
+        columns.append(F.try_variant_get(F.col("_doc"), documents.json_path(k), dtype).alias(mapping.get(k, k)))
     good = objects.where(conforms).select(*columns)
-    append_table(stamp_extraction(good, _stamp_literal(stamp)), table)
+    append_table(stamp_extraction(good, stamp_literal(stamp)), table)
     result = spark.table(table)
-    batch_rows = result.where(F.col(EXTRACTION_DATE) == _stamp_literal(stamp))
+    batch_rows = result.where(F.col(EXTRACTION_DATE) == stamp_literal(stamp))
     present = batch_rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in result.columns]).first()
     added = {mapping.get(k, k) for k in types}
     summary = [

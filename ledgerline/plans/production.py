@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import null_unless_in, period_end, period_start, utc_date
+from ledgerline.functions import null_unless_in, split_date_range, utc_date
 from ledgerline.operators import flatten_array, latest_per_key
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import (
@@ -102,7 +102,7 @@ def derive_payment_periods(payments: DataFrame, column: str = "billing_period")
 
     Keeps every row and column. Bad text yields NULL dates, never an error.
     """
-    return payments.withColumns({"start_date": period_start(column), "end_date": period_end(column)})
+    return split_date_range(payments, column)
 
 
 PAYMENT_PERIOD_COLUMNS = [

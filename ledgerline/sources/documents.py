@@ -29,13 +29,13 @@ _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("DOUBLE", "FLOAT")
 
 
-def _path(name: str) -> str:
+def json_path(name: str) -> str:
     return '$["' + name.replace("\\", "\\\\").replace('"', '\\"') + '"]'
 
 
-def _field(doc: Column, name: str) -> Column:
+def field_value(doc: Column, name: str) -> Column:
     """The variant value of a top-level field; NULL when the field is absent."""
-    return F.try_variant_get(doc, _path(name), "variant")
+    return F.try_variant_get(doc, json_path(name), "variant")
 
 
 def _kind(value: Column) -> Column:
@@ -55,7 +55,7 @@ def _is_timestamp_text(value: Column, kind: Column) -> Column:
     ).isNotNull()
 
 
-def _conforms(value: Column, dtype: T.DataType) -> Column:
+def conforms(value: Column, dtype: T.DataType) -> Column:
     """True when a variant value may be read as ``dtype`` (NULL always may)."""
     kind = _kind(value)
     if isinstance(dtype, T.StringType):
@@ -71,27 +71,27 @@ def _conforms(value: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.ArrayType):
         elements = F.try_variant_get(value, "$", "array<variant>")
         ok = elements.isNotNull() & F.forall(
-            elements, lambda e: F.coalesce(_conforms(e, dtype.elementType), F.lit(False))
+            elements, lambda e: F.coalesce(conforms(e, dtype.elementType), F.lit(False))
         )
         return F.coalesce(value.isNull() | F.is_variant_null(value) | ok, F.lit(False))
     elif isinstance(dtype, T.StructType):
         ok = kind.startswith("OBJECT")
         for f in dtype.fields:
-            ok = ok & _conforms(_field(value, f.name), f.dataType)
+            ok = ok & conforms(field_value(value, f.name), f.dataType)
     else:
         raise TypeError(f"unsupported declared type {dtype.simpleString()}")
     return _missing(kind) | F.coalesce(ok, F.lit(False))
 
 
-def _value(doc: Column, name: str, dtype: T.DataType) -> Column:
-    return F.try_variant_get(doc, _path(name), dtype.simpleString())
+def typed_value(doc: Column, name: str, dtype: T.DataType) -> Column:
+    return F.try_variant_get(doc, json_path(name), dtype.simpleString())
 
 
 def document_problem(doc: Column, ent: Entity) -> Column:
     """Why a parsed line cannot be read as an ``ent`` record, or NULL."""
     declared = F.lit(True)
     for f in ent.source_schema().fields:
-        declared = declared & _conforms(_field(doc, f.name), f.dataType)
+        declared = declared & conforms(field_value(doc, f.name), f.dataType)
     is_object = F.coalesce(_kind(doc).startswith("OBJECT"), F.lit(False))
     return F.when(~is_object, F.lit(MALFORMED)).when(~declared, F.lit(WRONG_TYPE))
 
@@ -105,11 +105,11 @@ def document_columns(doc: Column, ent: Entity) -> list[Column]:
     columns = []
     for f in ent.schema.fields:
         short = ent.source_name(f.name)
-        value = _value(doc, short, f.dataType)
+        value = typed_value(doc, short, f.dataType)
         if short != f.name:
-            long_value = _field(doc, f.name)
-            usable = ~_missing(_kind(long_value)) & _conforms(long_value, f.dataType)
-            value = F.when(F.coalesce(usable, F.lit(False)), _value(doc, f.name, f.dataType)).otherwise(value)
+            long_value = field_value(doc, f.name)
+            usable = ~_missing(_kind(long_value)) & conforms(long_value, f.dataType)
+            value = F.when(F.coalesce(usable, F.lit(False)), typed_value(doc, f.name, f.dataType)).otherwise(value)
         columns.append(value.alias(f.name))
     return columns
 
@@ -157,6 +157,18 @@ def rejected_documents(parsed: DataFrame, line: str = "line", collection: str =
     )
 
 
+def read_collection_files(spark, path: str, ent: Entity) -> tuple[DataFrame, DataFrame]:
+    """Read exported JSON-lines files of one collection.
+
+    Returns the readable documents as entity rows under long names (without a
+    stamp) and the rejected lines (record, stage, reason). The files are
+    split across tasks like any text source.
+    """
+    lines = spark.read.text(path).select(F.lit(ent.collection).alias("collection"), F.col("value").alias("line"))
+    parsed = parse_export(lines)
+    return read_documents(parsed, ent), rejected_documents(parsed)
+
+
 def read_collection(lines: DataFrame, ent: Entity, collection: str = "collection") -> DataFrame:
     """One collection's readable documents with their declared fields under
     long names, ready to append (without a stamp)."""

@@ -48,7 +48,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
 
-def _scratch_name(name: str, tag: str) -> str:
+def scratch_name(name: str, tag: str) -> str:
     db, table = name.replace("`", "").split(".", 1)
     return f"`{db}`.`{table}__{tag}_{uuid.uuid4().hex[:12]}`"
 
@@ -77,7 +77,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     renamed in, and the old one dropped.
     """
     spark = df.sparkSession
-    fresh = _scratch_name(name, "new")
+    fresh = scratch_name(name, "new")
     try:
         df.write.format("parquet").saveAsTable(fresh.replace("`", ""))
     except Exception:
@@ -85,7 +85,7 @@ def replace_table(df: DataFrame, name: str) -> None:
         raise
     old = None
     if table_exists(spark, name):
-        old = _scratch_name(name, "old")
+        old = scratch_name(name, "old")
         spark.sql(f"ALTER TABLE {name} RENAME TO {_qualified_target(old)}")
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {_qualified_target(name)}")
     if old is not None:

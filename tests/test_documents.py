@@ -81,3 +81,22 @@ def test_infer_schema_widens(spark):
     got = {r.field: r.data_type for r in documents.infer_collection_schema(lines(spark, "X", texts)).collect()}
     assert got == {"a": "bigint", "b": "double", "c": "timestamp", "d": "string", "e": "string", "f": "string", "C": "boolean"}
     assert F is not None
+
+
+def test_collection_files_and_strict_periods(spark, tmp_path):
+    from ledgerline.functions import split_date_range
+    from ledgerline.schemas import USERS
+
+    # Made-up export file for the test.
+    path = tmp_path / "users.jsonl"
+    path.write_text('{"User_ID": "u1", "email": "a@x.test", "dci": "c1"}\n{broken\n')
+    good, rejected = documents.read_collection_files(spark, str(path), USERS)
+    assert [(r.user_id, r.default_company) for r in good.collect()] == [("u1", "c1")]
+    assert [r.reason for r in rejected.collect()] == ["malformed"]
+    periods = spark.createDataFrame([("20240101 - 20240131",), ("month",)], "p string")
+    lenient = split_date_range(periods, "p").collect()
+    assert lenient[1].start_date is None
+    import pytest
+
+    with pytest.raises(Exception):
+        split_date_range(periods, "p", strict=True).collect()
