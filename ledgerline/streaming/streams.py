@@ -22,10 +22,9 @@ from ledgerline.functions import calendar_year, null_unless_in, sunday_week, utc
 from ledgerline.operators import version_order
 from ledgerline.plans import flows, staging
 from ledgerline.session import shared_dir
-from ledgerline.plans.incremental import merge_by_key, read_keyed_table, write_keyed_table
+from ledgerline.plans.incremental import merge_by_key, write_keyed_table
 from ledgerline.schemas import (
     ENTITIES,
-    EXTRACTION_DATE,
     PAYMENT_STATUSES,
     SUBSCRIPTION_PAYMENTS,
     SUBSCRIPTION_STATUSES,

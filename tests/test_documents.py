@@ -2,7 +2,6 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators import default_empty_array, rename_fields, stamp_extraction
 from ledgerline.schemas import COMPANIES, INVOICES, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS
@@ -80,7 +79,6 @@ def test_infer_schema_widens(spark):
              '{"a": 2, "b": 1.5, "c": "2024-01-02 03:04:05", "d": "no", "e": null, "f": 1}', "nope"]
     got = {r.field: r.data_type for r in documents.infer_collection_schema(lines(spark, "X", texts)).collect()}
     assert got == {"a": "bigint", "b": "double", "c": "timestamp", "d": "string", "e": "string", "f": "string", "C": "boolean"}
-    assert F is not None
 
 
 def test_collection_files_and_strict_periods(spark, tmp_path):

@@ -89,7 +89,7 @@ def test_business_name_key(spark):
 
 
 def test_functions_stay_in_the_jvm(spark):
-    df = spark.createDataFrame([("20240101 - 20240131",)], "p string")
-    plan = df.select(period_start("p"), period_end("p"))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "WholeStageCodegen" in plan or "*(" in plan
-    assert F is not None
+    df = spark.createDataFrame([("20240101 - 20240131", date(2024, 1, 1))], "p string, d date")
+    out = df.select(period_start("p"), period_end("p"), sunday_week("d"), F.col("d"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan

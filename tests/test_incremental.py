@@ -4,7 +4,6 @@ import os
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.__main__ import job_names
 from ledgerline.plans import incremental
@@ -74,7 +73,6 @@ def test_run_together_raises_after_all_steps(spark):
     with pytest.raises(ValueError):
         run_together([ok, broken, ok])
     assert len(done) == 2
-    assert F is not None
 
 
 def test_command_line_lists_every_job():

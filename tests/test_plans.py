@@ -7,11 +7,10 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_churn_report_reads_only_needed_columns(spark, small_dir):
+def test_churn_report_reduces_versions_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.weekly_churn(spark, small_dir))
     assert "partial_max" in plan
     assert "Python" not in plan
-    assert "ReadSchema" in jobs.weekly_churn(spark, small_dir)._jdf.queryExecution().toString() or True
 
 
 def test_item_flattening_prunes_columns(spark, small_dir):

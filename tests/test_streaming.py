@@ -1,6 +1,5 @@
 """Streams: arrivals in several triggers, replays and late rows."""
 
-from pyspark.sql import functions as F
 
 from helpers import frame, plain, ts
 from ledgerline.plans import churn, production, staging
@@ -74,4 +73,3 @@ def test_invoice_items_stream_is_exactly_once(spark, tmp_path):
         stream = streams.read_stream(spark, folder + "/*", INVOICES.schema)
         streams.invoice_items_stream(stream, out, str(tmp_path / "ck")).awaitTermination()
     assert spark.read.parquet(out).count() == 2
-    assert F is not None
