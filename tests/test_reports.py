@@ -116,3 +116,20 @@ def test_change_log_and_history_intervals(spark):
     runs = history.subscription_history_scd2(raw).orderBy("valid_from").collect()
     assert [(r.status, r.is_current) for r in runs] == [("active", False), ("cancelled", False), ("active", True)]
     assert runs[0].valid_to == runs[1].valid_from
+
+
+def test_churn_counts_add_up_to_dated_valid_subscriptions(spark, data_root):
+    import os
+
+    from ledgerline import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    current = jobs.current_subscriptions(spark, folder)
+    expected = current.where(F.col("start_date").isNotNull() & F.col("status").isNotNull()).count()
+    totals = churn.weekly_churn(current).agg(
+        F.sum(F.col("total_new_subscriptions") + F.col("total_cancelled_subscriptions")
+              + F.col("total_terminated_subscriptions"))
+    ).first()[0]
+    assert totals == expected
+    periods = production.derive_payment_periods(jobs.current_payments(spark, folder))
+    assert periods.count() == jobs.current_payments(spark, folder).count()

@@ -73,3 +73,23 @@ def test_invoice_items_stream_is_exactly_once(spark, tmp_path):
         stream = streams.read_stream(spark, folder + "/*", INVOICES.schema)
         streams.invoice_items_stream(stream, out, str(tmp_path / "ck")).awaitTermination()
     assert spark.read.parquet(out).count() == 2
+
+
+def test_ingest_stream_loads_each_line_once(spark, tmp_path, zones):
+    folder = str(tmp_path / "exports")
+    schema = "collection string, line string"
+    # Made-up export lines for the test.
+    first = [("User", '{"User_ID": "u1", "email": "a@x.test"}'), ("User", "{bad")]
+    second = [("User", '{"User_ID": "u2", "email": "b@x.test"}'), ("Company", '{"Company_ID": "c1", "c": "Acme"}')]
+    checkpoint = str(tmp_path / "ck")
+    for i, rows in enumerate([first, second, []]):
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part{i}")
+        stream = streams.read_stream(spark, folder + "/*", spark.createDataFrame([], schema).schema)
+        streams.ingest_stream(stream, zones, checkpoint).awaitTermination()
+    counts = {r.collection: (r.loaded, r.rejected) for r in streams.ingest_counts(spark, zones).collect()}
+    assert counts["User"] == (2, 1) and counts["Company"] == (1, 0) and counts["Invoice"] == (0, 0)
+    users = spark.table(zones.raw_table("users"))
+    assert sorted(r.user_id for r in users.collect()) == ["u1", "u2"]
+    assert users.select("extraction_date").distinct().count() == 2
+    assert spark.table(zones.raw_table("rejects")).count() == 1
