@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Executors run this module's helpers inside tasks; shipping them by value
+# means the executors' Python need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _normalize(value: object) -> object:
     if value is None or (isinstance(value, float) and pd.isna(value)):
         return None

@@ -14,9 +14,12 @@ both passes read the same ordering.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,11 @@ from ledgerline.session import shared_dir
 POSITION = "_position"
 
 
+# Executors run this module's helpers inside tasks; shipping them by value
+# means the executors' Python need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _prev(column: str) -> str:
     return f"_prev_{column}"
 
@@ -56,14 +64,17 @@ def sequence_within_groups(
     column in ``carry`` the value on the previous row of the group as
     ``_prev_<column>`` (NULL on a group's first row). NULL keys form one
     group. ``order`` must be a total order within a group for positions to
-    be deterministic.
+    be deterministic. ``partitions`` fixes the number of range partitions;
+    by default adaptive execution chooses it from the data size.
     """
     keys, carry = list(keys), list(carry)
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ordered = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # (coalescing neighbours keeps the global order).
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ordered = ranged.sortWithinPartitions(*sort)
     fields = {f.name: f for f in df.schema.fields}
     extra = [
         T.StructField("_part", T.IntegerType()),

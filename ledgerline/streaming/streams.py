@@ -8,10 +8,13 @@ the query running.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,11 @@ from ledgerline.sources.tables import Zones, ensure_table, table_exists
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+# Executors run this module's helpers inside tasks; shipping them by value
+# means the executors' Python need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def read_stream(
     spark: SparkSession,
     folder: str,

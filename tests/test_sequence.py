@@ -50,3 +50,29 @@ def test_hot_key_is_spread_over_tasks(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string, t long")
     assert sequence_within_groups(df, ["k"], [F.col("t").asc()], carry=["t"]).count() == 0
+
+
+def test_tasks_do_not_need_the_package_installed(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession, functions as F
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false").getOrCreate())
+spark.sparkContext.setCheckpointDir({str(tmp_path / "ck")!r})
+from ledgerline.operators.sequence import sequence_within_groups
+from ledgerline.functions import normalize_email
+df = spark.createDataFrame([("a", 1, " X@Y "), ("a", 2, None)], "k string, t long, e string")
+rows = sequence_within_groups(df, ["k"], [F.col("t").asc()], carry=["t"]).collect()
+emails = df.select(normalize_email("e")).collect()
+print("result", sorted(r._position for r in rows), [r[0] for r in emails])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "result [1, 2] ['x@y', None]" in done.stdout, done.stderr[-2000:]
