@@ -10,13 +10,27 @@ folder and return the stored table as read back.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from datetime import datetime, timezone
-
-from ledgerline.operators import default_empty_array, rank_versions as rank_versions_op
-from ledgerline.plans import accounts, approximate, churn, flows, history, incremental, models, invoicing, production, quality, revenue, staging
+from ledgerline.operators import default_empty_array
+from ledgerline.operators import rank_versions as rank_versions_op
+from ledgerline.plans import (
+    accounts,
+    approximate,
+    churn,
+    flows,
+    history,
+    incremental,
+    invoicing,
+    models,
+    production,
+    quality,
+    revenue,
+    staging,
+)
 from ledgerline.schemas import (
     COMPANIES,
     ENTITIES,
@@ -30,7 +44,6 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources import documents
-from ledgerline.streaming import streams
 from ledgerline.sources.raw import read_export_lines, read_raw
 from ledgerline.sources.tables import (
     Zones,
@@ -39,6 +52,7 @@ from ledgerline.sources.tables import (
     reload_table,
     replace_table,
 )
+from ledgerline.streaming import streams
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,10 +75,12 @@ def new_zones(spark: SparkSession) -> Zones:
 
 
 def current_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production users: newest version per user."""
     return production.publish_users(staging.stage_users(_raw(spark, source_dir, USERS.name)))
 
 
 def current_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production companies: newest version per company."""
     return production.publish_companies(
         staging.stage_companies(_raw(spark, source_dir, COMPANIES.name))
     )
@@ -85,6 +101,7 @@ def current_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Production invoices: newest version per invoice, lists intact."""
     return production.publish_invoices(
         staging.stage_invoices(_raw(spark, source_dir, INVOICES.name))
     )
