@@ -168,13 +168,15 @@ def payment_failure_risk(payments: DataFrame, subscriptions: DataFrame) -> DataF
     )
 
 
-def revenue_forecast(payments: DataFrame, horizon: int = 6) -> DataFrame:
-    """Monthly successful revenue with a linear-trend forecast for the next
+def revenue_forecast(payments: DataFrame, horizon: int = 6, history_months: int = 24) -> DataFrame:
+    """Monthly successful revenue with a growth-trend forecast for the next
     ``horizon`` months.
 
-    The trend is fitted on complete months only: the newest month with a
-    payment is treated as still open. Rows carry the actual revenue (NULL
-    for future months) and the fitted or forecast value.
+    Revenue here compounds over time, so the trend is fitted to the logarithm
+    of monthly revenue (constant monthly growth) over the last
+    ``history_months`` complete months; the newest month with a payment is
+    treated as still open and left out of the fit. Rows carry the actual
+    revenue (NULL for future months) and the fitted or forecast value.
     """
     paid = payments.where((F.col("status") == "success") & F.col("date").isNotNull())
     monthly = paid.groupBy(month_start(utc_date("date")).alias("month")).agg(
@@ -184,9 +186,12 @@ def revenue_forecast(payments: DataFrame, horizon: int = 6) -> DataFrame:
     last = monthly.select(F.max("month")).scalar()
     index = F.months_between("month", F.lit(first)).cast("double")
     series = monthly.withColumn("t", index)
-    complete = series.where(F.col("month") < last)
+    window_start = F.add_months(F.lit(last), -history_months)
+    training = series.where(
+        (F.col("month") < F.lit(last)) & (F.col("month") >= window_start) & (F.col("actual_revenue") > 0)
+    ).withColumn("_log_revenue", F.log("actual_revenue"))
     assembler = VectorAssembler(inputCols=["t"], outputCol="_features")
-    model = LinearRegression(featuresCol="_features", labelCol="actual_revenue").fit(assembler.transform(complete))
+    model = LinearRegression(featuresCol="_features", labelCol="_log_revenue").fit(assembler.transform(training))
     future = (
         payments.sparkSession.range(1, horizon + 1)
         .select(
@@ -198,5 +203,5 @@ def revenue_forecast(payments: DataFrame, horizon: int = 6) -> DataFrame:
     timeline = series.unionByName(future)
     predicted = model.transform(assembler.transform(timeline))
     return predicted.select(
-        "month", "actual_revenue", F.col("prediction").alias("forecast_revenue")
+        "month", "actual_revenue", F.exp("prediction").alias("forecast_revenue")
     ).orderBy("month")

@@ -125,3 +125,15 @@ def test_duplicate_company_groups(spark):
            for r in accounts.company_duplicate_candidates(companies).collect()}
     assert got == {"a": ("a", 2, ["name_and_owner"]), "b": ("a", 2, ["name_and_owner"]),
                    "c": ("c", 2, ["email"]), "d": ("c", 2, ["email"])}
+
+
+def test_revenue_forecast_backtest_on_held_out_months(spark, medium):
+    from ledgerline.plans import revenue
+
+    payments = jobs.current_payments(spark, medium)
+    actual = {r.month: r.revenue for r in revenue.monthly_subscription_revenue(payments).collect()}
+    earlier = payments.where(F.col("date") < F.lit("2024-03-01T00:00:00Z").cast("timestamp"))
+    held_out = models.revenue_forecast(earlier, horizon=6).where(F.col("actual_revenue").isNull()).collect()
+    errors = [abs(r.forecast_revenue - actual[r.month]) / actual[r.month] for r in held_out]
+    assert len(errors) == 6
+    assert sum(errors) / len(errors) < 0.3
