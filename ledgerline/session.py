@@ -43,14 +43,20 @@ def shared_dir(spark: SparkSession) -> str:
 def build_session(app_name: str = "ledgerline", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones; the Spark UI stays off for batch runs.
+    Adaptive execution coalesces small shuffle partitions towards 128 MB and
+    splits skewed join partitions; scans read splits of at most 128 MB, and
+    the initial shuffle width is generous so that adaptive execution can
+    coalesce rather than having to live with oversized partitions. The Spark
+    UI stays off for batch runs.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+        .config("spark.sql.shuffle.partitions", "2000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
