@@ -44,10 +44,12 @@ def build_session(app_name: str = "ledgerline", master: str | None = None) -> Sp
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions towards 128 MB and
-    splits skewed join partitions; scans read splits of at most 128 MB, and
-    the initial shuffle width is generous so that adaptive execution can
-    coalesce rather than having to live with oversized partitions. The Spark
-    UI stays off for batch runs.
+    splits skewed join partitions, and scans read splits of at most 128 MB.
+    The shuffle width (``spark.sql.shuffle.partitions``) is left to the
+    deployment: set it generously for the cluster, since adaptive execution
+    can coalesce small partitions but never splits large ones, and it also
+    fixes the state partitions of a streaming query at its first start. The
+    Spark UI stays off for batch runs.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -56,7 +58,6 @@ def build_session(app_name: str = "ledgerline", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
-        .config("spark.sql.shuffle.partitions", "2000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
