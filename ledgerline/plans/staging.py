@@ -2,8 +2,9 @@
 
 Each entity job keeps the newest version per key over the whole appended
 history. The two child tables flatten invoice lists; by default they flatten
-every raw invoice row, all versions included, so each run appends a complete flattening; the
-``*_latest`` variants flatten only the current version of each invoice.
+every raw invoice row, all versions included, so each run appends a complete
+flattening; the ``*_latest`` variants flatten only the current version of
+each invoice.
 """
 
 from __future__ import annotations
