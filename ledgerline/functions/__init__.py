@@ -10,7 +10,7 @@ from ledgerline.functions.dates import (
     utc_date,
 )
 from ledgerline.functions.periods import period_end, period_start, split_date_range
-from ledgerline.functions.text import business_name_key, normalize_email, normalize_text
+from ledgerline.functions.text import business_name_key, normalize_email, normalize_text, with_normalized_text
 
 __all__ = [
     "business_name_key",
@@ -26,4 +26,5 @@ __all__ = [
     "split_date_range",
     "sunday_week",
     "utc_date",
+    "with_normalized_text",
 ]

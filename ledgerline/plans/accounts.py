@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import business_name_key, normalize_text
+from ledgerline.functions.text import name_key_from_normalized, with_normalized_text
 from ledgerline.session import shared_dir
 
 
@@ -112,15 +112,27 @@ def company_duplicate_candidates(companies: DataFrame) -> DataFrame:
     company in a group of two or more with the group id (least company id),
     the group size and the kinds of evidence it shares.
     """
-    current = companies.where(F.col("company_id").isNotNull())
-    name = business_name_key("company_name")
-    country = normalize_text("country")
-    keyed = current.select(
+    current = companies.where(F.col("company_id").isNotNull()).select(
+        "company_id", "owner", "company_name", "country", "email"
+    )
+    normalized = with_normalized_text(
+        current, {"_name": "company_name", "_country": "country", "_email": "email"}
+    )
+    name, country, email = name_key_from_normalized("_name"), F.col("_country"), F.col("_email")
+    keyed = normalized.select(
         "company_id",
         F.array(
-            F.struct(F.lit("name_and_owner").alias("kind"), F.concat_ws("|", name, F.col("owner")).alias("value"), (name.isNotNull() & F.col("owner").isNotNull()).alias("ok")),
-            F.struct(F.lit("name_and_country").alias("kind"), F.concat_ws("|", name, country).alias("value"), (name.isNotNull() & country.isNotNull()).alias("ok")),
-            F.struct(F.lit("email").alias("kind"), normalize_text("email").alias("value"), normalize_text("email").isNotNull().alias("ok")),
+            F.struct(
+                F.lit("name_and_owner").alias("kind"),
+                F.concat_ws("|", name, F.col("owner")).alias("value"),
+                (name.isNotNull() & F.col("owner").isNotNull()).alias("ok"),
+            ),
+            F.struct(
+                F.lit("name_and_country").alias("kind"),
+                F.concat_ws("|", name, country).alias("value"),
+                (name.isNotNull() & country.isNotNull()).alias("ok"),
+            ),
+            F.struct(F.lit("email").alias("kind"), email.alias("value"), email.isNotNull().alias("ok")),
         ).alias("_keys"),
     )
     evidence = keyed.select("company_id", F.explode("_keys").alias("_k")).where(F.col("_k.ok")).select(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import normalize_email, period_end, period_start, utc_date
+from ledgerline.functions import period_end, period_start, utc_date, with_normalized_text
 from ledgerline.operators import flatten_array
 from ledgerline.schemas import ALLOWED_VALUES, BY_NAME, EXTRACTION_DATE
 
@@ -160,9 +160,9 @@ def company_owner_mismatch(companies: DataFrame, users: DataFrame) -> DataFrame:
 
 def duplicate_user_emails(users: DataFrame) -> DataFrame:
     """Normalised email addresses held by two or more current users."""
-    keyed = users.where(F.col("user_id").isNotNull()).select(
-        "user_id", normalize_email("email").alias("email_normalized")
-    )
+    keyed = with_normalized_text(
+        users.where(F.col("user_id").isNotNull()).select("user_id", "email"), {"email_normalized": "email"}
+    ).select("user_id", "email_normalized")
     groups = keyed.where(F.col("email_normalized").isNotNull()).groupBy("email_normalized").agg(
         F.count(F.lit(1)).alias("user_count"),
         F.sort_array(F.collect_list("user_id")).alias("user_ids"),
