@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from ledgerline.llm.chat import canonical_turns, conversation_rows, format_chat, formatted_text, read_chat, unescape
 from ledgerline.llm.decontamination import find_passages
 from ledgerline.llm.language import identify_language, language_profiles
+from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.packing import pack_examples
+from ledgerline.llm.passages import remove_repeated_passages
+from ledgerline.llm.quality import fit_quality, judge_quality
+from ledgerline.llm.runs import delete_repeated_lines
 from ledgerline.llm.sharding import assign_shards
-from ledgerline.llm.tables import read_table
+from ledgerline.llm.similar import similar_groups
+from ledgerline.llm.tables import read_table, small_side, stored
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -87,3 +92,39 @@ def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents labelled as good and not toxic."""
+    good = stored(labels.where("quality = 1 and toxic = 0").select("doc_id").distinct())
+    return documents.join(small_side(good), "doc_id", "left_semi")
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is within its language's limit."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_quality(trusted_documents(documents, read_table(spark, folder, "labels")))
+    return judge_quality(documents, model).select("doc_id", "lang", "quality.*")
+
+
+def delete_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the line runs that an earlier place has."""
+    return delete_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that no earlier document has in a run of 50."""
+    kept = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by links of at least 90 percent of three-word shingles."""
+    groups = similar_groups(read_table(spark, folder, "documents"), shingle=3, percent=90)
+    return groups.select("doc_id", "n_shingles", F.col("group").alias("component_id"))

@@ -41,12 +41,12 @@ def table_bytes(df: DataFrame, row_bytes: int = 16) -> int:
     return df.agg(sum(sizes[1:], sizes[0])).first()[0]
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for a broadcast join if it measures less than ``limit``.
+def small_side(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """Mark a table for a broadcast join if it, or the stored table it is from, is below ``BROADCAST_BYTES``.
 
     A larger one is left to a shuffled join, which Spark splits when keys are skewed.
     """
-    return F.broadcast(df) if table_bytes(df) <= limit else df
+    return F.broadcast(df) if table_bytes(df if measured is None else measured) <= BROADCAST_BYTES else df
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -66,3 +66,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def attached(documents: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """``documents`` with the matching row of a stored table (doc_id, text_key, ...) as the struct ``__found``.
+
+    The struct is null where there is none, or those rows are left out if
+    ``how`` is "inner". ``found`` has a row per doc_id and text_key, the
+    text's ``xxhash64``, so that rows are never multiplied.
+    """
+    side = found.select(F.struct("*").alias("__found"))
+    return documents.join(
+        small_side(side, found),
+        (documents["doc_id"] == F.col("__found.doc_id")) & (F.xxhash64(documents["text"]) == F.col("__found.text_key")),
+        how,
+    )
