@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import slices, stored
+from ledgerline.llm.tables import map_slices, stored
 from ledgerline.llm.words import ALPHANUMERIC, Words, byte_table
 
 #: Benchmark text whose windows are held in memory at a time.
@@ -100,7 +100,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = PassageSearch(*index.value)
-            for batch in slices(batches):
+            for batch in batches:
                 words = Words(batch.column(1), _TABLE)
                 spans = [[(s["start"], s["end"]) for s in x or ()] for x in batch.column(3).to_pylist()]
                 names = [set(x or ()) for x in batch.column(4).to_pylist()]
@@ -122,7 +122,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
                     names=["doc_id", "text", "n_words", "spans", "items"],
                 )
 
-        return df.mapInArrow(search, SCHEMA)
+        return df.transform(map_slices, search, SCHEMA)
 
     found = found.select(
         "doc_id", "text", "n_words", F.col("spans").cast("array<struct<start:int,end:int>>"), F.col("items").cast("array<string>")

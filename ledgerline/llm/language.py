@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import slices
+from ledgerline.llm.tables import map_slices
 from ledgerline.llm.words import text_bytes
 
 #: Letters in lower case; any other ASCII character parts words and is one symbol.
@@ -51,14 +51,14 @@ def language_profiles(labelled: DataFrame, size: int = 400) -> pd.DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             langs = batch.column(1).dictionary_encode()
             owner, gram, n = gram_counts(batch.column(0), langs.indices.to_numpy(zero_copy_only=False).astype(np.int64))
             names = langs.dictionary.take(pa.array(owner))
             yield pa.RecordBatch.from_arrays([names, pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
 
     counts = (
-        labelled.select("text", "lang").dropna().mapInArrow(count, "lang string, gram bigint, n bigint")
+        labelled.select("text", "lang").dropna().transform(map_slices, count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -104,7 +104,7 @@ def identify_language(documents: DataFrame, profiles: pd.DataFrame) -> DataFrame
         return [langs[i] for i in totals.argmin(1)], 1 - totals.min(1) / worst
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             texts = batch.column(1)
             lettered = np.array([_has_letter(t) for t in texts.to_pylist()], bool)
             if langs:
@@ -120,4 +120,4 @@ def identify_language(documents: DataFrame, profiles: pd.DataFrame) -> DataFrame
                 names=["doc_id", "lang_pred", "score"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    return documents.select("doc_id", "text").transform(map_slices, predict, "doc_id bigint, lang_pred string, score double")

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import slices
+from ledgerline.llm.tables import map_slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = (
@@ -128,7 +128,7 @@ def pack_examples(
             held = 0
             return out
 
-        for batch in slices(batches):
+        for batch in batches:
             for doc_id, before, text in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = [encoding.encode_to_numpy(text or "", allowed_special="all"), np.array([end_id])]
                 if before:
@@ -154,4 +154,4 @@ def pack_examples(
             yield flushed()
 
     before = F.col(prompt).cast("string") if prompt else F.lit(None).cast("string")
-    return examples.select("doc_id", before.alias("prompt"), "text").mapInArrow(pack, SCHEMA)
+    return examples.select("doc_id", before.alias("prompt"), "text").transform(map_slices, pack, SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.similar import _lists
-from ledgerline.llm.tables import attached, slices, stored
+from ledgerline.llm.tables import attached, map_slices, stored
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed, sliding
 
 _TABLE = byte_table(SPACED)
@@ -39,7 +39,7 @@ def _marks(documents: DataFrame, length: int) -> DataFrame:
     """Number of words, two checksums of their sequence, and anchors of every document."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             words = Words(batch.column(2), _TABLE)
             place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts())
             placed = np.append(mix(words.hashes + mix(place.astype(np.uint64))), np.uint64(0))
@@ -64,7 +64,8 @@ def _marks(documents: DataFrame, length: int) -> DataFrame:
                 names=["doc_id", "text_key", "words", "sum", "xor", "anchors", "places"],
             )
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").transform(
+        map_slices,
         mark,
         "doc_id bigint, text_key bigint, words int, sum bigint, xor bigint, anchors array<bigint>, places array<bigint>",
     )
@@ -74,7 +75,7 @@ def _factors(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """Runs of ``length`` words around the anchors of each document that start in an earlier one: (doc_id, text_key, starts)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             words = Words(batch.column(3), _TABLE)
             near = batch.column(2)
             ends = near.offsets.to_numpy()
@@ -104,7 +105,7 @@ def _factors(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     runs = stored(
         attached(documents, places, "inner")
         .select("__found.doc_id", "__found.text_key", "__found.places", "text")
-        .mapInArrow(read, "doc_id bigint, text_key bigint, start int, run bigint")
+        .transform(map_slices, read, "doc_id bigint, text_key bigint, start int, run bigint")
     )
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return (
@@ -154,7 +155,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             texts, counts, removed = [], [], []
             for text, found, starts in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 words = (text or b"").split()
@@ -182,5 +183,5 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     return (
         attached(documents, factors)
         .select("doc_id", F.col("text").cast("binary"), F.col("__found").isNotNull().alias("found"), "__found.starts")
-        .mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+        .transform(map_slices, cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
     )

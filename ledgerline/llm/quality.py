@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import slices, small_side, stored
+from ledgerline.llm.tables import map_slices, slices, small_side, stored
 from ledgerline.llm.words import text_bytes
 
 ORDER = 4
@@ -72,14 +72,14 @@ def train_model(trusted: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in slices(batches):
+        for batch in batches:
             total += np.bincount(gram_codes(batch.column(0))[0], minlength=size)
         seen = np.flatnonzero(total)
         for i in range(0, len(seen), 100_000):
             part = seen[i : i + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["gram", "n"])
 
-    longest = trusted.select("text").dropna().mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    longest = trusted.select("text").dropna().transform(map_slices, count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = [stored(longest)]
     for order in range(ORDER - 1, 0, -1):
         counts.insert(0, counts[0].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("n")))

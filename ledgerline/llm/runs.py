@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import attached, slices, stored
+from ledgerline.llm.tables import attached, map_slices, stored
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
 
 _TABLE = byte_table(SPACED)
@@ -50,7 +50,7 @@ def repeated_line_runs(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             owner, line, words, value = text_lines(batch.column(2))
             at = np.arange(len(owner)) - np.searchsorted(owner, owner)
             ids = [batch.column(i).take(pa.array(owner)) for i in (0, 1)]
@@ -61,7 +61,7 @@ def repeated_line_runs(documents: DataFrame, min_words: int = 8) -> DataFrame:
 
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     schema = "doc_id bigint, text_key bigint, at int, line int, last int, words int, a bigint"
-    runs = stored(texts.mapInArrow(read, schema).distinct())
+    runs = stored(texts.transform(map_slices, read, schema).distinct())
     place, keys, length, found = F.struct("doc_id", "text_key", "at"), ["a"], 1, []
     while True:
         first = runs.groupBy(*keys).agg(F.min(place).alias("name"), F.count("*").alias("n")).where("n > 1")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import attached, slices, stored
+from ledgerline.llm.tables import attached, map_slices, small_side, stored
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
 from ledgerline.operators.components import least_connected
 
 _TABLE = byte_table(SPACED, lower=True)
-#: Documents of one cluster that are compared with each other at a time.
-BLOCK = 512
+#: A set of n shingles must share n / SHORT of them in its first prefix, and n / LONG in a longer one.
+SHORT, LONG = 20, 5
+#: Documents of one cluster that are compared with as many others at a time.
+BLOCK = 1024
 #: Shared words that are compared at a time.
 COLUMNS = 4096
 
@@ -51,9 +54,9 @@ def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Size, two checksums and prefix of every document's set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             sets = shingle_sets(batch.column(2), shingle)
-            prefixes = [s[: len(s) - _matches(len(s), percent) + max(1, len(s) // 20)] for s in sets]
+            prefixes = [s[: len(s) - _matches(len(s), percent) + max(1, len(s) // LONG)] for s in sets]
             sums = [np.add.reduce(s, dtype=np.uint64) for s in sets]
             xors = [np.bitwise_xor.reduce(mix(s), initial=np.uint64(0), dtype=np.uint64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -67,31 +70,39 @@ def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
                 names=["doc_id", "text_key", "size", "sum", "xor", "prefix"],
             )
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").transform(
+        map_slices,
         sign, "doc_id bigint, text_key bigint, size int, sum bigint, xor bigint, prefix array<bigint>"
     )
 
 
+def _sharing(heads: DataFrame, percent: int, part: int) -> DataFrame:
+    """(doc_id, size, token, n) of prefix shingles that ``n`` sets have; sets with fewer than ``size / part`` are out."""
+    matches = F.ceil(F.col("size") * percent / 100)
+    length = (F.col("size") - matches + F.greatest(F.lit(1), F.floor(F.col("size") / part))).cast("int")
+    tokens = heads.select("doc_id", "size", F.explode(F.slice("prefix", F.lit(1), length)).alias("token"))
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    least = F.greatest(F.lit(1), F.floor(F.floor(F.col("size") * percent / 100) / part))
+    shared = F.count("*").over(Window.partitionBy("doc_id"))
+    return tokens.join(frequent, "token").withColumn("shared", shared).where(F.col("shared") >= least).drop("shared")
+
+
 def _clusters(heads: DataFrame, percent: int) -> DataFrame:
     """(doc_id, cluster) of sets that may be similar to another one; similar sets are in the same cluster.
 
     Sets are ordered by hash. Similar ones share ``matches`` shingles or more,
-    so their prefixes of ``size - matches + m`` share at least ``m``. With a
-    longer prefix, a set with fewer than ``m`` shingles in it that others have
-    too is out, and each set may pass over its most frequent ones, which cost
-    the most candidates: less than half of ``m`` are dropped on either side,
-    so a shared one is left.
+    so their prefixes of ``size - matches + m`` share at least ``m``. Most
+    sets have too few shingles in a short prefix that any other set has. Those
+    that are left, whose candidates would cost most, get a longer prefix and
+    must share more. There, each may pass over its most frequent shingles:
+    less than half of ``m`` are dropped on either side, so a shared one is
+    left, and it is seldom one that many dissimilar texts have.
     """
-    least = F.greatest(F.lit(1), F.floor(F.floor(F.col("size") * percent / 100) / 20))
-    dropped = F.greatest(F.lit(0), F.floor(F.floor(F.col("size") / 20) * 0.4) - 1)
-    tokens = heads.select("doc_id", "size", F.explode("prefix").alias("token"))
-    frequent = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    own = Window.partitionBy("doc_id")
-    order = own.orderBy(F.desc("n"), "token")
+    left = stored(_sharing(heads, percent, SHORT).select("doc_id").distinct())
+    dropped = F.floor((F.floor(F.col("size") / LONG) * percent / 100 - 1) / 2)
+    order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "token")
     kept = stored(
-        tokens.join(frequent, "token")
-        .withColumn("shared", F.count("*").over(own))
-        .where(F.col("shared") >= least)
+        _sharing(heads.join(small_side(left), "doc_id", "left_semi"), percent, LONG)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") > dropped)
         .select("doc_id", "token")
@@ -132,28 +143,50 @@ def _similar_pairs(first: list[np.ndarray], second: list[np.ndarray] | None, per
     return moved, label[moved]
 
 
+def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
+    """Add each document's ``block`` in its cluster, and the ``others`` it is compared with.
+
+    A cluster of up to ``BLOCK`` documents is one block. In a larger one,
+    sizes are put into bands, so that similar sets are in the same band or in
+    neighbouring ones, and a band with many documents is split by hash.
+    """
+    width = -math.log(percent / 100 - 1e-6)
+    band = F.floor(F.log("size") / width).cast("int") + 1
+    counts = clusters.groupBy("cluster", band.alias("band")).agg(F.count("*").alias("n"))
+    parts = counts.groupBy("cluster").agg(F.ceil(F.max("n") / BLOCK).cast("int").alias("parts"), F.sum("n").alias("n"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    alone = F.col("n") <= BLOCK
+    return (
+        clusters.join(parts, "cluster")
+        .withColumn("block", F.when(alone, 0).otherwise(band * F.col("parts") + part))
+        .withColumn(
+            "others",
+            F.when(alone, F.array(F.lit(0))).otherwise(F.sequence((band - 1) * F.col("parts"), (band + 2) * F.col("parts") - 1)),
+        )
+        .select("doc_id", "text_key", "cluster", "block", "others")
+    )
+
+
 def _links(documents: DataFrame, clusters: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect what is similar within each cluster, not every similar pair."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], _lists(shingle_sets(batch.column(3), shingle))],
-                names=["doc_id", "cluster", "blocks", "tokens"],
+                [*batch.columns[:4], _lists(shingle_sets(batch.column(4), shingle))],
+                names=["doc_id", "cluster", "block", "others", "tokens"],
             )
 
     sets = (
         attached(documents, clusters, "inner")
-        .select("__found.doc_id", "__found.cluster", "__found.blocks", "text")
-        .mapInArrow(read, "doc_id bigint, cluster bigint, blocks int, tokens array<bigint>")
+        .select(*(f"__found.{c}" for c in ("doc_id", "cluster", "block", "others")), "text")
+        .transform(map_slices, read, "doc_id bigint, cluster bigint, block int, others array<int>, tokens array<bigint>")
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     paired = (
-        sets.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sets.withColumn("other", F.explode("others"))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .drop("blocks", "other")
+        .drop("others", "other")
     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -187,8 +220,7 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
 
     Equal sets are compared once, by their first document. Prefixes of the
     others put what may be similar into clusters (see ``_clusters``), and
-    whole sets are compared only within a cluster, in blocks of ``BLOCK``
-    documents. Each pair of blocks gives as many links as it takes to connect
+    whole sets are compared only within a cluster, in blocks (see ``_blocks``). Each pair of blocks gives as many links as it takes to connect
     its documents, never all similar pairs.
     """
     signed_sets = stored(_signatures(documents, shingle, percent))
@@ -199,10 +231,7 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
         equal.select(F.col("head.doc_id").alias("doc_id"), F.col("head.text_key").alias("text_key")), ["doc_id", "text_key"], "left_semi"
     ).where("size > 0")
     clusters = _clusters(heads, percent)
-    counts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    clusters = stored(
-        heads.select("doc_id", "text_key").distinct().join(clusters, "doc_id").join(counts, "cluster").select("doc_id", "text_key", "cluster", "blocks")
-    )
+    clusters = stored(_blocks(heads.select("doc_id", "text_key", "size").join(clusters, "doc_id"), percent))
     groups = least_connected(_links(documents, clusters, shingle, percent))
     labels = (
         equal.select(*keys, F.col("head.doc_id").alias("node"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +14,18 @@ from ledgerline.session import shared_dir
 
 #: A table is sent to every executor only when it measures less than this.
 BROADCAST_BYTES = 32 << 20
-#: Text that a task works on at a time.
-SLICE_BYTES = 4 << 20
+#: Text that a task works on at a time, and that Spark hands to Python at a time.
+SLICE_BYTES, BATCH_BYTES = 1 << 20, 8 << 20
+
+
+def map_slices(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, cut by ``slices``.
+
+    Texts are long, so that Spark's usual ten thousand rows could fill an
+    executor's memory; the session's batches are limited by bytes from here on.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(lambda batches: function(slices(batches)), schema)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -75,9 +85,8 @@ def attached(documents: DataFrame, found: DataFrame, how: str = "left") -> DataF
     ``how`` is "inner". ``found`` has a row per doc_id and text_key, the
     text's ``xxhash64``, so that rows are never multiplied.
     """
-    side = found.select(F.struct("*").alias("__found"))
     return documents.join(
-        small_side(side, found),
+        found.select(F.struct("*").alias("__found")),
         (documents["doc_id"] == F.col("__found.doc_id")) & (F.xxhash64(documents["text"]) == F.col("__found.text_key")),
         how,
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-_PIECE = 1 << 19
+_PIECE = 1 << 18
 
 
 def byte_table(inside: bytes, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
