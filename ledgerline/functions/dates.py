@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def _col(c: Column | str) -> Column:
@@ -18,8 +18,8 @@ def utc_date(ts: Column | str) -> Column:
     ``cast(ts as date)`` follows the session time zone and can move a value
     into another day or week; counting whole UTC days since the epoch does not.
     """
-    micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    seconds = F.unix_seconds(_col(ts))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(_SECONDS_PER_DAY)).cast("int"))
 
 
 def calendar_year(d: Column | str) -> Column:

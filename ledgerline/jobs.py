@@ -478,6 +478,23 @@ def overdue_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def dunning_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of failed payments followed by a success within 30 days, per month."""
+    return revenue.dunning_recovery(current_payments(spark, source_dir))
+
+
+def monthly_recurring_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recurring revenue per month, plan and billing cycle, up to the last snapshot's month."""
+    prices = spark.read.parquet(f"{source_dir.rstrip('/')}/subscription_prices.parquet")
+    return revenue.monthly_recurring_revenue(current_subscriptions(spark, source_dir), prices, RENEWAL_AS_OF.date().replace(day=1))
+
+
+def invoice_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open invoice balances per company by days overdue at the last snapshot day, 2024-09-22."""
+    terms = spark.read.parquet(f"{source_dir.rstrip('/')}/invoice_terms.parquet")
+    return invoicing.invoice_aging(current_invoices(spark, source_dir), terms, RENEWAL_AS_OF.date())
+
+
 def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current payments far from their subscription's median amount."""
     return revenue.payment_amount_outliers(current_payments(spark, source_dir))

@@ -75,7 +75,10 @@ def sequence_within_groups(
     # (coalescing neighbours keeps the global order).
     ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     ordered = ranged.sortWithinPartitions(*sort)
-    fields = {f.name: f for f in df.schema.fields}
+    # pandas holds no timestamp after 2262 and shifts them by time zone, so they pass through as text.
+    stamps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    ordered = ordered.withColumns({c: F.unix_micros(c).cast("string") for c in stamps})
+    fields = {f.name: f for f in ordered.schema.fields}
     extra = [
         T.StructField("_part", T.IntegerType()),
         T.StructField(POSITION, T.LongType()),
@@ -86,7 +89,7 @@ def sequence_within_groups(
     extra += [T.StructField(_prev(c), fields[c].dataType) for c in carry]
     extra += [T.StructField(f"_first_{k}", fields[k].dataType) for k in keys]
     # Summary rows leave data columns empty, so every column must accept NULL.
-    data_fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
+    data_fields = [T.StructField(f.name, f.dataType, True) for f in ordered.schema.fields]
     out_schema = T.StructType(data_fields + extra)
 
     columns = list(df.columns)
@@ -173,12 +176,17 @@ def sequence_within_groups(
     rows = mapped.where(~F.col("_summary"))
     joined = rows.join(F.broadcast(edges), rows["_part"] == edges["_bpart"], "left")
     continues = F.col("_continues") & F.col("_offset").isNotNull()
+
+    def restored(name: str, column: Column) -> Column:
+        return F.timestamp_micros(column.cast("bigint")) if name in stamps else column
+
     result = joined.select(
-        *df.columns,
+        *[restored(c, F.col(c)).alias(c) for c in df.columns],
         (F.col(POSITION) + F.when(continues, F.col("_offset")).otherwise(F.lit(0))).alias(POSITION),
         *[
-            F.when(continues & F.col("_head"), F.col(f"_edge_{c}")).otherwise(F.col(_prev(c)))
-            .alias(_prev(c))
+            restored(
+                c, F.when(continues & F.col("_head"), F.col(f"_edge_{c}")).otherwise(F.col(_prev(c)))
+            ).alias(_prev(c))
             for c in carry
         ],
     )

@@ -60,10 +60,13 @@ def approx_heavy_invoicing_companies(invoices: DataFrame, share: float = 0.01) -
     return counted.where(F.col("rows") >= F.lit(share) * total)
 
 
-def approx_distinct_items_per_company(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct item names per company on current invoices."""
+def approx_distinct_items_per_company(invoices: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct item names per company on current invoices.
+
+    The sketch is exact for few names and grows with them up to 2**``precision`` registers.
+    """
     keyed = invoices.where(F.col("invoice_id").isNotNull() & F.col("company_id").isNotNull())
     items = flatten_array(keyed, "list_of_items", keep=["company_id"], fields={"name": "name"})
     return items.where(F.col("name").isNotNull()).groupBy("company_id").agg(
-        F.approx_count_distinct("name", rsd).alias("distinct_items")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", precision)).alias("distinct_items")
     )

@@ -114,11 +114,15 @@ def stamp_literal(stamp: datetime):
     return F.lit(stamp.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
 
 
-def already_loaded(spark: SparkSession, table: str, stamp: datetime) -> bool:
+def stored_in_full(spark: SparkSession, table: str, column: str, stamp: datetime, rows: int) -> bool:
+    """Whether a batch's ``rows`` are all in ``table``; a part of them, left by a stopped run, is taken out."""
     if not table_exists(spark, table):
         return False
-    hit = spark.table(table).where(F.col(EXTRACTION_DATE) == stamp_literal(stamp)).limit(1)
-    return hit.count() > 0
+    own = F.col(column).eqNullSafe(stamp_literal(stamp))
+    stored = spark.table(table).where(own).count()
+    if stored and stored != rows:
+        replace_table(spark.table(table).where(~own), table)
+    return stored == rows and rows > 0
 
 
 def ingest_collections(
@@ -130,9 +134,9 @@ def ingest_collections(
     in whole seconds), replacing any ``extraction_date`` the document
     carried. Rows are appended to the raw table of their collection by
     column name; unreadable lines go to ``raw.rejects`` with the raw text,
-    the collection and the reason. A rerun with the same ``at`` skips the
-    collections whose rows or rejects are already stored, so a restart after
-    a stop loads each line once. Returns loaded and rejected counts per
+    the collection and the reason. A rerun with the same ``at`` skips what is
+    stored in full and replaces what is there in part, so a restart after a
+    stop loads each line once. Returns loaded and rejected counts per
     collection.
     """
     stamp = batch_stamp(at)
@@ -145,13 +149,13 @@ def ingest_collections(
         summary = [tuple(r) for r in counts.collect()]
         rejects_table = zones.raw_table("rejects")
         ensure_table(spark, rejects_table, REJECTS_TABLE_SCHEMA)
-        batch_rejects = spark.table(rejects_table).where(F.col("batch") == stamp_literal(stamp))
-        stored_stages = {r.stage for r in batch_rejects.select("stage").distinct().collect()}
-        new_rejects = rejected_documents(parsed).where(~F.col("stage").isin(list(stored_stages) or [""]))
-        insert_columns(new_rejects.withColumn("batch", stamp_literal(stamp)), rejects_table)
+        if not stored_in_full(spark, rejects_table, "batch", stamp, sum(rejected for _, _, rejected in summary)):
+            insert_columns(rejected_documents(parsed).withColumn("batch", stamp_literal(stamp)), rejects_table)
+        expected = {collection: loaded for collection, loaded, _ in summary}
+
         def land(ent: Entity) -> None:
             table = zones.raw_table(ent.name)
-            if not already_loaded(spark, table, stamp):
+            if not stored_in_full(spark, table, EXTRACTION_DATE, stamp, expected.get(ent.collection, 0)):
                 append_table(stamp_extraction(read_documents(parsed, ent), stamp_literal(stamp)), table)
 
         run_together([lambda ent=ent: land(ent) for ent in ENTITIES])

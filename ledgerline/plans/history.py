@@ -132,13 +132,14 @@ def status_transitions_weekly(raw: DataFrame) -> DataFrame:
     Consecutive distinct versions of each subscription (as in the change
     log) are compared on their validated status; a change counts in the
     calendar year and Sunday-started week of the UTC day of the snapshot
-    that first shows it. Off-list statuses count as unknown (NULL), so a
-    respelling such as 'Active' to 'active' is not a transition, while a move
-    from or to an unknown status is. Newest week first.
+    that first shows it. Statuses are compared without case and surrounding
+    spaces, so a respelling such as 'Active' to 'active' is not a transition.
+    Others count as unknown (NULL), and a move from or to an unknown status
+    is one. Newest week first.
     """
     key = SUBSCRIPTIONS.key
     tracked = SUBSCRIPTIONS.version_columns
-    versions = _history(raw, key).withColumn("_valid_status", null_unless_in("status", SUBSCRIPTION_STATUSES))
+    versions = _history(raw, key).withColumn("_valid_status", null_unless_in(F.lower(F.trim("status")), SUBSCRIPTION_STATUSES))
     ordered = _with_previous(versions, key, tracked, ["_valid_status"])
     steps = ordered.where(
         (F.col(POSITION) > 1) & ~F.col("_prev__valid_status").eqNullSafe(F.col("_valid_status"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import stamp_extraction
 from ledgerline.plans import production
-from ledgerline.plans.flows import already_loaded, batch_stamp, stamp_literal
+from ledgerline.plans.flows import batch_stamp, stamp_literal, stored_in_full
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import EXTRACTION_DATE, KEY_FIELDS, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, Entity
 from ledgerline.sources import documents
@@ -43,8 +43,9 @@ def write_keyed_table(df: DataFrame, name: str, key: str, buckets: int = DEFAULT
     """Replace ``name`` with ``df`` stored partitioned by key bucket.
 
     A new table is written directly. An existing one is replaced from a
-    fully written scratch copy, so a failure while computing ``df`` leaves it
-    untouched. (Partitioned tables are not swapped by renaming: a catalog
+    scratch copy, fully written with the table's own column types, so a row
+    that doesn't fit fails before the table is touched. The copy is dropped
+    only once its rows are in the table. (Partitioned tables are not swapped by renaming: a catalog
     rename does not move partition locations everywhere.)
     """
     spark = df.sparkSession
@@ -52,13 +53,22 @@ def write_keyed_table(df: DataFrame, name: str, key: str, buckets: int = DEFAULT
     if not table_exists(spark, name):
         bucketed.write.format("parquet").partitionBy(BUCKET).saveAsTable(name.replace("`", ""))
         return
-    scratch = scratch_name(name, "new")
+    scratch = _scratch_copy(bucketed, name, "new")
+    spark.table(scratch).write.insertInto(name.replace("`", ""), overwrite=True)
+    drop_table(spark, scratch)
+
+
+def _scratch_copy(df: DataFrame, name: str, tag: str) -> str:
+    """Write ``df`` beside ``name`` with that table's columns and types; leaves nothing behind if it fails."""
+    spark = df.sparkSession
+    scratch = scratch_name(name, tag)
+    typed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spark.table(name).schema])
     try:
-        bucketed.write.format("parquet").partitionBy(BUCKET).saveAsTable(scratch.replace("`", ""))
-        columns = spark.table(name).columns
-        spark.table(scratch).select(*columns).write.insertInto(name.replace("`", ""), overwrite=True)
-    finally:
+        typed.write.format("parquet").partitionBy(BUCKET).saveAsTable(scratch.replace("`", ""))
+    except Exception:
         drop_table(spark, scratch)
+        raise
+    return scratch
 
 
 def merge_by_key(updates: DataFrame, name: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -78,22 +88,15 @@ def merge_by_key(updates: DataFrame, name: str, key: str, buckets: int = DEFAULT
         .join(new_keys, target[key].eqNullSafe(new_keys["_new_key"]), "left_anti")
         .select(*columns, BUCKET)
     )
-    scratch = scratch_name(name, "merge")
+    scratch = _scratch_copy(kept.unionByName(fresh), name, "merge")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
     try:
-        kept.unionByName(fresh).write.format("parquet").partitionBy(BUCKET).saveAsTable(
-            scratch.replace("`", "")
-        )
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(mode_key)
-        spark.conf.set(mode_key, "dynamic")
-        try:
-            spark.table(scratch).select(*columns, BUCKET).write.insertInto(
-                name.replace("`", ""), overwrite=True
-            )
-        finally:
-            spark.conf.set(mode_key, previous)
+        spark.table(scratch).select(*target.columns).write.insertInto(name.replace("`", ""), overwrite=True)
     finally:
-        drop_table(spark, scratch)
+        spark.conf.set(mode_key, previous)
+    drop_table(spark, scratch)
 
 
 def read_keyed_table(spark: SparkSession, name: str) -> DataFrame:
@@ -119,7 +122,7 @@ def upsert_entity(
     stamp = batch_stamp(at)
     batch = _batch_rows(lines, ent, stamp)
     raw_table = zones.raw_table(ent.name)
-    if not already_loaded(spark, raw_table, stamp):
+    if not stored_in_full(spark, raw_table, EXTRACTION_DATE, stamp, batch.count()):
         append_table(batch, raw_table)
     publishers = {
         SUBSCRIPTIONS.name: production.publish_subscriptions,

@@ -7,6 +7,8 @@ and per-item rollups group rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,3 +113,30 @@ def top_companies_by_invoices(invoices: DataFrame, top: int = 20) -> DataFrame:
         "invoices",
         (F.col("invoices") / overall).alias("share"),
     )
+
+
+def invoice_aging(invoices: DataFrame, terms: DataFrame, as_of: date) -> DataFrame:
+    """Open balances per company, split by days overdue at ``as_of``.
+
+    An invoice is due on the UTC day that its latest terms name. Balances of
+    half a cent or less are settled.
+    """
+    latest = terms.groupBy(F.col("invoice_id").alias("_iid")).agg(F.max(F.struct("terms_id", "due_date")).alias("_terms"))
+    totals = invoice_totals(invoices).where(F.col("company_id").isNotNull() & (F.col("balance") > 0.005))
+    aged = totals.join(latest, totals["invoice_id"] == latest["_iid"], "left").withColumn(
+        "_age", F.datediff(F.lit(as_of), utc_date("_terms.due_date"))
+    )
+    age = F.col("_age")
+    split = {
+        "not_due": age < 0,
+        "days_0_30": age.between(0, 30),
+        "days_31_60": age.between(31, 60),
+        "days_61_90": age.between(61, 90),
+        "days_over_90": age > 90,
+        "no_due_date": age.isNull(),
+    }
+    return aged.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("open_invoices"),
+        F.sum("balance").alias("amount_due"),
+        *[F.coalesce(F.sum(F.when(when, F.col("balance"))), F.lit(0.0)).alias(name) for name, when in split.items()],
+    )

@@ -168,40 +168,37 @@ def payment_failure_risk(payments: DataFrame, subscriptions: DataFrame) -> DataF
     )
 
 
-def revenue_forecast(payments: DataFrame, horizon: int = 6, history_months: int = 24) -> DataFrame:
-    """Monthly successful revenue with a growth-trend forecast for the next
-    ``horizon`` months.
-
-    Revenue here compounds over time, so the trend is fitted to the logarithm
-    of monthly revenue (constant monthly growth) over the last
-    ``history_months`` complete months; the newest month with a payment is
-    treated as still open and left out of the fit. Rows carry the actual
-    revenue (NULL for future months) and the fitted or forecast value.
+def revenue_forecast(payments: DataFrame, horizon: int = 6, half_life: float = 12) -> DataFrame:
+    """Monthly successful revenue with a forecast for the next ``horizon`` months.
+
+    A quadratic trend is fitted to every month from the first to the last
+    with a payment; months between them without one count as 0, and refunds
+    may make a month negative. A month weighs half as much as one
+    ``half_life`` months later, so that the trend follows recent growth, and
+    the newest month weighs only the share of its days seen so far. Rows carry
+    the actual revenue (NULL for future months) and the fitted value.
     """
     paid = payments.where((F.col("status") == "success") & F.col("date").isNotNull())
-    monthly = paid.groupBy(month_start(utc_date("date")).alias("month")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("actual_revenue")
+    day = utc_date("date")
+    monthly = paid.groupBy(month_start(day).alias("month")).agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"), F.max(day).alias("seen")
     )
-    first = monthly.select(F.min("month")).scalar()
-    last = monthly.select(F.max("month")).scalar()
-    index = F.months_between("month", F.lit(first)).cast("double")
-    series = monthly.withColumn("t", index)
-    window_start = F.add_months(F.lit(last), -history_months)
-    training = series.where(
-        (F.col("month") < F.lit(last)) & (F.col("month") >= window_start) & (F.col("actual_revenue") > 0)
-    ).withColumn("_log_revenue", F.log("actual_revenue"))
-    assembler = VectorAssembler(inputCols=["t"], outputCol="_features")
-    model = LinearRegression(featuresCol="_features", labelCol="_log_revenue").fit(assembler.transform(training))
-    future = (
-        payments.sparkSession.range(1, horizon + 1)
-        .select(
-            F.add_months(F.lit(last), F.col("id").cast("int")).alias("month"),
-            F.lit(None).cast("double").alias("actual_revenue"),
-        )
-        .withColumn("t", index)
+    first, last, seen = monthly.agg(F.min("month"), F.max("month"), F.max("seen")).first()
+    months = payments.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.add_months(F.lit(last), horizon), F.expr("interval 1 month"))).alias("month")
     )
-    timeline = series.unionByName(future)
-    predicted = model.transform(assembler.transform(timeline))
-    return predicted.select(
-        "month", "actual_revenue", F.exp("prediction").alias("forecast_revenue")
+    age = F.months_between(F.lit(last), "month")
+    complete = F.lit(seen.day) / F.dayofmonth(F.last_day(F.lit(last)))
+    series = months.join(monthly.drop("seen"), "month", "left").select(
+        "month",
+        F.when(F.col("month") <= F.lit(last), F.coalesce("revenue", F.lit(0.0))).alias("actual_revenue"),
+        (-age / 12).alias("t"),
+        (age * age / 144).alias("t2"),
+        (F.pow(F.lit(0.5), age / half_life) * F.when(age == 0, complete).otherwise(1.0)).alias("weight"),
+    )
+    timeline = VectorAssembler(inputCols=["t", "t2"], outputCol="_features").transform(series)
+    trend = LinearRegression(featuresCol="_features", labelCol="actual_revenue", weightCol="weight")
+    model = trend.fit(timeline.where(F.col("actual_revenue").isNotNull()))
+    return model.transform(timeline).select(
+        "month", "actual_revenue", F.col("prediction").alias("forecast_revenue")
     ).orderBy("month")

@@ -6,9 +6,9 @@ version per key with categories validated, so an off-list status is NULL.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import days_between, month_start, period_end, period_start, utc_date
@@ -205,3 +205,63 @@ def failed_payment_streaks(payments: DataFrame) -> DataFrame:
             F.col("longest_failed_streak").cast("bigint"),
         )
     )
+
+
+def dunning_recovery(payments: DataFrame, days: int = 30) -> DataFrame:
+    """Per UTC month of failed payments: how many a later success of the same
+    subscription followed within ``days`` times 24 hours.
+
+    A time window over each subscription's payments finds the successes, so
+    failures and successes are never paired up. Without a subscription a
+    failure is never recovered.
+    """
+    dated = payments.where(F.col("date").isNotNull() & F.col("status").isin("failed", "success"))
+    later = Window.partitionBy("subscription_id").orderBy(F.unix_micros("date")).rangeBetween(1, days * 86_400_000_000)
+    followed = F.coalesce(F.max(F.col("status") == "success").over(later), F.lit(False))
+    failures = dated.withColumn("_recovered", followed & F.col("subscription_id").isNotNull()).where(
+        F.col("status") == "failed"
+    )
+    counts = failures.groupBy(_month()).agg(
+        F.count(F.lit(1)).alias("failed"), F.count_if("_recovered").alias("recovered")
+    )
+    return counts.withColumn("recovery_rate", F.col("recovered") / F.col("failed"))
+
+
+def monthly_recurring_revenue(subscriptions: DataFrame, prices: DataFrame, last_month: date) -> DataFrame:
+    """Recurring revenue per month, plan and billing cycle, from agreed prices.
+
+    A subscription runs from its start's month: to ``last_month`` while
+    active, and to the month before its end's once cancelled or terminated.
+    Its price in a month is the last one that holds before the month ends.
+    Annual prices count a twelfth; a subscription without a price or billing
+    cycle is counted as unpriced.
+    """
+    ended = F.add_months(month_start("end_date"), -1)
+    until = F.when(F.col("status") == "active", F.lit(last_month)).when(
+        F.col("status").isin("cancelled", "terminated") & F.col("end_date").isNotNull(), F.least(ended, F.lit(last_month))
+    )
+    running = (
+        subscriptions.where(F.col("subscription_id").isNotNull())
+        .withColumns({"_from": month_start("start_date"), "_until": until})
+        .where(F.col("_from") <= F.col("_until"))
+        .select(
+            "subscription_id", "subscription_type", "billing_period",
+            F.explode(F.sequence("_from", "_until", F.expr("interval 1 month"))).alias("month"),
+        )
+    )
+    agreed = prices.where(F.col("valid_from").isNotNull() & F.col("price").isNotNull()).select(
+        F.col("subscription_id").alias("_sid"), F.struct("valid_from", "price_id", "price").alias("_agreed")
+    )
+    holds = (F.col("subscription_id") == F.col("_sid")) & (
+        utc_date("_agreed.valid_from") < F.add_months("month", 1)
+    )
+    groups = ["month", "subscription_type", "billing_period"]
+    priced = running.join(agreed, holds, "left").groupBy("subscription_id", *groups).agg(F.max("_agreed")["price"].alias("_price"))
+    monthly = F.when(F.col("billing_period") == "annual", F.col("_price") / 12).when(
+        F.col("billing_period") == "month", F.col("_price")
+    )
+    return priced.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.count_if(monthly.isNull()).alias("unpriced"),
+        F.coalesce(F.sum(monthly), F.lit(0.0)).alias("recurring_revenue"),
+    )

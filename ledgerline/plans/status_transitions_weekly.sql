@@ -5,8 +5,8 @@ WITH v AS (
     WHERE subscription_id IS NOT NULL AND extraction_date IS NOT NULL
 ), o AS (
     SELECT extraction_date,
-           CASE WHEN status IN ('active', 'cancelled', 'terminated') THEN status END AS new_status,
-           lag(CASE WHEN status IN ('active', 'cancelled', 'terminated') THEN status END) OVER w AS old_status,
+           CASE WHEN lower(trim(status)) IN ('active', 'cancelled', 'terminated') THEN lower(trim(status)) END AS new_status,
+           lag(CASE WHEN lower(trim(status)) IN ('active', 'cancelled', 'terminated') THEN lower(trim(status)) END) OVER w AS old_status,
            row_number() OVER w AS n
     FROM v
     WINDOW w AS (PARTITION BY subscription_id ORDER BY extraction_date ASC NULLS FIRST,

@@ -61,7 +61,8 @@ def conforms(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         ok = kind == "STRING"
     elif isinstance(dtype, T.LongType):
-        ok = kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        whole = kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        ok = whole & F.try_variant_get(value, "$", "bigint").isNotNull()
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
         ok = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
     elif isinstance(dtype, T.BooleanType):

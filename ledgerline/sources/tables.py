@@ -68,15 +68,28 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
         spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name.replace("`", ""))
 
 
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Undo a replacement that ended after the old table was renamed aside."""
+    if table_exists(spark, name):
+        return
+    db, table = name.replace("`", "").split(".", 1)
+    aside = sorted(r.tableName for r in spark.sql(f"SHOW TABLES IN `{db}` LIKE '{table}__old_*'").collect())
+    if aside:
+        spark.sql(f"ALTER TABLE `{db}`.`{aside[-1]}` RENAME TO {_qualified_target(name)}")
+
+
 def replace_table(df: DataFrame, name: str) -> None:
     """Give ``name`` the rows and schema of ``df``.
 
     The new table is written in full under a scratch name first. If that
     fails, the scratch table is dropped, the error propagates and the old
     table is untouched. Otherwise the old table is renamed aside, the new one
-    renamed in, and the old one dropped.
+    renamed in, and the old one dropped. If the second rename fails, the old
+    table gets its name back; if a run ended between the two, the next call
+    does that first.
     """
     spark = df.sparkSession
+    restore_table(spark, name)
     fresh = scratch_name(name, "new")
     try:
         df.write.format("parquet").saveAsTable(fresh.replace("`", ""))
@@ -87,7 +100,12 @@ def replace_table(df: DataFrame, name: str) -> None:
     if table_exists(spark, name):
         old = scratch_name(name, "old")
         spark.sql(f"ALTER TABLE {name} RENAME TO {_qualified_target(old)}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {_qualified_target(name)}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {_qualified_target(name)}")
+    except Exception:
+        restore_table(spark, name)
+        drop_table(spark, fresh)
+        raise
     if old is not None:
         drop_table(spark, old)
 

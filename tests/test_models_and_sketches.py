@@ -127,13 +127,24 @@ def test_duplicate_company_groups(spark):
                    "c": ("c", 2, ["email"]), "d": ("c", 2, ["email"])}
 
 
-def test_revenue_forecast_backtest_on_held_out_months(spark, medium):
+def test_revenue_forecast_backtest_on_held_out_months(spark, data_root):
+    import os
+
     from ledgerline.plans import revenue
 
-    payments = jobs.current_payments(spark, medium)
+    payments = jobs.current_payments(spark, os.path.join(data_root, "sf0.1")).cache()
     actual = {r.month: r.revenue for r in revenue.monthly_subscription_revenue(payments).collect()}
-    earlier = payments.where(F.col("date") < F.lit("2024-03-01T00:00:00Z").cast("timestamp"))
-    held_out = models.revenue_forecast(earlier, horizon=6).where(F.col("actual_revenue").isNull()).collect()
-    errors = [abs(r.forecast_revenue - actual[r.month]) / actual[r.month] for r in held_out]
-    assert len(errors) == 6
-    assert sum(errors) / len(errors) < 0.3
+    for start in ("2022-03-01", "2023-01-01", "2023-09-01", "2024-03-01"):
+        earlier = payments.where(F.col("date") < F.lit(f"{start}T00:00:00Z").cast("timestamp"))
+        held_out = models.revenue_forecast(earlier, horizon=6).where(F.col("actual_revenue").isNull()).collect()
+        errors = [abs(r.forecast_revenue - actual[r.month]) / actual[r.month] for r in held_out]
+        assert len(errors) == 6
+        assert sum(errors) / len(errors) < 0.3, start
+    payments.unpersist()
+
+
+def test_revenue_forecast_uses_every_month(spark):
+    paid = [("success", ts("2024-01-31 10:00:00"), 10.0), ("success", ts("2024-03-31 10:00:00"), -5.0), ("success", ts("2024-05-31 10:00:00"), 40.0)]
+    rows = models.revenue_forecast(spark.createDataFrame(paid, "status string, date timestamp, amount double"), 1)
+    got = {str(r.month)[:7]: r.actual_revenue for r in rows.collect()}
+    assert got == {"2024-01": 10.0, "2024-02": 0.0, "2024-03": -5.0, "2024-04": 0.0, "2024-05": 40.0, "2024-06": None}
