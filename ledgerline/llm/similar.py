@@ -178,7 +178,7 @@ def _links(documents: DataFrame, clusters: DataFrame, shingle: int, percent: int
             )
 
     sets = (
-        attached(documents, clusters, "inner")
+        attached(documents, clusters, "inner", few=True)
         .select(*(f"__found.{c}" for c in ("doc_id", "cluster", "block", "others")), "text")
         .transform(map_slices, read, "doc_id bigint, cluster bigint, block int, others array<int>, tokens array<bigint>")
     )

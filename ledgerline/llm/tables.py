@@ -78,15 +78,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def attached(documents: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+def attached(documents: DataFrame, found: DataFrame, how: str = "left", few: bool = False) -> DataFrame:
     """``documents`` with the matching row of a stored table (doc_id, text_key, ...) as the struct ``__found``.
 
     The struct is null where there is none, or those rows are left out if
     ``how`` is "inner". ``found`` has a row per doc_id and text_key, the
-    text's ``xxhash64``, so that rows are never multiplied.
+    text's ``xxhash64``, so that rows are never multiplied. Where ``few``
+    texts are expected in it, it is measured and, if small, sent to every
+    executor, so that the texts needn't be shuffled.
     """
+    side = found.select(F.struct("*").alias("__found"))
     return documents.join(
-        found.select(F.struct("*").alias("__found")),
+        small_side(side, found) if few else side,
         (documents["doc_id"] == F.col("__found.doc_id")) & (F.xxhash64(documents["text"]) == F.col("__found.text_key")),
         how,
     )
