@@ -51,12 +51,15 @@ def _matches(size: int, percent: int) -> int:
 
 
 def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Size, two checksums and prefix of every document's set."""
+    """Size, two checksums and prefix of every document's set, and what a longer prefix has ``more``."""
+
+    def length(size: int, part: int) -> int:
+        return size - _matches(size, percent) + max(1, size // part)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(2), shingle)
-            prefixes = [s[: len(s) - _matches(len(s), percent) + max(1, len(s) // LONG)] for s in sets]
+            short = [length(len(s), SHORT) for s in sets]
             sums = [np.add.reduce(s, dtype=np.uint64) for s in sets]
             xors = [np.bitwise_xor.reduce(mix(s), initial=np.uint64(0), dtype=np.uint64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -65,30 +68,30 @@ def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
                     batch.column(1),
                     pa.array([len(s) for s in sets], pa.int32()),
                     *(pa.array(signed(np.array(x, np.uint64))) for x in (sums, xors)),
-                    _lists(prefixes),
+                    _lists([s[:n] for s, n in zip(sets, short)]),
+                    _lists([s[n : length(len(s), LONG)] for s, n in zip(sets, short)]),
                 ],
-                names=["doc_id", "text_key", "size", "sum", "xor", "prefix"],
+                names=["doc_id", "text_key", "size", "sum", "xor", "prefix", "more"],
             )
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").transform(
         map_slices,
-        sign, "doc_id bigint, text_key bigint, size int, sum bigint, xor bigint, prefix array<bigint>"
+        sign,
+        "doc_id bigint, text_key bigint, size int, sum bigint, xor bigint, prefix array<bigint>, more array<bigint>",
     )
 
 
-def _sharing(heads: DataFrame, percent: int, part: int) -> DataFrame:
+def _sharing(sets: DataFrame, percent: int, part: int) -> DataFrame:
     """(doc_id, size, token, n) of prefix shingles that ``n`` sets have; sets with fewer than ``size / part`` are out."""
-    matches = F.ceil(F.col("size") * percent / 100)
-    length = (F.col("size") - matches + F.greatest(F.lit(1), F.floor(F.col("size") / part))).cast("int")
-    tokens = heads.select("doc_id", "size", F.explode(F.slice("prefix", F.lit(1), length)).alias("token"))
+    tokens = sets.select("doc_id", "size", F.explode("prefix").alias("token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     least = F.greatest(F.lit(1), F.floor(F.floor(F.col("size") * percent / 100) / part))
     shared = F.count("*").over(Window.partitionBy("doc_id"))
     return tokens.join(frequent, "token").withColumn("shared", shared).where(F.col("shared") >= least).drop("shared")
 
 
-def _clusters(heads: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, cluster) of sets that may be similar to another one; similar sets are in the same cluster.
+def _clusters(signed_sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, cluster) of those sets that ``keys`` (doc_id, text_key) names and that may be similar to another one; similar sets are in the same cluster.
 
     Sets are ordered by hash. Similar ones share ``matches`` shingles or more,
     so their prefixes of ``size - matches + m`` share at least ``m``. Most
@@ -98,11 +101,14 @@ def _clusters(heads: DataFrame, percent: int) -> DataFrame:
     less than half of ``m`` are dropped on either side, so a shared one is
     left, and it is seldom one that many dissimilar texts have.
     """
-    left = stored(_sharing(heads, percent, SHORT).select("doc_id").distinct())
+    named = ["doc_id", "text_key"]
+    costly = _sharing(signed_sets.join(keys, named, "left_semi"), percent, SHORT).select("doc_id").distinct()
+    left = stored(keys.join(costly, "doc_id", "left_semi"))
+    longer = signed_sets.join(small_side(left), named, "left_semi").withColumn("prefix", F.concat("prefix", "more"))
     dropped = F.floor((F.floor(F.col("size") / LONG) * percent / 100 - 1) / 2)
     order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "token")
     kept = stored(
-        _sharing(heads.join(small_side(left), "doc_id", "left_semi"), percent, LONG)
+        _sharing(longer, percent, LONG)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") > dropped)
         .select("doc_id", "token")
@@ -112,10 +118,12 @@ def _clusters(heads: DataFrame, percent: int) -> DataFrame:
     return least_connected(edges).select(F.col("node").alias("doc_id"), F.col("label").alias("cluster"))
 
 
-def _similar_pairs(first: list[np.ndarray], second: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _similar_pairs(
+    first: list[np.ndarray], second: list[np.ndarray] | None, percent: int, within: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """(i, j): each set that is similar to others, and the first set it is connected with, itself left out.
 
-    With ``second``, only pairs across the two lists are compared.
+    With ``second``, pairs across the two lists are compared, and those of the first list if ``within``.
     """
     sets = first + (second or [])
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -134,7 +142,8 @@ def _similar_pairs(first: list[np.ndarray], second: list[np.ndarray] | None, per
         shared += table @ table.T
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     if second is not None:
-        linked[: len(first), : len(first)] = linked[len(first) :, len(first) :] = False
+        linked[len(first) :, len(first) :] = False
+        linked[: len(first), : len(first)] &= within
     np.fill_diagonal(linked, True)
     label, before = np.arange(n), None
     while before is None or (label != before).any():
@@ -148,7 +157,8 @@ def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
 
     A cluster of up to ``BLOCK`` documents is one block. In a larger one,
     sizes are put into bands, so that similar sets are in the same band or in
-    neighbouring ones, and a band with many documents is split by hash.
+    neighbouring ones, and a band with many documents is split by hash. A
+    block's own documents are compared when it meets the next block.
     """
     width = -math.log(percent / 100 - 1e-6)
     band = F.floor(F.log("size") / width).cast("int") + 1
@@ -156,13 +166,11 @@ def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
     parts = counts.groupBy("cluster").agg(F.ceil(F.max("n") / BLOCK).cast("int").alias("parts"), F.sum("n").alias("n"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     alone = F.col("n") <= BLOCK
+    near = F.sequence((band - 1) * F.col("parts"), (band + 2) * F.col("parts") - 1)
     return (
         clusters.join(parts, "cluster")
         .withColumn("block", F.when(alone, 0).otherwise(band * F.col("parts") + part))
-        .withColumn(
-            "others",
-            F.when(alone, F.array(F.lit(0))).otherwise(F.sequence((band - 1) * F.col("parts"), (band + 2) * F.col("parts") - 1)),
-        )
+        .withColumn("others", F.when(alone, F.array(F.lit(0))).otherwise(F.array_remove(near, F.col("block"))))
         .select("doc_id", "text_key", "cluster", "block", "others")
     )
 
@@ -201,7 +209,7 @@ def _links(documents: DataFrame, clusters: DataFrame, shingle: int, percent: int
         one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
         across = [sets[i] for i in two] if low != high else None
         order = one if across is None else np.concatenate([one, two])
-        i, j = _similar_pairs([sets[k] for k in one], across, percent)
+        i, j = _similar_pairs([sets[k] for k in one], across, percent, within=high == low + 1)
         return pa.table({"a": ids[order[j]], "b": ids[order[i]]})
 
     return paired.groupBy("cluster", "low", "high").applyInArrow(compare, "a bigint, b bigint")
@@ -220,24 +228,23 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
 
     Equal sets are compared once, by their first document. Prefixes of the
     others put what may be similar into clusters (see ``_clusters``), and
-    whole sets are compared only within a cluster, in blocks (see ``_blocks``). Each pair of blocks gives as many links as it takes to connect
-    its documents, never all similar pairs.
+    whole sets are compared only within a cluster, in blocks (see ``_blocks``).
+    Each pair of blocks gives as many links as it takes to connect its
+    documents, never all similar pairs.
     """
     signed_sets = stored(_signatures(documents, shingle, percent))
     keys = ["size", "sum", "xor"]
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     equal = stored(signed_sets.where("size > 0").groupBy(*keys).agg(F.min(named).alias("head"))).where("head is not null")
-    heads = signed_sets.join(
-        equal.select(F.col("head.doc_id").alias("doc_id"), F.col("head.text_key").alias("text_key")), ["doc_id", "text_key"], "left_semi"
-    ).where("size > 0")
-    clusters = _clusters(heads, percent)
-    clusters = stored(_blocks(heads.select("doc_id", "text_key", "size").join(clusters, "doc_id"), percent))
+    heads = equal.select("head.doc_id", "head.text_key", "size")
+    clusters = _clusters(signed_sets, heads.select("doc_id", "text_key"), percent)
+    clusters = stored(_blocks(heads.join(clusters, "doc_id"), percent))
     groups = least_connected(_links(documents, clusters, shingle, percent))
     labels = (
         equal.select(*keys, F.col("head.doc_id").alias("node"))
         .join(groups, "node", "left")
         .select(*keys, F.coalesce("label", "node").alias("group"))
     )
-    return signed_sets.drop("prefix").join(labels, keys, "left").select(
+    return signed_sets.drop("prefix", "more").join(labels, keys, "left").select(
         "doc_id", "text_key", F.col("size").cast("long").alias("n_shingles"), F.coalesce("group", "doc_id").alias("group")
     )
