@@ -118,7 +118,12 @@ def upsert_entity(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Append a batch's readable documents of ``ent`` to raw (once per
-    stamp) and merge their latest, validated versions into production."""
+    stamp) and merge the latest, validated versions of their keys into production.
+
+    Versions stamped after the batch are considered too, so a batch that
+    arrives late never replaces a newer row. Earlier ones can't win and
+    needn't be read.
+    """
     stamp = batch_stamp(at)
     batch = _batch_rows(lines, ent, stamp)
     raw_table = zones.raw_table(ent.name)
@@ -130,7 +135,10 @@ def upsert_entity(
     }
     publish = publishers.get(ent.name, lambda df: stage_entity(df, ent))
     target = zones.production_table(ent.name)
-    merge_by_key(publish(batch), target, ent.key, buckets)
+    since = spark.table(raw_table).where(F.col(EXTRACTION_DATE) >= stamp_literal(stamp))
+    keys = batch.select(F.col(ent.key).alias("_batch_key")).distinct()
+    versions = since.join(keys, F.col(ent.key).eqNullSafe(F.col("_batch_key")), "left_semi")
+    merge_by_key(publish(versions), target, ent.key, buckets)
     return read_keyed_table(spark, target)
 
 

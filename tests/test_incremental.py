@@ -8,7 +8,7 @@ import pytest
 from ledgerline.__main__ import job_names
 from ledgerline.plans import incremental
 from ledgerline.plans.flows import run_together
-from ledgerline.schemas import COMPANIES
+from ledgerline.schemas import COMPANIES, SUBSCRIPTIONS
 from ledgerline.sources.tables import replace_table
 
 
@@ -41,6 +41,23 @@ def test_merge_rewrites_only_touched_buckets(spark, zones):
     assert {r.k: r.v for r in incremental.read_keyed_table(spark, name).collect()} == expected
 
 
+def test_a_late_batch_does_not_replace_newer_rows(spark, zones):
+    empty = spark.createDataFrame([], SUBSCRIPTIONS.schema)
+    incremental.write_keyed_table(empty, zones.production_table(SUBSCRIPTIONS.name), SUBSCRIPTIONS.key, buckets=4)
+
+    def merge(day, **status):
+        # Made-up export lines.
+        lines = [("Subscription", f'{{"Subscription_ID": "{k}", "status": "{v}"}}') for k, v in status.items()]
+        at = datetime(2024, 9, day, tzinfo=timezone.utc)
+        batch = spark.createDataFrame(lines, "collection string, line string")
+        rows = incremental.upsert_entity(spark, zones, batch, SUBSCRIPTIONS, at, buckets=4).collect()
+        return {r.subscription_id: r.status for r in rows}
+
+    assert merge(20, a="cancelled", b="active") == {"a": "cancelled", "b": "active"}
+    assert merge(10, a="active", c="active") == {"a": "cancelled", "b": "active", "c": "active"}
+    assert merge(25, b="terminated") == {"a": "cancelled", "b": "terminated", "c": "active"}
+
+
 def test_drift_append_adds_columns_and_rejects_conflicts(spark, zones):
     table = zones.raw_table("companies")
     t = datetime(2024, 9, 1, tzinfo=timezone.utc)
