@@ -2,55 +2,25 @@
 
 A window partitioned by key sends every row of a key to one task, so a key
 holding a large share of the rows serialises the job. Here the rows are range
-partitioned on (key, order) instead, which spreads a large key over several
-partitions. Each partition computes running weights and previous values for
-its own rows (pandas over Arrow batches, in order); a per-partition summary
-(first key, last key and the running weight of the last key: one row per
-partition, so its size is bounded by the partition count) then says how the
-groups continue across partition boundaries, and a broadcast join applies
-those offsets. The sorted rows are written once as a reliable checkpoint so
-both passes read the same ordering.
+partitioned on (key, order) first, and windows run per (partition, key), which
+spreads a large key over several tasks. Only the first and the last key of a
+range partition can go on in another one. Their totals and last rows, at most
+two for each partition, are added up in a small table of their own and joined
+back.
 """
 
 from __future__ import annotations
 
-import sys
-
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.session import shared_dir
+from ledgerline.session import stored
 
 POSITION = "_position"
 
 
-# Executors run this module's helpers inside tasks; shipping them by value
-# means the executors' Python need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prev(column: str) -> str:
-    return f"_prev_{column}"
-
-
-def _same(a, b) -> bool:
-    return all((x is None and y is None) or (x is not None and y is not None and x == y) for x, y in zip(a, b))
-
-
-def _value(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    return v
-
-
 def sequence_within_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -67,127 +37,40 @@ def sequence_within_groups(
     be deterministic. ``partitions`` fixes the number of range partitions;
     by default adaptive execution chooses it from the data size.
     """
-    keys, carry = list(keys), list(carry)
-    spark = df.sparkSession
-    shared_dir(spark)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    # Without an explicit count, adaptive execution sizes the range partitions
-    # (coalescing neighbours keeps the global order).
     ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
-    ordered = ranged.sortWithinPartitions(*sort)
-    # pandas holds no timestamp after 2262 and shifts them by time zone, so they pass through as text.
-    stamps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
-    ordered = ordered.withColumns({c: F.unix_micros(c).cast("string") for c in stamps})
-    fields = {f.name: f for f in ordered.schema.fields}
-    extra = [
-        T.StructField("_part", T.IntegerType()),
-        T.StructField(POSITION, T.LongType()),
-        T.StructField("_continues", T.BooleanType()),
-        T.StructField("_head", T.BooleanType()),
-        T.StructField("_summary", T.BooleanType()),
-    ]
-    extra += [T.StructField(_prev(c), fields[c].dataType) for c in carry]
-    extra += [T.StructField(f"_first_{k}", fields[k].dataType) for k in keys]
-    # Summary rows leave data columns empty, so every column must accept NULL.
-    data_fields = [T.StructField(f.name, f.dataType, True) for f in ordered.schema.fields]
-    out_schema = T.StructType(data_fields + extra)
-
-    columns = list(df.columns)
-    names = out_schema.fieldNames()
-
-    def key_of(pdf: pd.DataFrame, i: int) -> tuple:
-        return tuple(_value(v) for v in pdf[keys].astype(object).iloc[i])
-
-    def local(batches):
-        part = TaskContext.get().partitionId()
-        last_key, last_carry, running, first_key, continuing = None, [], 0, None, True
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            w = pdf[weight].fillna(0).astype("int64") if weight else pd.Series(1, index=pdf.index, dtype="int64")
-            same_as_prev = pd.Series(True, index=pdf.index)
-            for k in keys:
-                column, before = pdf[k], pdf[k].shift(1)
-                same_as_prev &= (column == before) | (column.isna() & before.isna())
-            carried_in = seen and _same(key_of(pdf, 0), last_key)
-            if not seen:
-                first_key = key_of(pdf, 0)
-            starts = ~same_as_prev
-            starts.iloc[0] = seen and not carried_in
-            group = starts.cumsum()
-            cum = w.groupby(group).cumsum()
-            if carried_in:
-                cum[group == 0] += running
-            cont = (group == 0) & continuing
-            out = pdf.copy()
-            out["_part"] = part
-            out[POSITION] = cum.astype("int64")
-            out["_continues"] = cont
-            out["_head"] = False
-            if not seen:
-                out.loc[0, "_head"] = True
-            out["_summary"] = False
-            for i, c in enumerate(carry):
-                prev = pdf[c].astype(object).shift(1)
-                prev.iloc[0] = last_carry[i] if carried_in else None
-                prev[starts] = None
-                out[_prev(c)] = prev
-            for k in keys:
-                out[f"_first_{k}"] = None
-            yield out[names]
-            last_key = key_of(pdf, len(pdf) - 1)
-            last_carry = [_value(v) for v in pdf[carry].astype(object).iloc[-1]] if carry else []
-            running = int(cum.iloc[-1])
-            continuing = bool(cont.iloc[-1])
-            seen = True
-        if seen:
-            row = {c: None for c in columns}
-            row.update(dict(zip(keys, last_key)))
-            row.update(dict(zip(carry, last_carry)))
-            row.update({"_part": part, POSITION: running, "_continues": continuing, "_head": False, "_summary": True})
-            row.update({_prev(c): None for c in carry})
-            row.update({f"_first_{k}": v for k, v in zip(keys, first_key)})
-            yield pd.DataFrame([row], columns=names)
+    local = Window.partitionBy("_part", *keys).orderBy(*order)
+    step = F.coalesce(F.col(weight).cast("bigint"), F.lit(0)) if weight else F.lit(1)
+    total = F.sum(step).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = stored(
+        ranged.withColumn("_part", F.spark_partition_id()).select(
+            "*",
+            total.cast("bigint").alias(POSITION),
+            F.lag(F.lit(True), 1, False).over(local).alias("_follows"),
+            F.lead(F.lit(False), 1, True).over(local).alias("_last"),
+            *[F.lag(c).over(local).alias(f"_prev_{c}") for c in carry],
+        )
+    )
 
-    mapped = ordered.mapInPandas(local, out_schema).checkpoint()
-    summaries = sorted(
-        mapped.where(F.col("_summary")).select("_part", POSITION, "_continues", *keys, *carry, *[f"_first_{k}" for k in keys]).collect(),
-        key=lambda r: r["_part"],
+    group = F.struct(*keys)
+    ends = numbered.where("_last").select(
+        "_part", F.struct(group.alias("key"), F.col(POSITION).alias("total"), F.struct(F.lit(0), *carry).alias("row")).alias("end")
     )
-    boundaries = []
-    before = None
-    for s in summaries:
-        first = tuple(s[f"_first_{k}"] for k in keys)
-        last = tuple(s[k] for k in keys)
-        if before is not None and _same(first, before[0]):
-            offset, inherited = before[1], before[2]
-            boundaries.append((s["_part"], offset, *inherited))
-            total = offset + s[POSITION] if s["_continues"] else s[POSITION]
-        else:
-            total = s[POSITION]
-        before = (last, total, [s[c] for c in carry])
-    boundary_schema = T.StructType(
-        [T.StructField("_bpart", T.IntegerType()), T.StructField("_offset", T.LongType())]
-        + [T.StructField(f"_edge_{c}", fields[c].dataType) for c in carry]
+    outer = ends.groupBy("_part").agg(F.array_distinct(F.array(F.min("end"), F.max("end"))).alias("ends"))
+    earlier = Window.partitionBy("key").orderBy("_edge")
+    edges = stored(
+        outer.select(F.col("_part").alias("_edge"), F.inline("ends"))
+        .select(
+            "_edge",
+            F.col("key").alias("_key"),
+            F.sum("total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+            F.lag("row").over(earlier).alias("_row"),
+        )
+        .where("_before is not null")
     )
-    edges = spark.createDataFrame(boundaries, boundary_schema)
-    rows = mapped.where(~F.col("_summary"))
-    joined = rows.join(F.broadcast(edges), rows["_part"] == edges["_bpart"], "left")
-    continues = F.col("_continues") & F.col("_offset").isNotNull()
-
-    def restored(name: str, column: Column) -> Column:
-        return F.timestamp_micros(column.cast("bigint")) if name in stamps else column
-
-    result = joined.select(
-        *[restored(c, F.col(c)).alias(c) for c in df.columns],
-        (F.col(POSITION) + F.when(continues, F.col("_offset")).otherwise(F.lit(0))).alias(POSITION),
-        *[
-            restored(
-                c, F.when(continues & F.col("_head"), F.col(f"_edge_{c}")).otherwise(F.col(_prev(c)))
-            ).alias(_prev(c))
-            for c in carry
-        ],
+    joined = numbered.join(edges, (F.col("_part") == F.col("_edge")) & (group == F.col("_key")), "left")
+    return joined.select(
+        *df.columns,
+        (F.col(POSITION) + F.coalesce("_before", F.lit(0))).alias(POSITION),
+        *[F.when(F.col("_follows"), F.col(f"_prev_{c}")).otherwise(F.col("_row")[c]).alias(f"_prev_{c}") for c in carry],
     )
-    return result

@@ -92,6 +92,25 @@ def seed_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> None
     run_together([lambda ent=ent: copy(ent) for ent in ENTITIES])
 
 
+def append_together(rows: dict[str, DataFrame]) -> None:
+    """Append to several tables at once, or to none of them if an append raises an error.
+
+    The tables that did grow are then put back to the files they had.
+    """
+    spark = next(iter(rows.values())).sparkSession
+    before = {table: spark.table(table).inputFiles() for table in rows}
+    try:
+        run_together([lambda table=table, df=df: insert_columns(df, table) for table, df in rows.items()])
+    except Exception:
+        for table, files in before.items():
+            spark.catalog.refreshTable(table)
+            if set(spark.table(table).inputFiles()) != set(files):
+                schema = spark.table(table).schema
+                old = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+                replace_table(old, table)
+        raise
+
+
 def _count_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     frames = [
         spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -195,13 +214,11 @@ def refresh_staging(spark: SparkSession, zones: Zones, children: str = "append_r
     if children == "append_raw":
         ensure_table(spark, items_table, INVOICE_ITEMS_SCHEMA)
         ensure_table(spark, payments_table, INVOICE_PAYMENTS_SCHEMA)
-        items = staging.stage_invoice_items(raw[INVOICES.name])
-        payments = staging.stage_invoice_payments(raw[INVOICES.name])
-        run_together(
-            [
-                lambda: insert_columns(items, items_table, INVOICE_ITEMS_SCHEMA.fieldNames()),
-                lambda: insert_columns(payments, payments_table, INVOICE_PAYMENTS_SCHEMA.fieldNames()),
-            ]
+        append_together(
+            {
+                items_table: staging.stage_invoice_items(raw[INVOICES.name]),
+                payments_table: staging.stage_invoice_payments(raw[INVOICES.name]),
+            }
         )
     else:
         current = spark.table(invoices_table)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -40,6 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage with files that survive the loss of executors, and
+    lets several later steps read the result without computing it again. Its
+    size is known from then on, so that Spark broadcasts it only if it is
+    small. The files stay in the shared folder like any checkpoint.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "ledgerline", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 

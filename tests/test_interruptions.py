@@ -62,6 +62,24 @@ def test_a_restart_completes_a_batch_stored_in_part(spark, zones):
         assert spark.table(zones.raw_table("rejects")).count() == 3
 
 
+def test_a_failed_append_leaves_both_child_tables_alone(spark, zones, small_dir, monkeypatch):
+    flows.attach_raw_history(spark, zones, small_dir)
+    flows.refresh_staging(spark, zones)
+    tables = [zones.staging_table(t) for t in ("invoice_items", "invoice_payments")]
+    before = [spark.table(t).count() for t in tables]
+    plain = flows.insert_columns
+
+    def breaking(df, name, columns=None):
+        if name == tables[1]:
+            raise RuntimeError("stopped")
+        plain(df, name, columns)
+
+    monkeypatch.setattr(flows, "insert_columns", breaking)
+    with pytest.raises(RuntimeError):
+        flows.refresh_staging(spark, zones)
+    assert before[0] > 0 and [spark.table(t).count() for t in tables] == before
+
+
 def test_far_future_dates(spark):
     far = datetime(9999, 12, 31, tzinfo=timezone.utc)
     rows = frame(spark, SUBSCRIPTIONS, [{"subscription_id": "s", "end_date": ts("2024-01-01 00:00:00"), "extraction_date": ts("2024-02-01 00:00:00")}])

@@ -40,9 +40,14 @@ def test_matches_windows_with_a_hot_key(spark):
 
 
 def test_hot_key_is_spread_over_tasks(spark):
+    # A thousand short rows would be merged into one task, hot key or not.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
     df = spark.createDataFrame([("hot", i) for i in range(1000)] + [("cold", 1)], "k string, t long")
     got = sequence_within_groups(df, ["k"], [F.col("t").asc()], partitions=4)
     spread = got.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    spark.conf.set(merge, before)
     assert spread > 1
     assert sorted(r[0] for r in got.where(F.col("k") == "hot").select("_position").collect()) == list(range(1, 1001))
 
