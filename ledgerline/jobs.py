@@ -673,7 +673,7 @@ def schema_drift_append(spark: SparkSession, source_dir: str) -> DataFrame:
     table = zones.raw_table(COMPANIES.name)
     replace_table(_raw(spark, source_dir, COMPANIES.name), table)
     return incremental.append_drifting_documents(
-        spark, _lines(spark, source_dir), COMPANIES, table, BATCH_STAMP
+        spark, _lines(spark, source_dir), COMPANIES, table, zones.raw_table("rejects"), BATCH_STAMP
     )
 
 

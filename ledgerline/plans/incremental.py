@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import stamp_extraction
 from ledgerline.plans import production
-from ledgerline.plans.flows import batch_stamp, stamp_literal, stored_in_full
+from ledgerline.plans.flows import REJECTS_TABLE_SCHEMA, batch_stamp, stamp_literal, stored_in_full
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import EXTRACTION_DATE, KEY_FIELDS, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, Entity
 from ledgerline.sources import documents
@@ -27,6 +27,8 @@ from ledgerline.sources.tables import (
     scratch_name,
     append_table,
     drop_table,
+    ensure_table,
+    insert_columns,
     table_exists,
 )
 
@@ -166,13 +168,15 @@ def append_drifting_documents(
     lines: DataFrame,
     ent: Entity,
     table: str,
+    rejects_table: str,
     at: datetime | None = None,
 ) -> DataFrame:
     """Append a collection's documents whose fields drift to a raw table.
 
-    Fields the table already has are read with its types; a document whose
-    value for such a field has another JSON type is rejected, as are
-    malformed lines. Fields the table lacks are added as new columns, typed
+    Fields the table already has are read with its types, under their short
+    or long names as in ingest; a document whose value for such a field has
+    another JSON type goes to ``rejects_table``, as do malformed lines. A
+    rerun with the same ``at`` appends nothing twice. Fields the table lacks are added as new columns, typed
     by the merged type of their values in the batch; fields missing from the
     batch are NULL. Returns, per column of the resulting table, its type,
     whether the batch added it, carried it or lacked it, and the number of
@@ -185,7 +189,8 @@ def append_drifting_documents(
     own = lines.where(F.col("collection") == ent.collection).withColumn(
         "_doc", F.try_parse_json(F.col("line"))
     )
-    objects = own.where(F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)))
+    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
+    objects = own.where(is_object)
     keys = [r[0] for r in objects.select(F.explode(F.json_object_keys("line"))).distinct().collect()]
     known_sources = {ent.source_name(f.name) if f.name in ent.columns else reverse.get(f.name, f.name) for f in stored.fields}
     new_fields = sorted(k for k in keys if k not in known_sources and mapping.get(k, k) not in stored.fieldNames())
@@ -201,11 +206,18 @@ def append_drifting_documents(
         source = ent.source_name(f.name) if f.name in ent.columns else reverse.get(f.name, f.name)
         value = documents.field_value(F.col("_doc"), source)
         conforms = conforms & documents.conforms(value, f.dataType)
-        columns.append(documents.typed_value(F.col("_doc"), source, f.dataType).alias(f.name))
+        columns.append(documents.named_value(F.col("_doc"), source, f.name, f.dataType).alias(f.name))
     for k, dtype in types.items():
         columns.append(F.try_variant_get(F.col("_doc"), documents.json_path(k), dtype).alias(mapping.get(k, k)))
-    good = objects.where(conforms).select(*columns)
-    append_table(stamp_extraction(good, stamp_literal(stamp)), table)
+    reason = F.when(~is_object, documents.MALFORMED).when(~conforms, documents.WRONG_TYPE)
+    checked = own.withColumn("_reason", reason)
+    rejected = documents.rejected_documents(checked).withColumn("batch", stamp_literal(stamp))
+    ensure_table(spark, rejects_table, REJECTS_TABLE_SCHEMA)
+    if not stored_in_full(spark, rejects_table, "batch", stamp, rejected.count()):
+        insert_columns(rejected, rejects_table)
+    good = checked.where("_reason is null").select(*columns)
+    if not stored_in_full(spark, table, EXTRACTION_DATE, stamp, good.count()):
+        append_table(stamp_extraction(good, stamp_literal(stamp)), table)
     result = spark.table(table)
     batch_rows = result.where(F.col(EXTRACTION_DATE) == stamp_literal(stamp))
     present = batch_rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in result.columns]).first()

@@ -97,22 +97,19 @@ def document_problem(doc: Column, ent: Entity) -> Column:
     return F.when(~is_object, F.lit(MALFORMED)).when(~declared, F.lit(WRONG_TYPE))
 
 
-def document_columns(doc: Column, ent: Entity) -> list[Column]:
-    """The entity's columns read from a document under their long names.
+def named_value(doc: Column, short: str, name: str, dtype: T.DataType) -> Column:
+    """A field read from its short source name, or from its long ``name`` where that has a usable value."""
+    value = typed_value(doc, short, dtype)
+    if short == name:
+        return value
+    long_value = field_value(doc, name)
+    usable = ~_missing(_kind(long_value)) & conforms(long_value, dtype)
+    return F.when(F.coalesce(usable, F.lit(False)), typed_value(doc, name, dtype)).otherwise(value)
 
-    A field is read from its short source name; where the document also
-    carries the long name with a usable value, the long one wins.
-    """
-    columns = []
-    for f in ent.schema.fields:
-        short = ent.source_name(f.name)
-        value = typed_value(doc, short, f.dataType)
-        if short != f.name:
-            long_value = field_value(doc, f.name)
-            usable = ~_missing(_kind(long_value)) & conforms(long_value, f.dataType)
-            value = F.when(F.coalesce(usable, F.lit(False)), typed_value(doc, f.name, f.dataType)).otherwise(value)
-        columns.append(value.alias(f.name))
-    return columns
+
+def document_columns(doc: Column, ent: Entity) -> list[Column]:
+    """The entity's columns read from a document under their long names."""
+    return [named_value(doc, ent.source_name(f.name), f.name, f.dataType).alias(f.name) for f in ent.schema.fields]
 
 
 def parse_export(lines: DataFrame, line: str = "line", collection: str = "collection") -> DataFrame:

@@ -66,15 +66,23 @@ def test_drift_append_adds_columns_and_rejects_conflicts(spark, zones):
     lines = spark.createDataFrame(
         [("Company", '{"Company_ID": "c1", "c": "New", "tier": 2}'),
          ("Company", '{"Company_ID": "c2", "c": 5}'),
-         ("Company", '{"Company_ID": "c3", "meta": {"rev": 1}}')],
+         ("Company", '{"Company_ID": "c3", "meta": {"rev": 1}}'),
+         ("Company", '{"Company_ID": "c4", "company_name": "Long"}'),
+         ("Company", '{"Company_ID": "c5", "company_name": "Long", "c": "Short"}'),
+         ("Company", "{")],
         "collection string, line string",
     )
+    rejects = zones.raw_table("rejects")
+    at = datetime(2024, 9, 29, 2, tzinfo=timezone.utc)
     summary = {r.column_name: (r.data_type, r.change) for r in incremental.append_drifting_documents(
-        spark, lines, COMPANIES, table, datetime(2024, 9, 29, 2, tzinfo=timezone.utc)).collect()}
+        spark, lines, COMPANIES, table, rejects, at).collect()}
+    incremental.append_drifting_documents(spark, lines, COMPANIES, table, rejects, at)
     assert summary["tier"] == ("bigint", "added")
     assert summary["meta"] == ("struct<rev:bigint>", "added")
     rows = {r.company_id: r for r in spark.table(table).collect()}
-    assert set(rows) == {"c0", "c1", "c3"}
+    assert set(rows) == {"c0", "c1", "c3", "c4", "c5"} and spark.table(table).count() == 5
+    assert rows["c4"].company_name == rows["c5"].company_name == "Long"
+    assert sorted(r.reason for r in spark.table(rejects).collect()) == ["malformed", "wrong_type"]
     assert rows["c1"].company_name == "New" and rows["c1"].tier == 2 and rows["c0"].tier is None
 
 
