@@ -18,8 +18,8 @@ from ledgerline.llm.packing import pack_examples
 from ledgerline.llm.quality import fit_quality, judge_quality
 from ledgerline.llm.runs import delete_repeated_lines
 from ledgerline.llm.similar import similar_groups
-from ledgerline.llm.tables import attached, read_table, small_side, stored
-from ledgerline.session import shared_dir
+from ledgerline.llm.tables import attached, read_table, small_side
+from ledgerline.session import shared_dir, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

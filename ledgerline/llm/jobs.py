@@ -21,7 +21,8 @@ from ledgerline.llm.quality import fit_quality, judge_quality
 from ledgerline.llm.runs import delete_repeated_lines
 from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.similar import similar_groups
-from ledgerline.llm.tables import read_table, small_side, stored
+from ledgerline.llm.tables import read_table, small_side
+from ledgerline.session import stored
 
 
 def tokenizer_file(path: str | None = None) -> str:

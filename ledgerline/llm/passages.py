@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.similar import _lists
-from ledgerline.llm.tables import attached, map_slices, stored
+from ledgerline.llm.tables import attached, map_slices
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed, sliding
+from ledgerline.session import stored
 
 _TABLE = byte_table(SPACED)
 #: Words in an anchor.

@@ -12,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_slices, slices, small_side, stored
+from ledgerline.llm.tables import map_slices, slices, small_side
 from ledgerline.llm.words import text_bytes
+from ledgerline.session import stored
 
 ORDER = 4
 #: Classes of bytes: a text's start, a-z, capitals, digits, spaces, line feeds, full stop, comma, other

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import attached, map_slices, stored
+from ledgerline.llm.tables import attached, map_slices
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
+from ledgerline.session import stored
 
 _TABLE = byte_table(SPACED)
 

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import attached, map_slices, small_side, stored
+from ledgerline.llm.tables import attached, map_slices, small_side
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
 from ledgerline.operators.components import least_connected
+from ledgerline.session import stored
 
 _TABLE = byte_table(SPACED, lower=True)
 #: A set of n shingles must share n / SHORT of them in its first prefix, and n / LONG in a longer one.

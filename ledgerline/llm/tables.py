@@ -1,8 +1,7 @@
-"""Intermediate tables in the cluster's shared folder, and joins that fit them."""
+"""Reading texts in slices, and joins that fit the size of their tables."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
-
 #: A table is sent to every executor only when it measures less than this.
 BROADCAST_BYTES = 32 << 20
 #: Text that a task works on at a time, and that Spark hands to Python at a time.
@@ -28,18 +25,6 @@ def map_slices(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(lambda batches: function(slices(batches)), schema)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage with files that survive the loss of executors, and
-    lets several later steps read the result without computing it again. The
-    files stay in the folder of ``spark.checkpoint.dir`` like any checkpoint.
-    """
-    path = f"{shared_dir(df.sparkSession)}/{uuid.uuid4()}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def table_bytes(df: DataFrame, row_bytes: int = 16) -> int:
     """Size in memory of a stored table, from its rows and its strings, binaries and arrays."""
     sizes = [F.count("*") * row_bytes]
