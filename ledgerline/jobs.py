@@ -793,4 +793,4 @@ def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of current companies that are probably one business entered twice."""
-    return accounts.company_duplicate_candidates(current_companies(spark, source_dir))
+    return accounts.company_duplicate_candidates(current_companies(spark, source_dir), current_users(spark, source_dir))

@@ -100,12 +100,23 @@ def account_clusters(users: DataFrame, companies: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
-def company_duplicate_candidates(companies: DataFrame) -> DataFrame:
+def _near_spellings(name: F.Column) -> F.Column:
+    """Hashes of a name of six characters or more and of all ways to leave out one.
+
+    Two names that differ by one character added, left out or replaced share a hash.
+    """
+    places = F.sequence(F.lit(0), F.length(name))
+    shorter = F.transform(places, lambda i: F.xxhash64(F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, F.length(name)))))
+    return F.when(F.length(name) >= 6, F.array_distinct(shorter))
+
+
+def company_duplicate_candidates(companies: DataFrame, users: DataFrame) -> DataFrame:
     """Groups of current companies that are probably one business entered
     more than once.
 
     Evidence keys per company: its normalised name with its owner, its
-    normalised name with its country, and its normalised email. Companies
+    normalised name with its country, its normalised email, and near
+    spellings of its name with its owner's email. Companies
     sharing any key are linked, and linked companies form a candidate group
     (connected components over company-to-key edges, so no pairs are ever
     enumerated and a common key costs one edge per company). Returns each
@@ -115,8 +126,12 @@ def company_duplicate_candidates(companies: DataFrame) -> DataFrame:
     current = companies.where(F.col("company_id").isNotNull()).select(
         "company_id", "owner", "company_name", "country", "email"
     )
+    owners = users.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("_user"), F.col("email").alias("_user_email")
+    )
     normalized = with_normalized_text(
-        current, {"_name": "company_name", "_country": "country", "_email": "email"}
+        current.join(owners, F.col("owner") == F.col("_user"), "left"),
+        {"_name": "company_name", "_country": "country", "_email": "email", "_owner_email": "_user_email"},
     )
     name, country, email = name_key_from_normalized("_name"), F.col("_country"), F.col("_email")
     keyed = normalized.select(
@@ -138,6 +153,16 @@ def company_duplicate_candidates(companies: DataFrame) -> DataFrame:
     evidence = keyed.select("company_id", F.explode("_keys").alias("_k")).where(F.col("_k.ok")).select(
         "company_id", F.col("_k.kind").alias("kind"), F.col("_k.value").alias("value")
     )
+    near = normalized.where(F.col("_owner_email").isNotNull()).select(
+        "company_id", "_owner_email", F.explode(_near_spellings(name)).alias("_spelling")
+    )
+    evidence = evidence.unionByName(
+        near.select(
+            "company_id",
+            F.lit("similar_name_and_owner_email").alias("kind"),
+            F.concat_ws("|", F.col("_spelling").cast("string"), "_owner_email").alias("value"),
+        )
+    )
     shared = evidence.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") >= 2
     )

@@ -169,10 +169,15 @@ def read_collection_files(spark, path: str, ent: Entity) -> tuple[DataFrame, Dat
 
 def read_collection(lines: DataFrame, ent: Entity, collection: str = "collection") -> DataFrame:
     """One collection's readable documents with their declared fields under
-    long names, ready to append (without a stamp)."""
-    own = lines.where(F.col(collection) == ent.collection)
-    parsed = parse_export(own, collection=collection)
-    return read_documents(parsed, ent, collection).drop(EXTRACTION_DATE)
+    long names, ready to append (without a stamp). Fields that aren't
+    declared are ignored, also one that carries a long name."""
+    doc = F.col("_doc")
+    declared = [(ent.source_name(f.name), f) for f in ent.schema.fields if f.name != EXTRACTION_DATE]
+    readable = F.coalesce(_kind(doc).startswith("OBJECT"), F.lit(False))
+    for short, f in declared:
+        readable = readable & conforms(field_value(doc, short), f.dataType)
+    own = lines.where(F.col(collection) == ent.collection).select(F.try_parse_json("line").alias("_doc"))
+    return own.where(readable).select(*[typed_value(doc, short, f.dataType).alias(f.name) for short, f in declared])
 
 
 def _kind_class(value: Column) -> Column:

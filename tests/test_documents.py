@@ -98,3 +98,10 @@ def test_collection_files_and_strict_periods(spark, tmp_path):
 
     with pytest.raises(Exception):
         split_date_range(periods, "p", strict=True).collect()
+
+
+def test_reading_a_collection_ignores_undeclared_fields(spark):
+    # Made-up document for the test.
+    line = '{"Company_ID": "c1", "c": "Short", "company_name": "Long", "extraction_date": 5}'
+    read = documents.read_collection(lines(spark, "Company", [line, "[]", None]), COMPANIES)
+    assert [r.company_name for r in read.collect()] == ["Short"]

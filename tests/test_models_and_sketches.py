@@ -120,11 +120,17 @@ def test_duplicate_company_groups(spark):
         {"company_id": "c", "owner": "u2", "company_name": "Other", "email": "Same@x.test", "extraction_date": t},
         {"company_id": "d", "owner": "u3", "company_name": "Different", "email": " same@x.test", "extraction_date": t},
         {"company_id": "e", "owner": "u4", "company_name": "Alone", "extraction_date": t},
+        {"company_id": "f", "owner": "u5", "company_name": "Brightwater", "extraction_date": t},
+        {"company_id": "g", "owner": "u6", "company_name": "Brightwatr", "extraction_date": t},
+        {"company_id": "h", "owner": "u5", "company_name": "Aabbccdd", "extraction_date": t},
     ])
+    # f and g have a typing error and two accounts of one owner between them.
+    users = frame(spark, USERS, [{"user_id": u, "email": "owner@x.test", "extraction_date": t} for u in ("u5", "u6")])
     got = {r.company_id: (r.duplicate_group, r.group_size, list(r.matched_on))
-           for r in accounts.company_duplicate_candidates(companies).collect()}
+           for r in accounts.company_duplicate_candidates(companies, users).collect()}
     assert got == {"a": ("a", 2, ["name_and_owner"]), "b": ("a", 2, ["name_and_owner"]),
-                   "c": ("c", 2, ["email"]), "d": ("c", 2, ["email"])}
+                   "c": ("c", 2, ["email"]), "d": ("c", 2, ["email"]),
+                   "f": ("f", 2, ["similar_name_and_owner_email"]), "g": ("f", 2, ["similar_name_and_owner_email"])}
 
 
 def test_revenue_forecast_backtest_on_held_out_months(spark, data_root):
