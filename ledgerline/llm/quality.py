@@ -1,4 +1,4 @@
-"""Text quality by a Kneser-Ney model of trusted text."""
+"""Text quality by a Kneser-Ney model of the words of trusted text, and of the spelling of new ones."""
 
 from __future__ import annotations
 
@@ -6,20 +6,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_slices, slices, small_side
-from ledgerline.llm.words import text_bytes
+from ledgerline.llm.tables import map_slices, small_side
+from ledgerline.llm.words import ALPHANUMERIC, Words, byte_table, signed, text_bytes
 from ledgerline.session import stored
 
 ORDER = 4
 #: Classes of bytes: a text's start, a-z, capitals, digits, spaces, line feeds, full stop, comma, other
 #: punctuation, other symbols, first bytes beyond ASCII, and eight classes of the bytes that follow those.
 CLASSES = 44
+#: Grams whose weights every task holds, and the bits that tell which grams there are (16 MB).
+FREQUENT, SEEN_BITS = 1_000_000, 27
+#: Marks before the first and after the last word of a text.
+START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0x2545F4914F6CDD1D)
+_WORDS = byte_table(ALPHANUMERIC)
+MEASURES = ("surprise", "spelling")
 
 
 def _classes() -> np.ndarray:
@@ -115,30 +120,199 @@ def _with_unseen(shorter: np.ndarray, level: DataFrame, order: int) -> np.ndarra
     return out
 
 
-def surprise(texts: Column, model: Broadcast) -> Column:
-    """The mean negative log-probability of a text's bytes, whose exponential is its perplexity; null for no text."""
+@dataclass
+class TextModel:
+    """A word model: weights by gram, and what lets a task score most grams without the table.
+
+    ``spelling`` holds the log-probabilities of ``train_model``, ``unknown``
+    the log of the chance that a word is new. ``frequent`` are the commonest
+    grams with their weights, ``seen`` a bit for each gram there is.
+    """
+
+    weights: DataFrame
+    spelling: Broadcast
+    frequent: Broadcast
+    seen: Broadcast
+    unknown: float
+
+
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word before, word) of every word and of every text's end; the first one follows a start mark."""
+    texts = np.arange(len(words.first) - 1)
+    owner = np.repeat(texts, words.counts() + 2)
+    tokens = np.empty(len(owner), np.uint64)
+    tokens[np.arange(len(words.hashes)) + 2 * words.owners() + 1] = words.hashes
+    tokens[words.first[:-1] + 2 * texts], tokens[words.first[1:] + 2 * texts + 1] = START, END
+    inside = np.flatnonzero(owner[1:] == owner[:-1])
+    return owner[inside], tokens[inside], tokens[inside + 1]
+
+
+def _pair_gram(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ word
+
+
+def train_words(trusted: DataFrame) -> TextModel:
+    """Learn the words of ``trusted`` and which follow each other, without a fixed vocabulary.
+
+    This is a Kneser-Ney model of word pairs, which backs off to single words,
+    and for new words to their spelling. A text's log-probability is a sum of
+    one weight per gram, be it a word or a pair: a word's weight has its own
+    log-probability and what it leaves to unseen successors; a pair's weight
+    is what it adds to that. So texts can be scored by one join. The table
+    grows with the text; words are told apart by 64-bit hashes.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, before, word = _pairs(Words(batch.column(0), _WORDS))
+            _, at, n = np.unique(_pair_gram(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(before[at])), pa.array(signed(word[at])), pa.array(n)], names=["before", "word", "n"])
+
+    texts = trusted.select("text").where(F.octet_length("text") > 0)
+    pairs = stored(texts.transform(map_slices, count, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
+    words = stored(pairs.groupBy("word").agg(F.count("*").alias("n")))
+
+    taken = _discount(words)
+    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+    single = words.select("word", "n", ((F.col("n") - taken) / F.lit(float(total or 1))).alias("p"))
+    taken = _discount(pairs)
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("taken"))
+    left_over = F.log(F.col("taken") / F.col("total"))
+    alone = single.join(contexts, F.col("word") == F.col("before"), "full").select(
+        F.coalesce("word", "before").alias("gram"),
+        (F.coalesce(F.log("p"), F.lit(0.0)) + F.coalesce(left_over, F.lit(0.0))).cast("float").alias("weight"),
+        F.greatest("n", "total").alias("n"),
+    )
+    p = (F.col("n") - taken + F.col("taken") * F.col("p")) / F.col("total")
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+    both = pairs.join(contexts, "before").join(single.drop("n"), "word").select(
+        turned.bitwiseXOR(F.col("word")).alias("gram"), (F.log(p) - left_over - F.log("p")).cast("float").alias("weight"), "n"
+    )
+    weights = stored(alone.unionByName(both))
+
+    sc = trusted.sparkSession.sparkContext
+    return TextModel(
+        weights.select("gram", "weight"), sc.broadcast(train_model(trusted)), sc.broadcast(_frequent(weights)), sc.broadcast(_seen(weights)),
+        float(np.log(left / total)) if total else 0.0,
+    )
+
+
+def _discount(counts: DataFrame) -> Column:
+    d1, d2, d3 = _discounts(counts)
+    return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+
+
+def _frequent(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``FREQUENT`` of the commonest grams, in order, and their weights."""
+    level = F.floor(F.log2("n") * 8)
+    least, held = None, 0
+    for row in sorted(weights.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row[1]
+        if held > FREQUENT:
+            break
+        least = row[0]
+    found = weights.where(level >= least if least is not None else F.lit(False)).select("gram", "weight").toArrow()
+    grams = found.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found.column(1).to_numpy()[order]
+
+
+def _seen(weights: DataFrame) -> np.ndarray:
+    """A bit for the first ``SEEN_BITS`` bits of each gram; it only spares joins, so it may fill up."""
+    place = F.shiftrightunsigned("gram", 64 - SEEN_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - SEEN_BITS}) & 63 as int))")
+    found = weights.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << (SEEN_BITS - 6), np.uint64)
+    out[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
+    return out
+
+
+def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
+    """(text_key, surprise, spelling) of each different text that isn't empty; text_key is its ``xxhash64``.
+
+    The surprise is the mean negative log-probability of a byte, whose
+    exponential is the perplexity; ``spelling`` is the same if all words are
+    taken as new. Tasks add up the weights of frequent grams; the counts of
+    the others are joined with the model's table.
+    """
+    spelling, frequent, seen, unknown = model.spelling, model.frequent, model.seen, model.unknown
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights = frequent.value
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            words = Words(batch.column(1), _WORDS)
+            codes, at = gram_codes(batch.column(1))
+            sums = np.concatenate([[0.0], np.cumsum(spelling.value[codes], dtype=np.float64)])
+            spelt = sums[words.ends] - sums[words.starts]
+            whole = sums[at[1:]] - sums[at[:-1]]
+            local = whole - np.bincount(words.owners(), spelt, len(keys))
+            owner, before, word = _pairs(words)
+            marks = np.arange(len(keys))
+            # A word that the model lacks is spelt; a pair that it lacks adds nothing.
+            grams = np.concatenate([words.hashes, np.full(len(keys), START), np.full(len(keys), END), _pair_gram(before, word)])
+            owner = np.concatenate([words.owners(), marks, marks, owner])
+            lacking = np.zeros(len(grams))
+            lacking[: len(spelt)] = spelt + unknown
+            if len(known):
+                near = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                hit = known[near] == grams
+                local += np.bincount(owner[hit], weights[near[hit]], len(keys))
+                grams, owner, lacking = grams[~hit], owner[~hit], lacking[~hit]
+            place = grams >> np.uint64(64 - SEEN_BITS)
+            maybe = (seen.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+            local += np.bincount(owner[~maybe], lacking[~maybe], len(keys))
+            grams, owner, lacking = grams[maybe], owner[maybe], lacking[maybe]
+            order = np.lexsort((grams, owner))
+            grams, owner, lacking = grams[order], owner[order], lacking[order]
+            new = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])[: len(grams)])
+            n = np.diff(np.append(new, len(grams)))
+            lacking = np.add.reduceat(lacking, new) if len(new) else lacking
+            # Each text's own sum goes along under its key, which is no gram.
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([keys, signed(grams[new])])),
+                    pa.array(np.concatenate([keys, keys[owner[new]]])),
+                    pa.array(np.concatenate([0 * marks, n]).astype(np.int32)),
+                    pa.array(np.concatenate([local, lacking]).astype(np.float32)),
+                    pa.array(np.concatenate([whole, 0 * n]).astype(np.float32)),
+                    pa.array(np.concatenate([np.diff(at), 0 * n]).astype(np.int32)),
+                ],
+                names=["gram", "text_key", "n", "lacking", "spelt", "bytes"],
+            )
+
+    texts = documents.where(F.octet_length("text") > 0).select(F.xxhash64("text").alias("text_key"), "text")
+    counts = texts.transform(map_slices, count, "gram bigint, text_key bigint, n int, lacking float, spelt float, bytes int")
+    value = F.coalesce(F.col("n") * F.col("weight"), F.col("lacking")).cast("double")
+    return (
+        counts.join(model.weights, "gram", "left")
+        .groupBy("text_key")
+        .agg((-F.sum(value) / F.sum("bytes")).alias("surprise"), (-F.sum("spelt") / F.sum("bytes")).alias("spelling"))
+    )
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        out = []
-        for batch in slices(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])])):
-            codes, at = gram_codes(batch.column(0))
-            sums = np.concatenate([[0.0], np.cumsum(model.value[codes], dtype=np.float64)])
-            n = np.diff(at)
-            out.append(np.where(n > 0, -(sums[at[1:]] - sums[at[:-1]]) / np.maximum(n, 1), np.nan))
-        return pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
-    return F.nanvl(scored(texts), F.lit(None))
+def _with_surprise(documents: DataFrame, model: TextModel) -> DataFrame:
+    """``documents`` with the struct ``__found`` of their ``surprise``, null for a null or empty text."""
+    scores = stored(surprise(documents, model))
+    found = small_side(scores.select(F.struct("*").alias("__found")), scores)
+    keyed = documents.withColumn("__text_key", F.xxhash64("text"))
+    return keyed.join(found, F.col("__text_key") == F.col("__found.text_key"), "left").drop("__text_key")
 
 
 @dataclass
 class QualityModel:
-    """A language model of trusted text and, by language, the usual surprise and the most that is accepted."""
+    """A language model of trusted text, the units of both measures and, by language, what is usual and accepted."""
 
-    table: Broadcast
+    text: TextModel
+    units: tuple[float, float]
     limits: DataFrame
 
 
+def _excess(found: Column, usual: Column, size: Column, units: tuple[float, float]) -> Column:
+    """How far a text is above the usual, in surprise or in spelling, whichever is more."""
+    return F.greatest(*((found[k] - usual[k]) * F.sqrt(size) / F.lit(unit) for k, unit in zip(MEASURES, units)))
+
+
 def fit_quality(trusted: DataFrame, quantile: float = 0.99) -> QualityModel:
     """Learn from all of ``trusted`` (doc_id, text, lang) what good text looks like.
 
@@ -146,25 +320,27 @@ def fit_quality(trusted: DataFrame, quantile: float = 0.99) -> QualityModel:
     it hasn't seen, set the limits: each language's median surprise, and the
     given quantile of the excess over it. The excess is multiplied by the
     root of the text's length, since the mean of a short text varies by
-    chance. Other languages, and null, get the limits of all texts together.
+    chance. The same is done for the spelling alone, which shows odd words
+    where many good words are new, too; the greater excess counts, each in
+    units of its quantile over all texts. Other languages, and null, get the
+    limits of all texts together.
     """
     spare = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    table = trusted.sparkSession.sparkContext.broadcast(train_model(trusted.where(~spare)))
-    scores = stored(
-        trusted.where(spare & (F.octet_length("text") > 0)).select(
-            "lang", surprise(F.col("text"), table).alias("surprise"), F.octet_length("text").alias("n")
-        )
-    )
-    both = scores.unionByName(scores.withColumn("lang", F.lit(None).cast("string")))
-    usual = both.groupBy("lang").agg(F.percentile_approx("surprise", 0.5).alias("usual"))
-    excess = (F.col("surprise") - F.col("usual")) * F.sqrt("n")
-    limits = (
-        both.alias("s")
-        .join(usual.alias("u"), F.col("s.lang").eqNullSafe(F.col("u.lang")))
-        .groupBy("u.lang", "usual")
-        .agg(F.percentile_approx(excess, quantile, 10_000).alias("most"))
-    )
-    return QualityModel(table, stored(limits))
+    text = train_words(trusted.where(~spare))
+    held_out = _with_surprise(trusted.where(spare & (F.octet_length("text") > 0)), text)
+    scores = stored(held_out.select("lang", F.struct(*(f"__found.{k}" for k in MEASURES)).alias("found"), F.octet_length("text").alias("n")))
+
+    def compared(scores: DataFrame) -> DataFrame:
+        usual = scores.groupBy("lang").agg(F.struct(*(F.percentile_approx(f"found.{k}", 0.5).alias(k) for k in MEASURES)).alias("usual"))
+        return scores.join(usual.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang"))).drop("__lang")
+
+    own = compared(scores)
+    found = own.agg(*(F.percentile_approx((F.col(f"found.{k}") - F.col(f"usual.{k}")) * F.sqrt("n"), quantile, 10_000) for k in MEASURES)).first()
+    units = tuple(max(x or 0.0, 1e-6) for x in found)
+    both = own.where("lang is not null").unionByName(compared(scores.withColumn("lang", F.lit(None).cast("string"))))
+    excess = _excess(F.col("found"), F.col("usual"), F.col("n"), units)
+    limits = both.groupBy("lang", "usual").agg(F.percentile_approx(excess, quantile, 10_000).alias("most"))
+    return QualityModel(text, units, stored(limits))
 
 
 def judge_quality(documents: DataFrame, model: QualityModel, into: str = "quality") -> DataFrame:
@@ -174,16 +350,16 @@ def judge_quality(documents: DataFrame, model: QualityModel, into: str = "qualit
     and is kept, as is everything if there was no trusted text.
     """
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
-    overall = model.limits.where("lang is null").select("usual", "most").first() or (None, None)
-    own = small_side(model.limits.where("lang is not null").select(F.col("lang").alias("__lang"), F.struct("usual", "most").alias("__own")), model.limits)
-    judged = documents.withColumn("__surprise", surprise(F.col("text"), model.table)).join(own, lang == F.col("__lang"), "left")
-    shared = F.struct(*(F.lit(x).cast("double").alias(n) for n, x in zip(("usual", "most"), overall)))
-    limit = F.coalesce("__own", shared)
-    excess = (F.col("__surprise") - limit["usual"]) * F.sqrt(F.octet_length("text"))
+    limits = model.limits.select(F.coalesce("lang", F.lit("")).alias("__lang"), F.struct("usual", "most").alias("__limit"), "lang")
+    own = small_side(limits.where("lang is not null").drop("lang"), model.limits)
+    shared = limits.where("lang is null").select(F.col("__limit").alias("__shared"))
+    judged = _with_surprise(documents, model.text).join(own, lang == F.col("__lang"), "left").join(F.broadcast(shared), F.lit(True), "left")
+    limit = F.coalesce("__limit", "__shared")
+    excess = F.when(F.col("__found").isNotNull(), _excess(F.col("__found"), limit["usual"], F.octet_length("text"), model.units))
     verdict = F.struct(
-        F.exp("__surprise").alias("perplexity"),
+        F.exp("__found.surprise").alias("perplexity"),
         excess.alias("excess"),
         limit["most"].alias("most"),
         F.coalesce(excess <= limit["most"], F.lit(True)).alias("keep"),
     )
-    return judged.withColumn(into, verdict).drop("__surprise", "__lang", "__own")
+    return judged.withColumn(into, verdict).drop("__found", "__lang", "__limit", "__shared")

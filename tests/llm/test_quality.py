@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from ledgerline.llm.quality import CLASSES, ORDER, fit_quality, judge_quality, train_model
+from ledgerline.llm import quality
+from ledgerline.llm.quality import CLASSES, ORDER, fit_quality, judge_quality, surprise, train_model, train_words
 
 WORDS = "the a of river stone garden light morning walks under quiet old bridge and sees small boats".split()
 
@@ -38,3 +39,23 @@ def test_nothing_to_learn_from(spark, documents):
     model = fit_quality(documents([]))
     assert [r.quality.keep for r in judge_quality(documents({1: "abc"}), model).collect()] == [True]
     assert judge_quality(documents([]), model).count() == 0
+
+
+def test_words_count_and_not_only_their_spelling(spark, documents, monkeypatch):
+    rng = random.Random(2)
+    words = ["".join(rng.choice(["ka", "lo", "mi", "tu"]) for _ in range(6)) for _ in range(400)]
+    known, new = words[:200], words[200:]
+    text = lambda own: " ".join(rng.choice(own) for _ in range(80))
+    trusted = documents({i: text(known) for i in range(100)})
+    tried = documents([(i, text(known if i < 20 else new)) for i in range(40)] + [(50, ""), (51, None), (52, "..."), (53, "...")])
+    found = []
+    for frequent in (1_000_000, 50, 0):
+        monkeypatch.setattr(quality, "FREQUENT", frequent)
+        model = train_words(trusted)
+        found.append({r.text_key: r.surprise for r in surprise(tried, model).collect()})
+    assert len(found[0]) == 41
+    for other in found[1:]:
+        assert other.keys() == found[0].keys()
+        assert np.allclose([other[k] for k in found[0]], list(found[0].values()), atol=1e-4)
+    keys = {r.doc_id: r.key for r in tried.selectExpr("doc_id", "xxhash64(text) as key").collect()}
+    assert max(found[0][keys[i]] for i in range(20)) < min(found[0][keys[i]] for i in range(20, 40))
