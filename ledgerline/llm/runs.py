@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import attached, map_slices
-from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
+from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed, windows
 from ledgerline.session import stored
 
 _TABLE = byte_table(SPACED)
@@ -30,60 +30,59 @@ def text_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return owner[new], line[new] - feeds[words.text_starts[owner[new]]], counts, signed(mix(value))
 
 
+def least_runs(owner: np.ndarray, words: np.ndarray, value: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """(first line, line after the last, hash) of the shortest runs with ``min_words`` from, and up to, each line."""
+    least = max(min_words, 1)
+    sums = np.concatenate([[0], np.cumsum(words)])
+    lines = np.arange(len(words))
+    ends = np.searchsorted(sums, sums[:-1] + least)
+    starts = np.searchsorted(sums, sums[1:] - least, "right") - 1
+    start, end = np.concatenate([lines, starts]), np.concatenate([ends, lines + 1])
+    inside = (start >= 0) & (end <= len(words))
+    start, end = start[inside], end[inside]
+    inside = owner[start] == owner[end - 1]
+    start, end = np.unique(np.stack([start[inside], end[inside]]), axis=1)
+    bounds = np.append(np.flatnonzero(np.diff(owner, prepend=-1)), len(owner))
+    hashes, found = np.zeros(len(words), np.uint64), np.zeros(len(start), np.uint64)
+    for length in np.unique(end - start).tolist():
+        at, hashed = windows(value.view(np.uint64), bounds, length)
+        hashes[at] = hashed
+        chosen = end - start == length
+        found[chosen] = hashes[start[chosen]]
+    return start, end, signed(found)
+
+
 def repeated_line_runs(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """The line runs of ``documents`` (doc_id, text) that also start earlier, by doc_id and then line.
 
     Returns (doc_id, text_key, ``spans``): the ranges of lines to delete,
     counted from 0, where text_key is the text's ``xxhash64``. Lines without
-    words are skipped over, and white space within a line doesn't count. A
-    range is made of runs of 1, 2, 4, ... lines that each have ``min_words``
-    or more and repeat an earlier run, so a short line goes only as part of a
-    longer repeat. Rows without doc_id or words have no ranges; equal rows
-    count as one and are never each other's copies.
-
-    This is the prefix doubling of suffix array construction. At first a line
-    is named by the place where it first occurs; then each run of twice the
-    length is named by the first place that has the same two names. Only runs
-    that occur twice go on, until all have ``min_words``: longer repeats are
-    chains of those. A name is a minimum, which Spark takes before it
-    shuffles; the joins that hand names back are split when a line is very
-    frequent.
+    words are skipped over, and white space within a line doesn't count. Runs
+    of any number of lines count if they have ``min_words`` or more, so a
+    short line goes only as part of a longer repeat. Rows without doc_id or
+    words have no ranges; equal rows are never each other's copies.
+
+    Only the shortest runs with enough words are compared, from each line on
+    and up to each line. That finds all: every line of a longer repeat lies in
+    one of these that is within the repeat, and so is repeated as well. They
+    have at most ``min_words`` lines. Spark takes each run's first place
+    before it shuffles; the join that hands it back is split when a run is
+    very frequent.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, line, words, value = text_lines(batch.column(2))
-            at = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            ids = [batch.column(i).take(pa.array(owner)) for i in (0, 1)]
-            ints = [pa.array(x.astype(np.int32)) for x in (at, line, line, words)]
-            yield pa.RecordBatch.from_arrays(
-                [*ids, *ints, pa.array(value)], names=["doc_id", "text_key", "at", "line", "last", "words", "a"]
-            )
+            start, end, run = least_runs(owner, words, value, min_words)
+            ids = [batch.column(i).take(pa.array(owner[start])) for i in (0, 1)]
+            ints = [pa.array(x.astype(np.int32)) for x in (line[start], line[end - 1])]
+            yield pa.RecordBatch.from_arrays([*ids, *ints, pa.array(run)], names=["doc_id", "text_key", "line", "last", "run"])
 
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    schema = "doc_id bigint, text_key bigint, at int, line int, last int, words int, a bigint"
-    runs = stored(texts.transform(map_slices, read, schema).distinct())
-    place, keys, length, found = F.struct("doc_id", "text_key", "at"), ["a"], 1, []
-    while True:
-        first = runs.groupBy(*keys).agg(F.min(place).alias("name"), F.count("*").alias("n")).where("n > 1")
-        runs = stored(runs.join(first, keys).drop("n", *keys))
-        found.append(runs.where((F.col("name") < place) & (F.col("words") >= min_words)))
-        if length >= min_words:
-            break
-        ahead = Window.partitionBy("doc_id", "text_key").orderBy("at").rangeBetween(length, length)
-        following = F.first(F.struct("name", "last", "words")).over(ahead)
-        runs = (
-            runs.withColumn("next", following)
-            .where("next is not null")
-            .select(
-                "doc_id", "text_key", "at", "line", F.col("next.last").alias("last"),
-                (F.col("words") + F.col("next.words")).alias("words"), F.col("name").alias("a"), F.col("next.name").alias("b"),
-            )
-        )
-        keys, length = ["a", "b"], 2 * length
-    later = found[0]
-    for more in found[1:]:
-        later = later.unionByName(more)
+    runs = stored(texts.transform(map_slices, read, "doc_id bigint, text_key bigint, line int, last int, run bigint"))
+    place = F.struct("doc_id", "text_key", "line")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = runs.join(first, "run").where(F.col("first") < place)
     return _merged(later.groupBy("doc_id", "text_key", "line").agg(F.max("last").alias("last")))
 
 

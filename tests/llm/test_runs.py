@@ -4,14 +4,13 @@ from ledgerline.llm.runs import delete_repeated_lines
 
 
 def brute(docs, min_words):
-    """Delete every run of 1, 2, 4, ... lines with enough words that starts earlier, too."""
+    """Delete every run of lines, however many, with enough words that starts earlier, too."""
     lines, out = {}, {}
     for i in docs:
         lines[i] = [(k, " ".join(x.split())) for k, x in enumerate((docs[i] or "").split("\n")) if x.split()]
     first = {}
     gone = {i: set() for i in docs}
-    length = 1
-    while True:
+    for length in range(1, max(map(len, lines.values())) + 1):
         for i in sorted(docs):
             for k in range(len(lines[i]) - length + 1):
                 run = lines[i][k : k + length]
@@ -21,9 +20,6 @@ def brute(docs, min_words):
                         gone[i] |= set(range(run[0][0], run[-1][0] + 1))
                 else:
                     first[key] = (i, k)
-        if length >= min_words:
-            break
-        length *= 2
     for i, text in docs.items():
         out[i] = text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[i])
     return out
@@ -46,3 +42,10 @@ def test_odd_rows(documents):
     got = sorted((r.doc_id or 0, r.text or "") for r in delete_repeated_lines(documents(rows)).collect())
     assert got == [(0, same), (1, same), (1, same), (2, ""), (2, "other " + same), (3, "")]
     assert delete_repeated_lines(documents([])).count() == 0
+
+
+def test_three_short_lines_that_have_enough_words_together(documents):
+    run = "one two three four\nfive six\nseven eight nine"
+    docs = {1: "first\n" + run + "\nend", 2: run, 3: "other\n" + run + "\nlast", 4: "five six\nseven eight nine"}
+    got = {r.doc_id: r.text for r in delete_repeated_lines(documents(docs)).collect()}
+    assert got == {1: docs[1], 2: "", 3: "other\nlast", 4: docs[4]}
