@@ -308,9 +308,10 @@ class QualityModel:
     limits: DataFrame
 
 
-def _excess(found: Column, usual: Column, size: Column, units: tuple[float, float]) -> Column:
-    """How far a text is above the usual, in surprise or in spelling, whichever is more."""
-    return F.greatest(*((found[k] - usual[k]) * F.sqrt(size) / F.lit(unit) for k, unit in zip(MEASURES, units)))
+def _excess(found: Column, usual: Column, size: Column, units: tuple[float, float] = (1.0, 1.0)) -> list[Column]:
+    """How far a text is above the usual, in surprise and in spelling, by what both vary by chance."""
+    chance = F.sqrt(1 / size + usual["doubt"])
+    return [(found[k] - usual[k]) / chance / F.lit(unit) for k, unit in zip(MEASURES, units)]
 
 
 def fit_quality(trusted: DataFrame, quantile: float = 0.99) -> QualityModel:
@@ -318,28 +319,42 @@ def fit_quality(trusted: DataFrame, quantile: float = 0.99) -> QualityModel:
 
     Two thirds of the documents train the language model. The others, which
     it hasn't seen, set the limits: each language's median surprise, and the
-    given quantile of the excess over it. The excess is multiplied by the
-    root of the text's length, since the mean of a short text varies by
-    chance. The same is done for the spelling alone, which shows odd words
+    given quantile of the excess over it. The excess is divided by what the
+    mean of a text of its length, and a median of so few texts, vary by
+    chance. A quantile of few texts says little, so it is drawn towards that
+    of all languages, the more the fewer there are; each language has at least
+    one text held out. The same is done for the spelling alone, which shows odd words
     where many good words are new, too; the greater excess counts, each in
     units of its quantile over all texts. Other languages, and null, get the
     limits of all texts together.
     """
-    spare = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    text = train_words(trusted.where(~spare))
-    held_out = _with_surprise(trusted.where(spare & (F.octet_length("text") > 0)), text)
+    order = F.xxhash64("doc_id", "text")
+    full = F.octet_length("text") > 0
+    least = stored(trusted.where(full).groupBy(F.col("lang").alias("__lang")).agg(F.min(order).alias("__least")))
+    trusted = trusted.where(full).join(small_side(least), F.col("lang").eqNullSafe(F.col("__lang")))
+    spare = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0) | (order == F.col("__least"))
+    text = train_words(trusted.where(~F.coalesce(spare, F.lit(False))))
+    held_out = _with_surprise(trusted.where(spare), text)
     scores = stored(held_out.select("lang", F.struct(*(f"__found.{k}" for k in MEASURES)).alias("found"), F.octet_length("text").alias("n")))
 
     def compared(scores: DataFrame) -> DataFrame:
-        usual = scores.groupBy("lang").agg(F.struct(*(F.percentile_approx(f"found.{k}", 0.5).alias(k) for k in MEASURES)).alias("usual"))
+        medians = [F.percentile_approx(f"found.{k}", 0.5).alias(k) for k in MEASURES]
+        doubt = F.lit(np.pi / 2) * F.sum(1 / F.col("n")) / F.count("*") / F.count("*")
+        usual = scores.groupBy("lang").agg(F.struct(*medians, doubt.alias("doubt")).alias("usual"))
         return scores.join(usual.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang"))).drop("__lang")
 
     own = compared(scores)
-    found = own.agg(*(F.percentile_approx((F.col(f"found.{k}") - F.col(f"usual.{k}")) * F.sqrt("n"), quantile, 10_000) for k in MEASURES)).first()
+    measured = F.col("found"), F.col("usual"), F.col("n")
+    found = own.agg(*(F.percentile_approx(x, quantile, 10_000) for x in _excess(*measured))).first()
     units = tuple(max(x or 0.0, 1e-6) for x in found)
     both = own.where("lang is not null").unionByName(compared(scores.withColumn("lang", F.lit(None).cast("string"))))
-    excess = _excess(F.col("found"), F.col("usual"), F.col("n"), units)
-    limits = both.groupBy("lang", "usual").agg(F.percentile_approx(excess, quantile, 10_000).alias("most"))
+    most = F.percentile_approx(F.greatest(*_excess(*measured, units)), quantile, 10_000)
+    shared = own.agg(most).first()[0] or 0.0
+    enough = 1 / max(1 - quantile, 1e-6)
+    n = F.count("*")
+    # How much texts of a language differ is itself unknown from a few; as in Student's t, that widens the limit.
+    drawn = (n * most + enough * shared * (1 + 4 / n)) / (n + enough)
+    limits = both.groupBy("lang", "usual").agg(drawn.alias("most"))
     return QualityModel(text, units, stored(limits))
 
 
@@ -355,7 +370,7 @@ def judge_quality(documents: DataFrame, model: QualityModel, into: str = "qualit
     shared = limits.where("lang is null").select(F.col("__limit").alias("__shared"))
     judged = _with_surprise(documents, model.text).join(own, lang == F.col("__lang"), "left").join(F.broadcast(shared), F.lit(True), "left")
     limit = F.coalesce("__limit", "__shared")
-    excess = F.when(F.col("__found").isNotNull(), _excess(F.col("__found"), limit["usual"], F.octet_length("text"), model.units))
+    excess = F.when(F.col("__found").isNotNull(), F.greatest(*_excess(F.col("__found"), limit["usual"], F.octet_length("text"), model.units)))
     verdict = F.struct(
         F.exp("__found.surprise").alias("perplexity"),
         excess.alias("excess"),

@@ -59,3 +59,16 @@ def test_words_count_and_not_only_their_spelling(spark, documents, monkeypatch):
         assert np.allclose([other[k] for k in found[0]], list(found[0].values()), atol=1e-4)
     keys = {r.doc_id: r.key for r in tried.selectExpr("doc_id", "xxhash64(text) as key").collect()}
     assert max(found[0][keys[i]] for i in range(20)) < min(found[0][keys[i]] for i in range(20, 40))
+
+
+def test_languages_with_few_trusted_texts(spark):
+    rng = random.Random(4)
+    own = {n: ["".join(rng.choice(f"{w}aeiour") for _ in range(rng.randrange(2, 8))) for _ in range(60)] for n, w in ((1, "bk"), (2, "dl"), (4, "fm"), (10, "gn"))}
+    text = lambda n: " ".join(rng.choice(own[n]) for _ in range(rng.randrange(30, 200))) + "."
+    rows = [(i, sentence(rng, rng.randrange(30, 200)), "en") for i in range(400)]
+    rows += [(1000 * n + i, text(n), f"few{n}") for n in own for i in range(n)]
+    schema = "doc_id long, text string, lang string"
+    model = fit_quality(spark.createDataFrame(rows, schema))
+    clean = spark.createDataFrame([(10**6 * n + i, text(n), f"few{n}") for n in own for i in range(100)], schema)
+    kept = {r.lang: r["count"] for r in judge_quality(clean, model).where("quality.keep").groupBy("lang").count().collect()}
+    assert all(kept.get(f"few{n}", 0) >= 90 for n in own), kept
