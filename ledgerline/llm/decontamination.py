@@ -26,8 +26,8 @@ def _phrase(words: Words, first: int, n: int) -> bytes:
     return b" ".join(bytes(words.data[words.starts[i] : words.ends[i]]).lower() for i in range(first, first + n))
 
 
-def index_passages(items: list[tuple[str, str]], n: int) -> tuple[dict[int, np.ndarray], dict[bytes, set[str]]]:
-    """Hashes of the items' windows by length, and the items behind each exact window."""
+def index_passages(items: list[tuple[str | None, str]], n: int) -> tuple[dict[int, np.ndarray], dict[bytes, set[str]]]:
+    """Hashes of the items' windows by length, and the items behind each exact window: none if they have no id."""
     owners: dict[bytes, set[str]] = defaultdict(set)
     found: dict[int, set[int]] = defaultdict(set)
     words = Words(pa.array([text for _, text in items], pa.string()), _TABLE)
@@ -38,7 +38,7 @@ def index_passages(items: list[tuple[str, str]], n: int) -> tuple[dict[int, np.n
         for first, value, item in zip(at.tolist(), hashes.tolist(), owner.tolist()):
             if lengths[item] == length:
                 found[length].add(value)
-                owners[_phrase(words, first, length)].add(items[item][0])
+                owners[_phrase(words, first, length)].update({items[item][0]} - {None})
     return {length: np.sort(np.array(list(v), np.uint64)) for length, v in found.items()}, dict(owners)
 
 
@@ -58,7 +58,7 @@ class PassageSearch:
             maybe = np.flatnonzero(self.filters[length][hashes >> np.uint64(42)])
             near = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
             for first in at[maybe[known[near] == hashes[maybe]]].tolist():
-                if items := self.items.get(_phrase(words, first, length)):
+                if (items := self.items.get(_phrase(words, first, length))) is not None:
                     yield first, length, items
 
 
@@ -79,14 +79,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
     Any ``n`` consecutive words of an item count, and the whole of an item
     that has fewer. Returns for every document its number of words, the merged
     ``spans`` of word positions hit, and the ``items`` they come from. A null
-    or empty text has no words; an item without any matches nothing. Repeated
-    rows are each searched, other columns ignored.
+    or empty text has no words; an item without any matches nothing. An item
+    whose item_id is null is searched for like any other, but only ``spans``
+    show it, as ``items`` can't name it. Repeated rows are each searched,
+    other columns ignored.
 
     The windows of a block of items go to every executor as a hash set, at
     most ``BLOCK_BYTES`` of text at a time (one longer item stands alone);
     a larger benchmark is searched for block after block in the same pass.
     """
-    items = stored(benchmark.select(F.col("item_id").cast("string"), F.col("text")).dropna())
+    items = stored(benchmark.select(F.col("item_id").cast("string"), F.col("text")).dropna(subset="text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     sc = documents.sparkSession.sparkContext

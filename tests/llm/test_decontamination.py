@@ -48,3 +48,9 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id int, text string")
     assert find_passages(documents({1: "a b"}), none).first().spans == []
     assert find_passages(documents({}), none).count() == 0
+
+
+def test_items_without_an_id_are_found(spark, documents):
+    items = spark.createDataFrame([(None, "a b c d"), (1, "c d e"), (None, None)], "item_id int, text string")
+    got = {r.doc_id: (r.spans, r["items"]) for r in find_passages(documents({1: "x a b c d", 2: "a b c d e", 3: "b c"}), items, 3).collect()}
+    assert got == {1: ([(1, 5)], []), 2: ([(0, 5)], ["1"]), 3: ([], [])}
