@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A table is sent to every executor only when it measures less than this.
@@ -78,3 +79,14 @@ def attached(documents: DataFrame, found: DataFrame, how: str = "left", few: boo
         (documents["doc_id"] == F.col("__found.doc_id")) & (F.xxhash64(documents["text"]) == F.col("__found.text_key")),
         how,
     )
+
+
+def finite_vector(name: str) -> Column:
+    """Whether a column of arrays holds a vector: not null or empty, nor with null, infinite or NaN entries."""
+    entries = F.forall(name, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")) & ~F.isnan(x.cast("double")))
+    return F.coalesce((F.size(name) > 0) & entries, F.lit(False))
+
+
+def matrix_of(column: pa.Array, kind: type = np.int64) -> np.ndarray:
+    """Arrow lists of equal length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind, copy=False).reshape(len(column), -1)
