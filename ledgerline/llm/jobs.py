@@ -24,7 +24,7 @@ from ledgerline.llm.sharding import assign_shards
 from ledgerline.llm.similar import similar_groups
 from ledgerline.llm.tables import finite_vector, read_table, small_side
 from ledgerline.llm.whitening import fit_whitening, whiten
-from ledgerline.session import stored
+from ledgerline.session import settled, stored
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -95,11 +95,15 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(small_side(good), "doc_id", "left_semi")
 
 
+def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` with the struct ``quality``, judged by a model that is learnt from the trusted ones among them."""
+    return judge_quality(documents, fit_quality(trusted_documents(documents, labels)))
+
+
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is within its language's limit."""
-    documents = read_table(spark, folder, "documents")
-    model = fit_quality(trusted_documents(documents, read_table(spark, folder, "labels")))
-    return judge_quality(documents, model).select("doc_id", "lang", "quality.*")
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return settled(spark, lambda: judged_documents(documents, labels).select("doc_id", "lang", "quality.*"))
 
 
 def delete_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

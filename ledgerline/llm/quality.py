@@ -11,9 +11,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import map_slices, small_side
+from ledgerline.llm.tables import map_slices, small_side, stored_in_parts
 from ledgerline.llm.words import ALPHANUMERIC, Words, byte_table, signed, text_bytes
-from ledgerline.session import stored
+from ledgerline.session import settled, stored
 
 ORDER = 4
 #: Classes of bytes: a text's start, a-z, capitals, digits, spaces, line feeds, full stop, comma, other
@@ -168,32 +168,40 @@ def train_words(trusted: DataFrame) -> TextModel:
             _, at, n = np.unique(_pair_gram(before, word), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(signed(before[at])), pa.array(signed(word[at])), pa.array(n)], names=["before", "word", "n"])
 
-    texts = trusted.select("text").where(F.octet_length("text") > 0)
-    pairs = stored(texts.transform(map_slices, count, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
-    words = stored(pairs.groupBy("word").agg(F.count("*").alias("n")))
-
-    taken = _discount(words)
-    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
-    single = words.select("word", "n", ((F.col("n") - taken) / F.lit(float(total or 1))).alias("p"))
-    taken = _discount(pairs)
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("taken"))
-    left_over = F.log(F.col("taken") / F.col("total"))
-    alone = single.join(contexts, F.col("word") == F.col("before"), "full").select(
-        F.coalesce("word", "before").alias("gram"),
-        (F.coalesce(F.log("p"), F.lit(0.0)) + F.coalesce(left_over, F.lit(0.0))).cast("float").alias("weight"),
-        F.greatest("n", "total").alias("n"),
-    )
-    p = (F.col("n") - taken + F.col("taken") * F.col("p")) / F.col("total")
-    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
-    both = pairs.join(contexts, "before").join(single.drop("n"), "word").select(
-        turned.bitwiseXOR(F.col("word")).alias("gram"), (F.log(p) - left_over - F.log("p")).cast("float").alias("weight"), "n"
-    )
-    weights = stored(alone.unionByName(both))
+    unknown = 0.0
+
+    def learn() -> DataFrame:
+        nonlocal unknown
+        texts = trusted.select("text").where(F.octet_length("text") > 0)
+        pairs = stored(texts.transform(map_slices, count, "before bigint, word bigint, n bigint").groupBy("before", "word").agg(F.sum("n").alias("n")))
+        words = stored(pairs.groupBy("word").agg(F.count("*").alias("n")))
+
+        taken = _discount(words)
+        total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+        unknown = float(np.log(left / total)) if total else 0.0
+        single = words.select("word", "n", ((F.col("n") - taken) / F.lit(float(total or 1))).alias("p"))
+        taken = _discount(pairs)
+        contexts = stored(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("taken")))
+        left_over = F.log(F.col("taken") / F.col("total"))
+        alone = single.join(contexts, F.col("word") == F.col("before"), "full").select(
+            F.coalesce("word", "before").alias("gram"),
+            (F.coalesce(F.log("p"), F.lit(0.0)) + F.coalesce(left_over, F.lit(0.0))).cast("float").alias("weight"),
+            F.greatest("n", "total").alias("n"),
+        )
+        p = (F.col("n") - taken + F.col("taken") * F.col("p")) / F.col("total")
+        turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+
+        def weigh(pairs: DataFrame) -> DataFrame:
+            return pairs.join(contexts, "before").join(single.drop("n"), "word").select(
+                turned.bitwiseXOR(F.col("word")).alias("gram"), (F.log(p) - left_over - F.log("p")).cast("float").alias("weight"), "n"
+            )
+
+        return alone.unionByName(stored_in_parts(pairs, "word", weigh))
 
+    weights = settled(trusted.sparkSession, learn)
     sc = trusted.sparkSession.sparkContext
     return TextModel(
-        weights.select("gram", "weight"), sc.broadcast(train_model(trusted)), sc.broadcast(_frequent(weights)), sc.broadcast(_seen(weights)),
-        float(np.log(left / total)) if total else 0.0,
+        weights.select("gram", "weight"), sc.broadcast(train_model(trusted)), sc.broadcast(_frequent(weights)), sc.broadcast(_seen(weights)), unknown
     )
 
 
@@ -233,7 +241,7 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
     The surprise is the mean negative log-probability of a byte, whose
     exponential is the perplexity; ``spelling`` is the same if all words are
     taken as new. Tasks add up the weights of frequent grams; the counts of
-    the others are joined with the model's table.
+    the others are joined with the model's table, a share of the texts at a time.
     """
     spelling, frequent, seen, unknown = model.spelling, model.frequent, model.seen, model.unknown
 
@@ -254,6 +262,9 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
             owner = np.concatenate([words.owners(), marks, marks, owner])
             lacking = np.zeros(len(grams))
             lacking[: len(spelt)] = spelt + unknown
+            # In order, neighbours are looked up in the same part of the table, which is several times faster.
+            order = np.argsort(grams)
+            grams, owner, lacking = grams[order], owner[order], lacking[order]
             if len(known):
                 near = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 hit = known[near] == grams
@@ -263,7 +274,7 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
             maybe = (seen.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
             local += np.bincount(owner[~maybe], lacking[~maybe], len(keys))
             grams, owner, lacking = grams[maybe], owner[maybe], lacking[maybe]
-            order = np.lexsort((grams, owner))
+            order = np.argsort(owner, kind="stable")
             grams, owner, lacking = grams[order], owner[order], lacking[order]
             new = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])[: len(grams)])
             n = np.diff(np.append(new, len(grams)))
@@ -282,20 +293,24 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
             )
 
     texts = documents.where(F.octet_length("text") > 0).select(F.xxhash64("text").alias("text_key"), "text")
-    counts = texts.transform(map_slices, count, "gram bigint, text_key bigint, n int, lacking float, spelt float, bytes int")
     value = F.coalesce(F.col("n") * F.col("weight"), F.col("lacking")).cast("double")
-    return (
-        counts.join(model.weights, "gram", "left")
-        .groupBy("text_key")
-        .agg((-F.sum(value) / F.sum("bytes")).alias("surprise"), (-F.sum("spelt") / F.sum("bytes")).alias("spelling"))
-    )
+
+    def score(texts: DataFrame) -> DataFrame:
+        counts = texts.transform(map_slices, count, "gram bigint, text_key bigint, n int, lacking float, spelt float, bytes int")
+        return (
+            counts.join(model.weights, "gram", "left")
+            .groupBy("text_key")
+            .agg((-F.sum(value) / F.sum("bytes")).alias("surprise"), (-F.sum("spelt") / F.sum("bytes")).alias("spelling"))
+        )
+
+    return stored_in_parts(texts, "text_key", score)
 
 
 def _with_surprise(documents: DataFrame, model: TextModel) -> DataFrame:
-    """``documents`` with the struct ``__found`` of their ``surprise``, null for a null or empty text."""
-    scores = stored(surprise(documents, model))
+    """``documents`` with ``__bytes``, the text's size, and the struct ``__found`` of its ``surprise``, null for a null or empty text."""
+    scores = surprise(documents, model)
     found = small_side(scores.select(F.struct("*").alias("__found")), scores)
-    keyed = documents.withColumn("__text_key", F.xxhash64("text"))
+    keyed = documents.withColumns({"__text_key": F.xxhash64("text"), "__bytes": F.octet_length("text")})
     return keyed.join(found, F.col("__text_key") == F.col("__found.text_key"), "left").drop("__text_key")
 
 
@@ -335,19 +350,20 @@ def fit_quality(trusted: DataFrame, quantile: float = 0.99) -> QualityModel:
     spare = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0) | (order == F.col("__least"))
     text = train_words(trusted.where(~F.coalesce(spare, F.lit(False))))
     held_out = _with_surprise(trusted.where(spare), text)
-    scores = stored(held_out.select("lang", F.struct(*(f"__found.{k}" for k in MEASURES)).alias("found"), F.octet_length("text").alias("n")))
+    scores = stored(held_out.select("lang", F.struct(*(f"__found.{k}" for k in MEASURES)).alias("found"), F.col("__bytes").alias("n")))
 
-    def compared(scores: DataFrame) -> DataFrame:
+    def compared(scores: DataFrame, together: bool = False) -> DataFrame:
         medians = [F.percentile_approx(f"found.{k}", 0.5).alias(k) for k in MEASURES]
         doubt = F.lit(np.pi / 2) * F.sum(1 / F.col("n")) / F.count("*") / F.count("*")
         usual = scores.groupBy("lang").agg(F.struct(*medians, doubt.alias("doubt")).alias("usual"))
-        return scores.join(usual.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang"))).drop("__lang")
+        usual = usual.withColumnRenamed("lang", "__lang")
+        return scores.join(F.broadcast(usual) if together else usual, F.col("lang").eqNullSafe(F.col("__lang"))).drop("__lang")
 
     own = compared(scores)
     measured = F.col("found"), F.col("usual"), F.col("n")
     found = own.agg(*(F.percentile_approx(x, quantile, 10_000) for x in _excess(*measured))).first()
     units = tuple(max(x or 0.0, 1e-6) for x in found)
-    both = own.where("lang is not null").unionByName(compared(scores.withColumn("lang", F.lit(None).cast("string"))))
+    both = own.where("lang is not null").unionByName(compared(scores.withColumn("lang", F.lit(None).cast("string")), together=True))
     most = F.percentile_approx(F.greatest(*_excess(*measured, units)), quantile, 10_000)
     shared = own.agg(most).first()[0] or 0.0
     enough = 1 / max(1 - quantile, 1e-6)
@@ -370,11 +386,11 @@ def judge_quality(documents: DataFrame, model: QualityModel, into: str = "qualit
     shared = limits.where("lang is null").select(F.col("__limit").alias("__shared"))
     judged = _with_surprise(documents, model.text).join(own, lang == F.col("__lang"), "left").join(F.broadcast(shared), F.lit(True), "left")
     limit = F.coalesce("__limit", "__shared")
-    excess = F.when(F.col("__found").isNotNull(), F.greatest(*_excess(F.col("__found"), limit["usual"], F.octet_length("text"), model.units)))
+    excess = F.when(F.col("__found").isNotNull(), F.greatest(*_excess(F.col("__found"), limit["usual"], F.col("__bytes"), model.units)))
     verdict = F.struct(
         F.exp("__found.surprise").alias("perplexity"),
         excess.alias("excess"),
         limit["most"].alias("most"),
         F.coalesce(excess <= limit["most"], F.lit(True)).alias("keep"),
     )
-    return judged.withColumn(into, verdict).drop("__found", "__lang", "__limit", "__shared")
+    return judged.withColumn(into, verdict).drop("__found", "__bytes", "__lang", "__limit", "__shared")

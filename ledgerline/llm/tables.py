@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import stored
+
 #: A table is sent to every executor only when it measures less than this.
 BROADCAST_BYTES = 32 << 20
 #: Text that a task works on at a time, and that Spark hands to Python at a time.
@@ -60,6 +63,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start)
 
 
+def stored_in_parts(df: DataFrame, key: str, build: Callable[[DataFrame], DataFrame], parts: int = 4) -> DataFrame:
+    """The stored results of ``build`` for each of ``parts`` shares of ``df``, dealt out by the bigint column ``key``.
+
+    One share follows the other, so that only a part of what is shuffled lies
+    on the disks at a time. Rows of one key must not depend on other keys'.
+    """
+    shares = [stored(build(df.where(F.pmod(F.xxhash64(key), F.lit(parts)) == i))) for i in range(parts)]
+    return reduce(DataFrame.unionByName, shares)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
