@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,17 +43,48 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_place: ContextVar[str | None] = ContextVar("place", default=None)
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage with files that survive the loss of executors, and
     lets several later steps read the result without computing it again. Its
     size is known from then on, so that Spark broadcasts it only if it is
-    small. The files stay in the shared folder like any checkpoint.
+    small. What Spark shuffled for it is deleted at once; else that would fill
+    the disks until the driver collects its garbage. The files stay in the
+    shared folder like any checkpoint, unless ``settled`` deletes them.
+    """
+    spark = df.sparkSession
+    path = f"{_place.get() or shared_dir(spark)}/{uuid.uuid4()}"
+    before = spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build``, without the tables that it stored on the way.
+
+    Those go into a folder of their own, which is deleted once the result is
+    written, or if ``build`` fails. Nothing else that ``build`` leaves may read them.
     """
-    path = f"{shared_dir(df.sparkSession)}/{uuid.uuid4()}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = f"{_place.get() or shared_dir(spark)}/{uuid.uuid4()}"
+    outer = _place.set(folder)
+    try:
+        try:
+            result = build()
+        finally:
+            _place.reset(outer)
+        return stored(result)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def build_session(app_name: str = "ledgerline", master: str | None = None) -> SparkSession:
