@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import attached, map_slices
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed, windows
-from ledgerline.session import stored
+from ledgerline.session import settled, stored
 
 _TABLE = byte_table(SPACED)
 
@@ -106,7 +106,7 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame
     All rows and columns are kept; a text of which nothing is left is empty.
     See ``repeated_line_runs`` for what is deleted.
     """
-    spans = stored(repeated_line_runs(documents, min_words))
+    spans = settled(documents.sparkSession, lambda: repeated_line_runs(documents, min_words))
     kept = F.filter(
         F.split("text", "\n"),
         lambda line, i: ~F.exists(F.col("__found.spans"), lambda s: (s["start"] <= i) & (i < s["end"])),
