@@ -13,40 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import find_passages
-from ledgerline.llm.jobs import tokenizer_file, trusted_documents
+from ledgerline.llm.jobs import judged_documents, tokenizer_file
 from ledgerline.llm.packing import pack_examples
-from ledgerline.llm.quality import fit_quality, judge_quality
 from ledgerline.llm.runs import delete_repeated_lines
 from ledgerline.llm.similar import similar_groups
 from ledgerline.llm.tables import attached, read_table, small_side
-from ledgerline.session import shared_dir, stored
+from ledgerline.session import settled, shared_dir, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that surprise a model of trusted text more than their language allows."""
-    model = fit_quality(trusted_documents(docs, read_table(spark, folder, "labels")))
-    return judge_quality(docs, model, "__quality").where("__quality.keep").drop("__quality")
+    """Drop documents that surprise a model of trusted text more than their language allows.
+
+    Null and empty texts stay. The verdict on a text holds for all its copies in a language.
+    """
+    keyed = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_key"))
+
+    def rejected() -> DataFrame:
+        judged = judged_documents(keyed, read_table(spark, folder, "labels"))
+        return judged.where("not quality.keep").select(F.col("lang").alias("__lang"), F.col("text_key").alias("__key")).distinct()
+
+    bad = settled(spark, rejected)
+    same = docs["lang"].eqNullSafe(F.col("__lang")) & (F.xxhash64(docs["text"]) == F.col("__key"))
+    return docs.join(small_side(bad), same, "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete line runs that an earlier place has; a document of which nothing is left goes.
+    """Delete line runs that an earlier place has; a document of which only white space is left goes.
 
-    ``n_chars`` follows the text.
+    ``n_chars`` follows the text. Null texts go as well.
     """
     kept = delete_repeated_lines(docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.where(F.length(F.trim("text")) > 0)
+    return kept.where(F.col("text").rlike(r"\S"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group with 80 percent of five-word shingles in common."""
-    spare = stored(similar_groups(docs).where("doc_id != group").select("doc_id", "text_key").distinct())
+    """Keep the document with the least doc_id of each group with 80 percent of five-word shingles in common.
+
+    Documents without a doc_id stay.
+    """
+    spare = settled(spark, lambda: similar_groups(docs).where("doc_id != group").select("doc_id", "text_key").distinct())
     return attached(docs, spare).where("__found is null").drop("__found")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item."""
+    """Drop documents with ten consecutive words of a benchmark item, and all that share such a document's doc_id."""
     found = find_passages(docs, read_table(spark, folder, "benchmark")).where(F.size("spans") > 0)
     found = stored(found.select("doc_id").distinct())
     return docs.join(small_side(found), "doc_id", "left_anti").select(docs.columns)
