@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.session import stored
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -26,12 +26,11 @@ def least_connected(edges: DataFrame) -> DataFrame:
     a grouped minimum, aggregated before its shuffle so that a node with very
     many neighbours stays cheap, one join and one distinct. The graph shrinks
     to one star per component in a number of rounds that grows with the
-    logarithm of the component's size. Each round's edges are checkpointed in
+    logarithm of the component's size. Each round's edges are stored in
     the session's shared folder; a round that leaves their number and hash as
     they were is the last.
     """
-    shared_dir(edges.sparkSession)
-    pairs = edges.where("a != b").select(*_ordered("a", "b")).distinct().checkpoint()
+    pairs = stored(edges.where("a != b").select(*_ordered("a", "b")).distinct())
     before = None
     while True:
         mark = tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
@@ -45,5 +44,5 @@ def least_connected(edges: DataFrame) -> DataFrame:
         lowest = smaller.groupBy("a").agg(F.min("b").alias("m"))
         linked = smaller.join(lowest, "a").select(F.col("b").alias("v"), "m")
         linked = linked.unionByName(lowest.select(F.col("a").alias("v"), "m"))
-        pairs = linked.where("v != m").select(*_ordered("v", "m")).distinct().checkpoint()
+        pairs = stored(linked.where("v != m").select(*_ordered("v", "m")).distinct())
     return _both_ways(pairs).groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
