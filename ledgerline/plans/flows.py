@@ -8,6 +8,7 @@ failed step leaves every earlier table readable and later steps do not run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -35,13 +36,15 @@ from ledgerline.schemas import (
 from ledgerline.sources.documents import parse_export, read_documents, rejected_documents
 from ledgerline.sources.raw import conform
 from ledgerline.sources.tables import (
+    LOAD,
     Zones,
-    append_table,
+    append_once,
     ensure_table,
     insert_columns,
     reload_table,
     replace_table,
     table_exists,
+    withdraw_load,
 )
 
 # Stored rejects also carry the stamp of the batch they came from.
@@ -92,22 +95,25 @@ def seed_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> None
     run_together([lambda ent=ent: copy(ent) for ent in ENTITIES])
 
 
-def append_together(rows: dict[str, DataFrame]) -> None:
-    """Append to several tables at once, or to none of them if an append raises an error.
+def append_together(rows: dict[str, DataFrame], run: str) -> None:
+    """Append the rows of a run to several tables at once, or to none of them if an append raises an error.
 
-    The tables that did grow are then put back to the files they had.
+    What an earlier attempt of the same run has appended is replaced.
     """
     spark = next(iter(rows.values())).sparkSession
-    before = {table: spark.table(table).inputFiles() for table in rows}
+
+    def append(df: DataFrame, table: str) -> None:
+        withdraw_load(spark, table, run)
+        if LOAD not in spark.table(table).columns:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({LOAD} string)")
+        insert_columns(df.withColumn(LOAD, F.lit(run)), table)
+
     try:
-        run_together([lambda table=table, df=df: insert_columns(df, table) for table, df in rows.items()])
+        run_together([lambda table=table, df=df: append(df, table) for table, df in rows.items()])
     except Exception:
-        for table, files in before.items():
+        for table in rows:
             spark.catalog.refreshTable(table)
-            if set(spark.table(table).inputFiles()) != set(files):
-                schema = spark.table(table).schema
-                old = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
-                replace_table(old, table)
+            withdraw_load(spark, table, run)
         raise
 
 
@@ -133,19 +139,15 @@ def stamp_literal(stamp: datetime):
     return F.lit(stamp.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
 
 
-def stored_in_full(spark: SparkSession, table: str, column: str, stamp: datetime, rows: int) -> bool:
-    """Whether a batch's ``rows`` are all in ``table``; a part of them, left by a stopped run, is taken out."""
-    if not table_exists(spark, table):
-        return False
-    own = F.col(column).eqNullSafe(stamp_literal(stamp))
-    stored = spark.table(table).where(own).count()
-    if stored and stored != rows:
-        replace_table(spark.table(table).where(~own), table)
-    return stored == rows and rows > 0
+def load_name(stamp: datetime, lines: DataFrame) -> str:
+    """A name for a batch of export lines: the same for the same lines under the same stamp, in any order."""
+    mark = F.xxhash64("collection", "line")
+    count, total = lines.agg(F.count("*"), F.sum(mark.cast("decimal(20,0)"))).first()
+    return f"{stamp.astimezone(timezone.utc).isoformat()} {count} {total or 0}"
 
 
 def ingest_collections(
-    spark: SparkSession, lines: DataFrame, zones: Zones, at: datetime | None = None
+    spark: SparkSession, lines: DataFrame, zones: Zones, at: datetime | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Land one stamped, renamed snapshot of every collection in raw.
 
@@ -153,12 +155,15 @@ def ingest_collections(
     in whole seconds), replacing any ``extraction_date`` the document
     carried. Rows are appended to the raw table of their collection by
     column name; unreadable lines go to ``raw.rejects`` with the raw text,
-    the collection and the reason. A rerun with the same ``at`` skips what is
-    stored in full and replaces what is there in part, so a restart after a
-    stop loads each line once. Returns loaded and rejected counts per
+    the collection and the reason. All carry the name of the ``delivery``, by
+    default made from the stamp and the lines. Ingesting a delivery again
+    skips what is stored in full and replaces what is there in part, so a
+    restart after a stop loads each line once; other deliveries stay as they
+    are, also those of the same stamp. Returns loaded and rejected counts per
     collection.
     """
     stamp = batch_stamp(at)
+    delivery = delivery or load_name(stamp, lines)
     parsed = parse_export(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.groupBy("collection").agg(
@@ -168,14 +173,14 @@ def ingest_collections(
         summary = [tuple(r) for r in counts.collect()]
         rejects_table = zones.raw_table("rejects")
         ensure_table(spark, rejects_table, REJECTS_TABLE_SCHEMA)
-        if not stored_in_full(spark, rejects_table, "batch", stamp, sum(rejected for _, _, rejected in summary)):
-            insert_columns(rejected_documents(parsed).withColumn("batch", stamp_literal(stamp)), rejects_table)
+        rejects = rejected_documents(parsed).withColumn("batch", stamp_literal(stamp))
+        append_once(rejects, rejects_table, delivery, sum(rejected for _, _, rejected in summary))
         expected = {collection: loaded for collection, loaded, _ in summary}
 
         def land(ent: Entity) -> None:
-            table = zones.raw_table(ent.name)
-            if not stored_in_full(spark, table, EXTRACTION_DATE, stamp, expected.get(ent.collection, 0)):
-                append_table(stamp_extraction(read_documents(parsed, ent), stamp_literal(stamp)), table)
+            rows = stamp_extraction(read_documents(parsed, ent), stamp_literal(stamp))
+            ensure_table(spark, zones.raw_table(ent.name), ent.schema)
+            append_once(rows, zones.raw_table(ent.name), delivery, expected.get(ent.collection, 0))
 
         run_together([lambda ent=ent: land(ent) for ent in ENTITIES])
     finally:
@@ -186,14 +191,17 @@ def ingest_collections(
     return spark.createDataFrame(rows, schema)
 
 
-def refresh_staging(spark: SparkSession, zones: Zones, children: str = "append_raw") -> DataFrame:
+def refresh_staging(
+    spark: SparkSession, zones: Zones, children: str = "append_raw", run: str | None = None
+) -> DataFrame:
     """Build the seven staging tables from the raw history.
 
     The four entity tables are replaced whole; staging invoices are created
     if absent and reloaded keeping their schema. With ``children="append_raw"``
     the item and payment child tables are created if absent and receive the
     flattening of every raw invoice row, appended after all entity tables
-    are in place, so a failed run appends nothing. ``"replace_latest"``
+    are in place, so a failed run appends nothing. A repeated ``run`` of the
+    same name replaces what it appended before. ``"replace_latest"``
     flattens the current invoices instead and replaces both child tables,
     so reruns give identical tables.
     """
@@ -218,7 +226,8 @@ def refresh_staging(spark: SparkSession, zones: Zones, children: str = "append_r
             {
                 items_table: staging.stage_invoice_items(raw[INVOICES.name]),
                 payments_table: staging.stage_invoice_payments(raw[INVOICES.name]),
-            }
+            },
+            run or uuid.uuid4().hex,
         )
     else:
         current = spark.table(invoices_table)
@@ -327,10 +336,12 @@ def full_refresh_run(
     periods and the churn report; return the stored report.
 
     Steps run in order and an error stops the rest. Rerunning with the same
-    ``at`` resumes without loading the batch twice.
+    ``at`` and lines resumes without loading the batch, or appending invoice
+    items and payments, twice.
     """
-    ingest_collections(spark, lines, zones, at)
-    refresh_staging(spark, zones)
+    run = load_name(batch_stamp(at), lines)
+    ingest_collections(spark, lines, zones, at, run)
+    refresh_staging(spark, zones, run=run)
     refresh_production(spark, zones)
     refresh_billing_periods(spark, zones)
     return refresh_churn_report(spark, zones)

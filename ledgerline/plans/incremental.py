@@ -18,17 +18,18 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import stamp_extraction
 from ledgerline.plans import production
-from ledgerline.plans.flows import REJECTS_TABLE_SCHEMA, batch_stamp, stamp_literal, stored_in_full
+from ledgerline.plans.flows import REJECTS_TABLE_SCHEMA, batch_stamp, load_name, stamp_literal
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import EXTRACTION_DATE, KEY_FIELDS, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, Entity
 from ledgerline.sources import documents
 from ledgerline.sources.tables import (
+    LOAD,
     Zones,
-    scratch_name,
-    append_table,
+    append_once,
     drop_table,
     ensure_table,
-    insert_columns,
+    leftovers,
+    scratch_name,
     table_exists,
 )
 
@@ -55,9 +56,8 @@ def write_keyed_table(df: DataFrame, name: str, key: str, buckets: int = DEFAULT
     if not table_exists(spark, name):
         bucketed.write.format("parquet").partitionBy(BUCKET).saveAsTable(name.replace("`", ""))
         return
-    scratch = _scratch_copy(bucketed, name, "new")
-    spark.table(scratch).write.insertInto(name.replace("`", ""), overwrite=True)
-    drop_table(spark, scratch)
+    finish_overwrites(spark, name)
+    _overwrite(spark, name, _scratch_copy(bucketed, name, "whole"), "static")
 
 
 def _scratch_copy(df: DataFrame, name: str, tag: str) -> str:
@@ -80,6 +80,7 @@ def merge_by_key(updates: DataFrame, name: str, key: str, buckets: int = DEFAULT
     other rows stay. Only buckets that hold an updated key are rewritten.
     """
     spark = updates.sparkSession
+    finish_overwrites(spark, name)
     target = spark.table(name)
     columns = [c for c in target.columns if c != BUCKET]
     fresh = updates.select(*columns).withColumn(BUCKET, key_bucket(key, buckets))
@@ -90,17 +91,29 @@ def merge_by_key(updates: DataFrame, name: str, key: str, buckets: int = DEFAULT
         .join(new_keys, target[key].eqNullSafe(new_keys["_new_key"]), "left_anti")
         .select(*columns, BUCKET)
     )
-    scratch = _scratch_copy(kept.unionByName(fresh), name, "merge")
+    _overwrite(spark, name, _scratch_copy(kept.unionByName(fresh), name, "merge"), "dynamic")
+
+
+def _overwrite(spark: SparkSession, name: str, scratch: str, mode: str) -> None:
+    """Replace all rows, or with the mode "dynamic" the buckets that the scratch copy has, and drop the copy."""
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
+    spark.conf.set(mode_key, mode)
     try:
-        spark.table(scratch).select(*target.columns).write.insertInto(name.replace("`", ""), overwrite=True)
+        rows = spark.table(scratch).select(*spark.table(name).columns)
+        rows.write.insertInto(name.replace("`", ""), overwrite=True)
     finally:
         spark.conf.set(mode_key, previous)
     drop_table(spark, scratch)
 
 
+def finish_overwrites(spark: SparkSession, name: str) -> None:
+    """Complete what an ended run began: its scratch copy was written in full before ``name`` was touched."""
+    for tag, mode in (("whole", "static"), ("merge", "dynamic")):
+        for scratch in leftovers(spark, name, tag):
+            _overwrite(spark, name, scratch, mode)
+
+
 def read_keyed_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).drop(BUCKET)
 
@@ -129,8 +142,7 @@ def upsert_entity(
     stamp = batch_stamp(at)
     batch = _batch_rows(lines, ent, stamp)
     raw_table = zones.raw_table(ent.name)
-    if not stored_in_full(spark, raw_table, EXTRACTION_DATE, stamp, batch.count()):
-        append_table(batch, raw_table)
+    append_once(batch, raw_table, load_name(stamp, lines.where(F.col("collection") == ent.collection)), batch.count())
     publishers = {
         SUBSCRIPTIONS.name: production.publish_subscriptions,
         SUBSCRIPTION_PAYMENTS.name: production.publish_subscription_payments,
@@ -183,12 +195,13 @@ def append_drifting_documents(
     batch values it received.
     """
     stamp = batch_stamp(at)
-    stored = spark.table(table).schema
+    stored = spark.table(table).drop(LOAD).schema
     mapping = {**SHORT_TO_LONG, **KEY_FIELDS}
     reverse = {long: short for short, long in mapping.items()}
     own = lines.where(F.col("collection") == ent.collection).withColumn(
         "_doc", F.try_parse_json(F.col("line"))
     )
+    load = load_name(stamp, own)
     is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
     objects = own.where(is_object)
     keys = [r[0] for r in objects.select(F.explode(F.json_object_keys("line"))).distinct().collect()]
@@ -213,12 +226,10 @@ def append_drifting_documents(
     checked = own.withColumn("_reason", reason)
     rejected = documents.rejected_documents(checked).withColumn("batch", stamp_literal(stamp))
     ensure_table(spark, rejects_table, REJECTS_TABLE_SCHEMA)
-    if not stored_in_full(spark, rejects_table, "batch", stamp, rejected.count()):
-        insert_columns(rejected, rejects_table)
+    append_once(rejected, rejects_table, load, rejected.count())
     good = checked.where("_reason is null").select(*columns)
-    if not stored_in_full(spark, table, EXTRACTION_DATE, stamp, good.count()):
-        append_table(stamp_extraction(good, stamp_literal(stamp)), table)
-    result = spark.table(table)
+    append_once(stamp_extraction(good, stamp_literal(stamp)), table, load, good.count())
+    result = spark.table(table).drop(LOAD)
     batch_rows = result.where(F.col(EXTRACTION_DATE) == stamp_literal(stamp))
     present = batch_rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in result.columns]).first()
     added = {mapping.get(k, k) for k in types}

@@ -9,6 +9,7 @@ one writer per table is assumed.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,8 +50,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def scratch_name(name: str, tag: str) -> str:
+    """A name beside ``name``; later ones sort behind earlier ones."""
     db, table = name.replace("`", "").split(".", 1)
-    return f"`{db}`.`{table}__{tag}_{uuid.uuid4().hex[:12]}`"
+    return f"`{db}`.`{table}__{tag}_{time.time_ns():020d}_{uuid.uuid4().hex[:6]}`"
+
+
+def leftovers(spark: SparkSession, name: str, tag: str) -> list[str]:
+    """Scratch tables of ``name`` that interrupted replacements left, the oldest first."""
+    db, table = name.replace("`", "").split(".", 1)
+    found = spark.sql(f"SHOW TABLES IN `{db}` LIKE '{table}__{tag}_*'").collect()
+    return [f"`{db}`.`{x}`" for x in sorted(r.tableName for r in found)]
 
 
 def _bare(name: str) -> str:
@@ -72,10 +81,9 @@ def restore_table(spark: SparkSession, name: str) -> None:
     """Undo a replacement that ended after the old table was renamed aside."""
     if table_exists(spark, name):
         return
-    db, table = name.replace("`", "").split(".", 1)
-    aside = sorted(r.tableName for r in spark.sql(f"SHOW TABLES IN `{db}` LIKE '{table}__old_*'").collect())
+    aside = leftovers(spark, name, "old")
     if aside:
-        spark.sql(f"ALTER TABLE `{db}`.`{aside[-1]}` RENAME TO {_qualified_target(name)}")
+        spark.sql(f"ALTER TABLE {aside[-1]} RENAME TO {_qualified_target(name)}")
 
 
 def replace_table(df: DataFrame, name: str) -> None:
@@ -86,7 +94,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     table is untouched. Otherwise the old table is renamed aside, the new one
     renamed in, and the old one dropped. If the second rename fails, the old
     table gets its name back; if a run ended between the two, the next call
-    does that first.
+    does that first. Scratch tables that ended runs left are dropped at the end.
     """
     spark = df.sparkSession
     restore_table(spark, name)
@@ -96,18 +104,16 @@ def replace_table(df: DataFrame, name: str) -> None:
     except Exception:
         drop_table(spark, fresh)
         raise
-    old = None
     if table_exists(spark, name):
-        old = scratch_name(name, "old")
-        spark.sql(f"ALTER TABLE {name} RENAME TO {_qualified_target(old)}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_qualified_target(scratch_name(name, 'old'))}")
     try:
         spark.sql(f"ALTER TABLE {fresh} RENAME TO {_qualified_target(name)}")
     except Exception:
         restore_table(spark, name)
         drop_table(spark, fresh)
         raise
-    if old is not None:
-        drop_table(spark, old)
+    for left in leftovers(spark, name, "old") + leftovers(spark, name, "new"):
+        drop_table(spark, left)
 
 
 def _qualified_target(name: str) -> str:
@@ -177,3 +183,30 @@ def append_table(df: DataFrame, name: str) -> None:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
     schema = spark.table(name).schema
     _aligned(df, schema).write.insertInto(name.replace("`", ""))
+
+
+#: Names the run or delivery that a row of an appended table came with; null where none was noted.
+LOAD = "_load"
+
+
+def withdraw_load(spark: SparkSession, name: str, load: str) -> None:
+    """Take out the rows that came with ``load``, if there are any."""
+    if table_exists(spark, name) and LOAD in spark.table(name).columns:
+        own = F.col(LOAD).eqNullSafe(F.lit(load))
+        if spark.table(name).where(own).limit(1).count():
+            replace_table(spark.table(name).where(~own), name)
+
+
+def append_once(df: DataFrame, name: str, load: str, rows: int) -> None:
+    """Append the ``rows`` of a load, unless they are all there.
+
+    A part of them, left by a stopped run, is replaced. Rows of other loads
+    are never touched.
+    """
+    spark = df.sparkSession
+    stored = 0
+    if table_exists(spark, name) and LOAD in spark.table(name).columns:
+        stored = spark.table(name).where(F.col(LOAD) == load).count()
+    if stored != rows:
+        withdraw_load(spark, name, load)
+        append_table(df.withColumn(LOAD, F.lit(load)), name)

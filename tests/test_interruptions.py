@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from helpers import frame, ts
 from ledgerline.functions import utc_date
 from ledgerline.operators import rank_versions
-from ledgerline.plans import flows
-from ledgerline.plans.incremental import read_keyed_table, write_keyed_table
+from ledgerline.plans import flows, incremental
+from ledgerline.plans.incremental import merge_by_key, read_keyed_table, write_keyed_table
 from ledgerline.schemas import SUBSCRIPTIONS, USERS
 from ledgerline.sources.documents import parse_export
-from ledgerline.sources.tables import replace_table
+from ledgerline.sources.tables import leftovers, replace_table, restore_table, scratch_name
 
 
 @pytest.mark.parametrize("stopped", [False, True])
@@ -53,15 +53,56 @@ def test_a_restart_completes_a_batch_stored_in_part(spark, zones):
         "collection string, line string",
     )
     at = datetime(2024, 9, 29, tzinfo=timezone.utc)
-    part = frame(spark, USERS, [{"user_id": "u0", "extraction_date": at}, {"user_id": "old", "extraction_date": ts("2024-01-01 00:00:00")}])
-    replace_table(part, zones.raw_table("users"))
+    old = frame(spark, USERS, [{"user_id": "old", "extraction_date": ts("2024-01-01 00:00:00")}])
+    table = zones.raw_table("users")
+    replace_table(old, table)
+    flows.ingest_collections(spark, lines, zones, at)
+    replace_table(spark.table(table).where("user_id in ('old', 'u0')"), table)
     for _ in range(2):
         flows.ingest_collections(spark, lines, zones, at)
-        users = sorted(r.user_id for r in spark.table(zones.raw_table("users")).collect())
+        users = sorted(r.user_id for r in spark.table(table).collect())
         assert users == ["old", "u0", "u1", "u2", "u3"]
         assert spark.table(zones.raw_table("rejects")).count() == 3
 
 
+def test_deliveries_of_one_stamp_do_not_replace_each_other(spark, zones):
+    # Made-up export lines.
+    at, schema = datetime(2024, 9, 29, tzinfo=timezone.utc), "collection string, line string"
+    one = spark.createDataFrame([("User", '{"User_ID": "u"}'), ("User", "{"), ("User", "[")], schema)
+    two = spark.createDataFrame([("Company", '{"Company_ID": "c"}'), ("Company", "x")], schema)
+    for lines in (one, two, one):
+        flows.ingest_collections(spark, lines, zones, at)
+    assert [spark.table(zones.raw_table(t)).count() for t in ("users", "companies", "rejects")] == [1, 1, 3]
+
+
+def test_a_repeated_full_run_appends_child_rows_once(spark, zones):
+    line = '{"Invoice_ID": "i", "it": [{"name": "a", "quantity": 1, "price": 1.0}], "pm": [{"amount": 1.0}]}'
+    lines = spark.createDataFrame([("Invoice", line)], "collection string, line string")
+    for _ in range(2):
+        flows.full_refresh_run(spark, zones, lines, datetime(2024, 9, 29, tzinfo=timezone.utc))
+        assert [spark.table(zones.staging_table(t)).count() for t in ("invoice_items", "invoice_payments")] == [1, 1]
+
+
+def test_the_newest_table_set_aside_comes_back_and_the_others_go(spark, zones):
+    name = zones.raw_table("twice")
+    for x in (1, 2, 3):
+        replace_table(spark.createDataFrame([(x,)], "x int"), scratch_name(name, "old"))
+    restore_table(spark, name)
+    assert spark.table(name).first().x == 3
+    replace_table(spark.createDataFrame([(4,)], "x int"), name)
+    assert not leftovers(spark, name, "old") + leftovers(spark, name, "new")
+
+
+def test_a_merge_that_stopped_while_overwriting_is_finished(spark, zones, monkeypatch):
+    name = zones.production_table("merged")
+    write_keyed_table(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), name, "k")
+    monkeypatch.setattr(incremental, "_overwrite", lambda spark, name, *rest: spark.sql(f"TRUNCATE TABLE {name}"))
+    merge_by_key(spark.createDataFrame([("a", 2), ("b", 2)], "k string, v int"), name, "k")
+    monkeypatch.undo()
+    merge_by_key(spark.createDataFrame([("c", 3)], "k string, v int"), name, "k")
+    assert sorted(tuple(r) for r in read_keyed_table(spark, name).collect()) == [("a", 2), ("b", 2), ("c", 3)]
+
+
 def test_a_failed_append_leaves_both_child_tables_alone(spark, zones, small_dir, monkeypatch):
     flows.attach_raw_history(spark, zones, small_dir)
     flows.refresh_staging(spark, zones)
