@@ -495,6 +495,23 @@ def invoice_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return invoicing.invoice_aging(current_invoices(spark, source_dir), terms, RENEWAL_AS_OF.date())
 
 
+def company_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every company's invoices and payments received, by date, with a running balance."""
+    terms = spark.read.parquet(f"{source_dir.rstrip('/')}/invoice_terms.parquet")
+    return invoicing.company_account_statement(current_invoices(spark, source_dir), terms)
+
+
+def recognized_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription revenue per month: billed, and earned over the days paid for."""
+    return revenue.recognized_revenue_monthly(current_payments(spark, source_dir))
+
+
+def recurring_revenue_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed recurring revenue from month to month, up to the last snapshot's month."""
+    prices = spark.read.parquet(f"{source_dir.rstrip('/')}/subscription_prices.parquet")
+    return revenue.recurring_revenue_movements(current_subscriptions(spark, source_dir), prices, RENEWAL_AS_OF.date().replace(day=1))
+
+
 def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current payments far from their subscription's median amount."""
     return revenue.payment_amount_outliers(current_payments(spark, source_dir))

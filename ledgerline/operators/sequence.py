@@ -28,11 +28,13 @@ def sequence_within_groups(
     carry: Sequence[str] = (),
     weight: str | None = None,
     partitions: int | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each row, the running total of ``weight`` (1 per row by
     default) over its key group in ``order`` as ``_position``, and for each
     column in ``carry`` the value on the previous row of the group as
-    ``_prev_<column>`` (NULL on a group's first row). NULL keys form one
+    ``_prev_<column>`` (NULL on a group's first row). Each column in ``sums``,
+    a decimal or whole number, gives its running total as ``_sum_<column>``. NULL keys form one
     group. ``order`` must be a total order within a group for positions to
     be deterministic. ``partitions`` fixes the number of range partitions;
     by default adaptive execution chooses it from the data size.
@@ -40,8 +42,10 @@ def sequence_within_groups(
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     local = Window.partitionBy("_part", *keys).orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"_sum_{c}": F.sum(F.coalesce(F.col(c), F.lit(0))).over(so_far) for c in sums}
     step = F.coalesce(F.col(weight).cast("bigint"), F.lit(0)) if weight else F.lit(1)
-    total = F.sum(step).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(step).over(so_far)
     numbered = stored(
         ranged.withColumn("_part", F.spark_partition_id()).select(
             "*",
@@ -49,12 +53,13 @@ def sequence_within_groups(
             F.lag(F.lit(True), 1, False).over(local).alias("_follows"),
             F.lead(F.lit(False), 1, True).over(local).alias("_last"),
             *[F.lag(c).over(local).alias(f"_prev_{c}") for c in carry],
+            *[total.alias(name) for name, total in running.items()],
         )
     )
 
     group = F.struct(*keys)
     ends = numbered.where("_last").select(
-        "_part", F.struct(group.alias("key"), F.col(POSITION).alias("total"), F.struct(F.lit(0), *carry).alias("row")).alias("end")
+        "_part", F.struct(group.alias("key"), F.col(POSITION).alias("total"), F.struct(F.lit(0), *carry).alias("row"), *running).alias("end")
     )
     outer = ends.groupBy("_part").agg(F.array_distinct(F.array(F.min("end"), F.max("end"))).alias("ends"))
     earlier = Window.partitionBy("key").orderBy("_edge")
@@ -65,6 +70,7 @@ def sequence_within_groups(
             F.col("key").alias("_key"),
             F.sum("total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
             F.lag("row").over(earlier).alias("_row"),
+            *[F.sum(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_before{name}") for name in running],
         )
         .where("_before is not null")
     )
@@ -73,4 +79,5 @@ def sequence_within_groups(
         *df.columns,
         (F.col(POSITION) + F.coalesce("_before", F.lit(0))).alias(POSITION),
         *[F.when(F.col("_follows"), F.col(f"_prev_{c}")).otherwise(F.col("_row")[c]).alias(f"_prev_{c}") for c in carry],
+        *[(F.col(name) + F.coalesce(f"_before{name}", F.lit(0))).alias(name) for name in running],
     )

@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.sequence import POSITION, sequence_within_groups
+
 from ledgerline.functions import month_start, utc_date
 from ledgerline.operators import flatten_array
 
@@ -140,3 +142,32 @@ def invoice_aging(invoices: DataFrame, terms: DataFrame, as_of: date) -> DataFra
         F.sum("balance").alias("amount_due"),
         *[F.coalesce(F.sum(F.when(when, F.col("balance"))), F.lit(0.0)).alias(name) for name, when in split.items()],
     )
+
+
+def company_account_statement(invoices: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every company's invoices and the payments received on them, numbered by date, with a running balance.
+
+    An invoice counts with its items' total on its agreed issue date, a
+    payment on its own date and below zero. Balances are added up in decimals
+    over range partitions, so a company with most of all entries is spread
+    over several tasks.
+    """
+    agreed = terms.where(F.col("invoice_id").isNotNull()).groupBy(F.col("invoice_id").alias("_iid")).agg(
+        F.max(F.struct("terms_id", "issue_date"))["issue_date"].alias("issue_date")
+    )
+    own = invoices.where(F.col("invoice_id").isNotNull() & F.col("company_id").isNotNull())
+    lines = F.filter("list_of_items", lambda x: x["quantity"].isNotNull() & x["price"].isNotNull())
+    total = F.aggregate(F.coalesce(lines, F.array().cast(own.schema["list_of_items"].dataType)), F.lit(0.0), lambda s, x: s + x["quantity"] * x["price"])
+    issued = own.join(agreed, F.col("invoice_id") == F.col("_iid"), "left").select(
+        "company_id", F.col("issue_date").alias("entry_date"), F.lit("invoice").alias("kind"), "invoice_id", F.lit(-1).alias("_at"), total.alias("amount")
+    )
+    received = own.select("company_id", "invoice_id", F.posexplode("list_of_payments").alias("_at", "_paid")).select(
+        "company_id", F.col("_paid.date").alias("entry_date"), F.lit("payment").alias("kind"), "invoice_id", "_at",
+        F.coalesce(-F.col("_paid.amount"), F.lit(0.0)).alias("amount"),
+    )
+    entries = issued.unionByName(received).withColumn("_money", F.col("amount").cast("decimal(28,6)"))
+    order = [F.col("entry_date").asc_nulls_last(), F.col("kind"), F.col("invoice_id"), F.col("_at")]
+    return sequence_within_groups(entries, ["company_id"], order, sums=["_money"]).select(
+        "company_id", F.col(POSITION).alias("entry"), "entry_date", "kind", "invoice_id", "amount",
+        F.round("_sum__money", 2).cast("double").alias("balance"),
+    )

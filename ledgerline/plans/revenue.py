@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import days_between, month_start, period_end, period_start, utc_date
 from ledgerline.operators.sequence import POSITION, sequence_within_groups
+from ledgerline.session import stored
 
 
 def _successful(payments: DataFrame) -> DataFrame:
@@ -213,8 +214,9 @@ def dunning_recovery(payments: DataFrame, days: int = 30) -> DataFrame:
 
     A time window over each subscription's payments finds the successes, so
     failures and successes are never paired up. Without a subscription a
-    failure is never recovered.
+    failure is never recovered. Payments without an id don't count.
     """
+    payments = payments.where(F.col("subscription_payments_id").isNotNull())
     dated = payments.where(F.col("date").isNotNull() & F.col("status").isin("failed", "success"))
     later = Window.partitionBy("subscription_id").orderBy(F.unix_micros("date")).rangeBetween(1, days * 86_400_000_000)
     followed = F.coalesce(F.max(F.col("status") == "success").over(later), F.lit(False))
@@ -265,3 +267,124 @@ def monthly_recurring_revenue(subscriptions: DataFrame, prices: DataFrame, last_
         F.count_if(monthly.isNull()).alias("unpriced"),
         F.coalesce(F.sum(monthly), F.lit(0.0)).alias("recurring_revenue"),
     )
+
+
+def _every_month(changes: DataFrame) -> DataFrame:
+    """All calendar months from the first to the last of ``changes`` (month, ...), with their columns where they have any."""
+    span = changes.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    return months.join(changes, "month", "left")
+
+
+def recognized_revenue_monthly(payments: DataFrame) -> DataFrame:
+    """Revenue billed in each month, and earned in it when spread evenly over the days paid for.
+
+    A payment gives at most four rows: its parts of the first and the last
+    month, and two dated changes of the daily revenue in between, which are
+    added up over the months afterwards. So a period of many years costs no
+    more than one of a week. Without a usable period all is earned on the day
+    of the payment; what hangs on a missing date goes to a NULL month.
+    """
+    revenue = F.col("total_excluding_tax")
+    paid = payments.where(
+        F.col("subscription_payments_id").isNotNull() & (F.col("status") == "success") & revenue.isNotNull()
+    ).select(revenue.alias("revenue"), _month(), period_start("billing_period").alias("start"), period_end("billing_period").alias("end"))
+    days = F.datediff("end", "start") + 1
+    spread = F.coalesce(days > 0, F.lit(False))
+    daily = F.col("revenue") / days
+    first, last = month_start("start"), month_start("end")
+    one = F.lit(1).cast("bigint")
+
+    def part(month, earned=F.lit(0.0), rate=F.lit(0.0), running=F.lit(0).cast("bigint"), billed=F.lit(0.0), here=one):
+        return F.struct(
+            month.alias("month"), billed.alias("billed"), earned.alias("earned"), rate.alias("rate"), running.alias("running"), here.alias("here")
+        )
+
+    billed = part(F.col("month"), billed=F.col("revenue"))
+    at_once = part(F.col("month"), earned=F.col("revenue"))
+    within = part(first, earned=F.col("revenue"))
+    opening = part(first, earned=daily * (F.datediff(F.add_months(first, 1), "start")))
+    closing = part(last, earned=daily * (F.datediff("end", last) + 1))
+    none = F.lit(0).cast("bigint")
+    rising = part(F.add_months(first, 1), rate=daily, running=one, here=none)
+    falling = part(last, rate=-daily, running=-one, here=none)
+    parts = F.when(~spread, F.array(billed, at_once)).when(first == last, F.array(billed, within)).otherwise(
+        F.array(billed, opening, closing, rising, falling)
+    )
+    names = ("billed", "earned", "rate", "running", "here")
+    changes = stored(paid.select(F.explode(parts).alias("part")).select("part.*").groupBy("month").agg(*(F.sum(c).alias(c) for c in names)))
+    # One row for each calendar month there is, so that a single task can add them up.
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = _every_month(changes.where("month is not null")).select(
+        "month", "billed", "earned", "here", F.sum("rate").over(before).alias("rate"), F.sum("running").over(before).alias("running")
+    )
+    in_month = F.when(F.col("running") > 0, F.col("rate") * F.datediff(F.add_months("month", 1), "month")).otherwise(0.0)
+    dated = dated.where("here > 0 or running > 0").select(
+        "month", F.coalesce("billed", F.lit(0.0)).alias("billed"), (F.coalesce("earned", F.lit(0.0)) + in_month).alias("recognized")
+    )
+    return dated.unionByName(changes.where("month is null").select("month", "billed", F.col("earned").alias("recognized")))
+
+
+def recurring_revenue_movements(subscriptions: DataFrame, prices: DataFrame, last_month: date) -> DataFrame:
+    """Each month's change in recurring revenue: new, expanded, contracted and churned subscriptions.
+
+    Months and prices count as in ``monthly_recurring_revenue``. Each
+    subscription gives a row only for months in which its price changes, starts
+    or ends; sums over the months follow from those.
+    """
+    ended = F.add_months(month_start("end_date"), -1)
+    until = F.when(F.col("status") == "active", F.lit(last_month)).when(
+        F.col("status").isin("cancelled", "terminated") & F.col("end_date").isNotNull(), F.least(ended, F.lit(last_month))
+    )
+    cycles = F.when(F.col("billing_period") == "annual", 12).when(F.col("billing_period") == "month", 1)
+    running = subscriptions.where(F.col("subscription_id").isNotNull()).select(
+        "subscription_id", month_start("start_date").alias("_from"), until.alias("_until"), cycles.alias("_cycles")
+    ).where("_from <= _until and _cycles is not null")
+    agreed = prices.where(F.col("valid_from").isNotNull() & F.col("price").isNotNull()).select(
+        "subscription_id", month_start(utc_date("valid_from")).alias("_valid"), F.struct("valid_from", "price_id", "price").alias("_agreed")
+    )
+    monthly = (
+        agreed.join(running, "subscription_id")
+        .where("_valid <= _until")
+        .groupBy("subscription_id", "_until", "_cycles", F.greatest("_valid", "_from").alias("month"))
+        .agg(F.max("_agreed")["price"].alias("price"))
+        .withColumn("price", F.col("price") / F.col("_cycles"))
+    )
+    own = Window.partitionBy("subscription_id").orderBy("month")
+    stepped = monthly.withColumns({"before": F.lag("price").over(own), "last": F.lead("month").over(own).isNull()})
+    change = F.col("price") - F.col("before")
+    zero, one = F.lit(0.0), F.lit(1).cast("bigint")
+    step = F.struct(
+        F.col("month"),
+        F.when(F.col("before").isNull(), F.col("price")).otherwise(zero).alias("new_revenue"),
+        F.when(change > 0, change).otherwise(zero).alias("expansion"),
+        F.when(change < 0, -change).otherwise(zero).alias("contraction"),
+        zero.alias("churned"),
+        F.when(F.col("before").isNull(), one).otherwise(0 * one).alias("present"),
+    )
+    gone = F.struct(
+        F.add_months("_until", 1).alias("month"), zero.alias("new_revenue"), zero.alias("expansion"), zero.alias("contraction"),
+        F.col("price").alias("churned"), (-one).alias("present"),
+    )
+    steps = F.when(F.col("last") & (F.col("_until") < F.lit(last_month)), F.array(step, gone)).otherwise(F.array(step))
+    end = F.struct(F.lit(last_month).alias("month"), *[zero.alias(c) for c in ("new_revenue", "expansion", "contraction", "churned")], (0 * one).alias("present"))
+    names = ("new_revenue", "expansion", "contraction", "churned", "present")
+    moved = stepped.select(F.explode(steps).alias("s")).select("s.*")
+    # The last month is listed even if nothing changes in it.
+    closing_month = stepped.limit(1).select(end.alias("s")).select("s.*")
+    changes = stored(moved.unionByName(closing_month).groupBy("month").agg(*(F.sum(c).alias(c) for c in names)))
+    months = _every_month(changes).na.fill(0)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("new_revenue") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    present = F.sum("present").over(so_far)
+    return (
+        months.withColumns({"_present": present, "closing": F.when(present > 0, F.sum(net).over(so_far)).otherwise(0.0)})
+        .withColumns(
+            {
+                "opening": F.coalesce(F.lag("closing").over(Window.orderBy("month")), zero),
+                "_before": F.coalesce(F.lag("_present").over(Window.orderBy("month")), F.lit(0)),
+            }
+        )
+        .where("_present > 0 or _before > 0")
+        .select("month", "opening", "new_revenue", "expansion", "contraction", "churned", "closing")
+    )
