@@ -28,6 +28,7 @@ from ledgerline.plans import (
     models,
     production,
     quality,
+    retention,
     revenue,
     staging,
 )
@@ -584,6 +585,11 @@ def infer_collection_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.infer_collection_schema(_lines(spark, source_dir))
 
 
+def infer_nested_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full type of every top-level field in the export, nested lists and objects included."""
+    return documents.infer_nested_schema(_lines(spark, source_dir))
+
+
 # Jobs that write zone tables. Each works in fresh zone databases; read-only
 # history is attached in place, and jobs that append to it work on a copy.
 
@@ -694,9 +700,39 @@ def schema_drift_append(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _refreshed(spark: SparkSession, source_dir: str) -> Zones:
+    """All zones, built from a copy of the raw history."""
+    zones = _seeded(spark, source_dir)
+    flows.refresh_staging(spark, zones)
+    flows.refresh_production(spark, zones)
+    flows.refresh_churn_report(spark, zones)
+    return zones
+
+
+def purge_deleted_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase accounts deleted at the source from all zones; keys and rows removed per table."""
+    return retention.purge_deleted_accounts(spark, _refreshed(spark, source_dir))
+
+
+def withdraw_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the batch of 2024-09-22 out of all zones; what that removed, and brought back, per table."""
+    return retention.withdraw_batch(spark, _seeded(spark, source_dir), RENEWAL_AS_OF.date())
+
+
+def compact_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reduce the raw history to versions that say something new; rows before and after per table."""
+    return retention.compact_raw_history(spark, _seeded(spark, source_dir))
+
+
 # Sketches and graphs.
 
 
+def user_activation_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users of each signup month went on to own a company, invoice, subscribe and pay."""
+    current = (current_users, current_companies, current_invoices, current_subscriptions, current_payments)
+    return accounts.user_activation_funnel(*(read(spark, source_dir) for read in current))
+
+
 def approx_distinct_payers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct paying subscriptions per UTC month."""
     return approximate.approx_distinct_payers_monthly(current_payments(spark, source_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import month_start, utc_date
 from ledgerline.functions.text import name_key_from_normalized, with_normalized_text
-from ledgerline.session import shared_dir
+from ledgerline.operators.components import least_connected
 
 
 def _node(kind: str, column: str) -> F.Column:
@@ -36,56 +37,9 @@ def account_graph(users: DataFrame, companies: DataFrame) -> tuple[DataFrame, Da
     return nodes, edges
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
-def _ordered_pairs(a, b) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the least ``id`` in its connected component.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014):
-    large-star links every larger neighbour of a node to the least node of
-    its neighbourhood, small-star links a node and its smaller neighbours to
-    the least of them. Each step is one grouped minimum (partially
-    aggregated, so a node with very many neighbours stays cheap), one join
-    and one distinct; the graph shrinks to one star per component in a
-    number of rounds that grows with the logarithm of the component size,
-    not its diameter. Each round's edges are a reliable checkpoint in the
-    session's shared folder, which cuts the lineage.
-    """
-    shared_dir(nodes.sparkSession)
-    pairs = (
-        edges.where(F.col("a") != F.col("b")).select(*_ordered_pairs(F.col("a"), F.col("b"))).distinct().checkpoint()
-    )
-    while True:
-        directed = _both_ways(pairs)
-        least = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (
-            directed.join(least, "a")
-            .where(F.col("b") > F.col("a"))
-            .select(*_ordered_pairs(F.col("b"), F.col("m")))
-            .distinct()
-        )
-        smaller = _both_ways(large).where(F.col("b") < F.col("a"))
-        lowest = smaller.groupBy("a").agg(F.min("b").alias("m"))
-        linked = smaller.join(lowest, "a").select(F.col("b").alias("v"), "m").unionByName(
-            lowest.select(F.col("a").alias("v"), "m")
-        )
-        small = (
-            linked.where(F.col("v") != F.col("m"))
-            .select(*_ordered_pairs(F.col("v"), F.col("m")))
-            .distinct()
-            .checkpoint()
-        )
-        unchanged = small.exceptAll(pairs).limit(1).count() == 0 and pairs.exceptAll(small).limit(1).count() == 0
-        pairs = small
-        if unchanged:
-            break
-    centre = _both_ways(pairs).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    """Label every node with the least ``id`` in its connected component; one without edges has its own."""
+    centre = least_connected(edges).withColumnRenamed("node", "a")
     labelled = nodes.join(centre, nodes["node"] == centre["a"], "left")
     return labelled.select(
         F.col("node.id").alias("node_id"),
@@ -100,6 +54,37 @@ def account_clusters(users: DataFrame, companies: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
+def user_activation_funnel(
+    users: DataFrame, companies: DataFrame, invoices: DataFrame, subscriptions: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """How many users of each signup month own a company, issue invoices, subscribe and pay.
+
+    A user's id begins with the second it was made in, in hexadecimal; other
+    ids have an unknown month. Each user counts once in every column.
+    """
+    paid = payments.where(F.col("subscription_payments_id").isNotNull() & (F.col("status") == "success"))
+    held = subscriptions.where(F.col("subscription_id").isNotNull())
+    paying = held.join(paid.select("subscription_id"), "subscription_id", "left_semi")
+    marks = (
+        companies.where(F.col("company_id").isNotNull()).select("company_id", F.col("owner"), F.lit(0).alias("step"))
+        .unionByName(invoices.where(F.col("invoice_id").isNotNull()).select("company_id", F.lit(None).cast("string").alias("owner"), F.lit(1).alias("step")))
+        .unionByName(held.select("company_id", F.lit(None).cast("string").alias("owner"), F.lit(2).alias("step")))
+        .unionByName(paying.select("company_id", F.lit(None).cast("string").alias("owner"), F.lit(3).alias("step")))
+    )
+    reached = [F.max(F.col("step") == i).alias(f"step{i}") for i in (1, 2, 3)]
+    by_company = marks.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(F.max("owner").alias("owner"), *reached)
+    by_owner = by_company.where(F.col("owner").isNotNull()).groupBy(F.col("owner").alias("_owner")).agg(*(F.max(f"step{i}").alias(f"step{i}") for i in (1, 2, 3)))
+    seconds = F.when(F.col("user_id").rlike(r"^[0-9a-fA-F]{24}\z"), F.conv(F.substring("user_id", 1, 8), 16, 10).cast("bigint"))
+    known = users.where(F.col("user_id").isNotNull()).join(by_owner, F.col("user_id") == F.col("_owner"), "left")
+    return known.groupBy(month_start(utc_date(F.timestamp_seconds(seconds))).alias("signup_month")).agg(
+        F.count("*").alias("users"),
+        F.count("_owner").alias("with_company"),
+        F.count_if("step1").alias("invoicing"),
+        F.count_if("step2").alias("subscribed"),
+        F.count_if("step3").alias("paying"),
+    )
+
+
 def _near_spellings(name: F.Column) -> F.Column:
     """Hashes of a name of six characters or more and of all ways to leave out one.
 

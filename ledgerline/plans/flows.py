@@ -117,7 +117,8 @@ def append_together(rows: dict[str, DataFrame], run: str) -> None:
         raise
 
 
-def _count_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+def count_rows(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """(table_name, row_count) of tables given by their short names."""
     frames = [
         spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(short).alias("table_name"), "row_count"
@@ -237,7 +238,7 @@ def refresh_staging(
                 lambda: replace_table(staging.stage_invoice_payments(current), payments_table),
             ]
         )
-    return _count_rows(spark, {t: zones.staging_table(t) for t in STAGING_TABLES})
+    return count_rows(spark, {t: zones.staging_table(t) for t in STAGING_TABLES})
 
 
 def _nulled_values(staged: DataFrame, table: str) -> DataFrame:
@@ -285,8 +286,8 @@ def refresh_production(spark: SparkSession, zones: Zones, items: bool = False) -
         current = spark.table(zones.staging_table(INVOICES.name))
         reload_table(production.publish_items(current), items_table)
         tables["items"] = items_table
-        return _count_rows(spark, tables)
-    counts = _count_rows(spark, tables)
+        return count_rows(spark, tables)
+    counts = count_rows(spark, tables)
     nulled = [
         _nulled_values(spark.table(zones.staging_table(t)), t).select(
             F.lit(t).alias("_table"), "nulled_values"

@@ -9,11 +9,15 @@ are case-sensitive. Undeclared fields never cause a rejection.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import ENTITIES, EXTRACTION_DATE, Entity
+from ledgerline.session import stored
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
@@ -167,6 +171,15 @@ def read_collection_files(spark, path: str, ent: Entity) -> tuple[DataFrame, Dat
     return read_documents(parsed, ent), rejected_documents(parsed)
 
 
+def read_export_sources(spark, sources: Mapping[str, str]) -> DataFrame:
+    """(collection, line) of exported JSON-lines files, one path for each collection; every line is a record."""
+    parts = [
+        spark.read.text(path, lineSep="\n").select(F.lit(name).alias("collection"), F.col("value").alias("line"))
+        for name, path in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_collection(lines: DataFrame, ent: Entity, collection: str = "collection") -> DataFrame:
     """One collection's readable documents with their declared fields under
     long names, ready to append (without a stamp). Fields that aren't
@@ -227,3 +240,70 @@ def infer_collection_schema(lines: DataFrame, collection: str = "collection", li
         .otherwise(F.lit("string"))
     )
     return counts.select(collection, "field", data_type.alias("data_type"))
+
+
+def _level(values: DataFrame) -> DataFrame:
+    """The parts of nested values (collection, path, value): a list's items under "[]", an object's fields under a dot and their names."""
+    kind = _kind(F.col("value"))
+    entries = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+    named = F.transform(entries, lambda x: F.struct(F.concat(F.lit("."), x["key"]).alias("key"), x["value"].alias("value")))
+    fields = F.when(kind.startswith("OBJECT"), named)
+    items = F.when(kind.startswith("ARRAY"), F.try_variant_get("value", "$", "array<variant>"))
+    parts = F.coalesce(fields, F.transform(items, lambda x: F.struct(F.lit("[]").alias("key"), x.alias("value"))))
+    return values.select("collection", "path", F.explode(parts).alias("part")).select(
+        "collection", F.concat("path", F.array("part.key")).alias("path"), F.col("part.value").alias("value")
+    )
+
+
+def infer_nested_schema(lines: DataFrame) -> DataFrame:
+    """(collection, field, data_type) of every top-level field, with the full type over all its values.
+
+    Lines that aren't one JSON object are left out. All nested values are
+    taken apart level by level, and what was found at each path is counted;
+    only the paths go on from there, from the deepest up: a list's type has
+    that of its items, an object's those of its fields by name. Mixed kinds
+    give string where they meet, and so do paths without any value.
+    """
+    whole = lines.select("collection", F.array().cast("array<string>").alias("path"), F.try_parse_json("line").alias("value"))
+    level = whole.where(_kind(F.col("value")).startswith("OBJECT"))
+    found = []
+    while True:
+        level = _level(level)
+        kinds = ("int", "float", "boolean", "timestamp", "text", "array", "struct")
+        counts = stored(
+            level.select("collection", "path", _kind_class(F.col("value")).alias("kind"))
+            .groupBy("collection", "path")
+            .agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds), F.count("kind").alias("set"))
+        )
+        if counts.isEmpty():
+            break
+        found.append(counts)
+
+    parent = F.slice("path", F.lit(1), F.size("path") - 1)
+    inner = None
+    for counts in reversed(found):
+        total = F.col("set")
+        if inner is None:
+            typed = counts.withColumns({"element": F.lit(None).cast("string"), "fields": F.lit(None).cast("string")})
+        else:
+            typed = counts.join(inner, ["collection", "path"], "left")
+        name = (
+            F.when(total == 0, "string")
+            .when(F.col("int") == total, "bigint")
+            .when(F.col("int") + F.col("float") == total, "double")
+            .when(F.col("boolean") == total, "boolean")
+            .when(F.col("timestamp") == total, "timestamp")
+            .when(F.col("array") == total, F.concat(F.lit("array<"), F.coalesce("element", F.lit("string")), F.lit(">")))
+            .when(F.col("struct") == total, F.concat(F.lit("struct<"), F.coalesce("fields", F.lit("")), F.lit(">")))
+            .otherwise("string")
+        )
+        types = typed.select("collection", "path", name.alias("data_type"))
+        last, listed = F.element_at("path", -1), F.element_at("path", -1) == "[]"
+        member = F.when(~listed, F.struct(F.substring(last, 2, 1_000_000_000).alias("name"), "data_type"))
+        inner = types.groupBy("collection", parent.alias("path")).agg(
+            F.max(F.when(listed, F.col("data_type"))).alias("element"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(member)), lambda m: F.concat(m["name"], F.lit(":"), m["data_type"])), ",").alias("fields"),
+        )
+    if not found:
+        return lines.sparkSession.createDataFrame([], "collection string, field string, data_type string")
+    return types.select("collection", F.substring(F.element_at("path", 1), 2, 1_000_000_000).alias("field"), "data_type")
