@@ -11,6 +11,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.tables import map_slices
 
@@ -36,6 +37,20 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Ids of texts by the fast encoder, or by the tokenizers library where a very long run of spaces is too much for it."""
+
+    def __init__(self, tokenizer_json: str):
+        self.file, self.fast, self.slow = tokenizer_json, byte_level_encoding(tokenizer_json), None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_str(self.file)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Packer:
     """Fills one sequence after another from a window of waiting pieces.
 
@@ -108,7 +123,7 @@ def pack_examples(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary.value)
+        encoder = Encoder(vocabulary.value)
         packer = Packer(limits, window)
         sequence, rows, held = TaskContext.get().partitionId() << 33, [], 0
 
@@ -130,9 +145,9 @@ def pack_examples(
 
         for batch in batches:
             for doc_id, before, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = [encoding.encode_to_numpy(text or "", allowed_special="all"), np.array([end_id])]
+                ids = [encoder.ids(text or ""), np.array([end_id])]
                 if before:
-                    ids.insert(0, encoding.encode_to_numpy(before, allowed_special="all"))
+                    ids.insert(0, encoder.ids(before))
                 free = len(ids[0]) if before else 0
                 ids = np.concatenate(ids).astype("<u4")
                 start = 0

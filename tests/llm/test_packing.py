@@ -15,6 +15,7 @@ TEXTS = {
     3: None,
     4: "déjà vu,  two  spaces\n\n\tand <|endoftext|> 中文   1234's",
     5: "x" * 5000,
+    6: "long" + " " * 1_000_000 + "gap",
     **{i: "word " * (i % 37) + str(i) for i in range(10, 400)},
 }
 
