@@ -7,6 +7,7 @@ conversation with checksums of what its operator made.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,15 +96,29 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(small_side(good), "doc_id", "left_semi")
 
 
-def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with the struct ``quality``, judged by a model that is learnt from the trusted ones among them."""
-    return judge_quality(documents, fit_quality(trusted_documents(documents, labels)))
+def judged_documents(documents: DataFrame, labels: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``choose`` takes from ``documents`` with the struct ``quality``, stored.
+
+    They are judged by a model that is learnt from the trusted ones among
+    them; the model and its tables are deleted in the end.
+    """
+    models = []
+
+    def judge() -> DataFrame:
+        models.append(fit_quality(trusted_documents(documents, labels)))
+        return choose(judge_quality(documents, models[0]))
+
+    try:
+        return settled(documents.sparkSession, judge)
+    finally:
+        for model in models:
+            model.text.release()
 
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is within its language's limit."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return settled(spark, lambda: judged_documents(documents, labels).select("doc_id", "lang", "quality.*"))
+    return judged_documents(documents, labels, lambda judged: judged.select("doc_id", "lang", "quality.*"))
 
 
 def delete_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:

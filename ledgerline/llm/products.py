@@ -174,10 +174,10 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 def _round(vectors: DataFrame, asked: Queries, k: int) -> DataFrame:
     """At most ``k`` rows (place, query_id, vec_id, score) of each query from every task."""
-    shared = vectors.sparkSession.sparkContext.broadcast(asked)
+    shared = vectors.sparkSession.sparkContext.broadcast((asked.places, asked.ids, asked.vectors, asked.least))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
+        asked = Queries(*shared.value)
         least = asked.least.copy()
         kept = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for batch in batches:

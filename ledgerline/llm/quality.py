@@ -120,6 +120,15 @@ def _with_unseen(shorter: np.ndarray, level: DataFrame, order: int) -> np.ndarra
     return out
 
 
+def _packed(*arrays: np.ndarray) -> list[tuple[str, int, bytes]]:
+    """Arrays as they are sent to tasks; each executor keeps a file of them."""
+    return [(a.dtype.str, a.nbytes, pa.compress(np.ascontiguousarray(a).tobytes(), codec="zstd", asbytes=True)) for a in arrays]
+
+
+def _unpacked(packed: list[tuple[str, int, bytes]]) -> list[np.ndarray]:
+    return [np.frombuffer(pa.decompress(data, size, codec="zstd"), kind) for kind, size, data in packed]
+
+
 @dataclass
 class TextModel:
     """A word model: weights by gram, and what lets a task score most grams without the table.
@@ -135,6 +144,11 @@ class TextModel:
     seen: Broadcast
     unknown: float
 
+    def release(self) -> None:
+        """Delete what was sent to the executors; the model can't be used any more."""
+        for sent in (self.spelling, self.frequent, self.seen):
+            sent.destroy()
+
 
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, word before, word) of every word and of every text's end; the first one follows a start mark."""
@@ -201,7 +215,9 @@ def train_words(trusted: DataFrame) -> TextModel:
     weights = settled(trusted.sparkSession, learn)
     sc = trusted.sparkSession.sparkContext
     return TextModel(
-        weights.select("gram", "weight"), sc.broadcast(train_model(trusted)), sc.broadcast(_frequent(weights)), sc.broadcast(_seen(weights)), unknown
+        weights.select("gram", "weight"),
+        *(sc.broadcast(_packed(*arrays)) for arrays in ((train_model(trusted),), _frequent(weights), (_seen(weights),))),
+        unknown,
     )
 
 
@@ -246,12 +262,13 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
     spelling, frequent, seen, unknown = model.spelling, model.frequent, model.seen, model.unknown
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = frequent.value
+        known, weights = _unpacked(frequent.value)
+        (spelt_as,), (bits,) = _unpacked(spelling.value), _unpacked(seen.value)
         for batch in batches:
             keys = batch.column(0).to_numpy()
             words = Words(batch.column(1), _WORDS)
             codes, at = gram_codes(batch.column(1))
-            sums = np.concatenate([[0.0], np.cumsum(spelling.value[codes], dtype=np.float64)])
+            sums = np.concatenate([[0.0], np.cumsum(spelt_as[codes], dtype=np.float64)])
             spelt = sums[words.ends] - sums[words.starts]
             whole = sums[at[1:]] - sums[at[:-1]]
             local = whole - np.bincount(words.owners(), spelt, len(keys))
@@ -271,7 +288,7 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
                 local += np.bincount(owner[hit], weights[near[hit]], len(keys))
                 grams, owner, lacking = grams[~hit], owner[~hit], lacking[~hit]
             place = grams >> np.uint64(64 - SEEN_BITS)
-            maybe = (seen.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+            maybe = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
             local += np.bincount(owner[~maybe], lacking[~maybe], len(keys))
             grams, owner, lacking = grams[maybe], owner[maybe], lacking[maybe]
             order = np.argsort(owner, kind="stable")

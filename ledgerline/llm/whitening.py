@@ -120,11 +120,10 @@ def whiten(vectors: DataFrame, model: Whitening | None, name: str = "vector") ->
     kept = vectors.drop("whitened", "deviation")
     if model is None:
         return kept.withColumns({"whitened": F.lit(None).cast("array<double>"), "deviation": F.lit(None).cast("bigint")})
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<whitened:array<double>,deviation:bigint>")
     def turn(column: pa.Array) -> pa.Array:
-        own, there = shared.value, np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
+        own, there = model, np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
         x = matrix_of(column.take(pa.array(there))) if len(there) else np.zeros((0, len(own.sums)), np.int64)
         flat, width = own.project(x).astype(float).ravel(), len(own.variances)
         places = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * width, pa.int32()), pa.array(flat))
