@@ -28,11 +28,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     keyed = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("text_key"))
 
-    def rejected() -> DataFrame:
-        judged = judged_documents(keyed, read_table(spark, folder, "labels"))
+    def rejected(judged: DataFrame) -> DataFrame:
         return judged.where("not quality.keep").select(F.col("lang").alias("__lang"), F.col("text_key").alias("__key")).distinct()
 
-    bad = settled(spark, rejected)
+    bad = judged_documents(keyed, read_table(spark, folder, "labels"), rejected)
     same = docs["lang"].eqNullSafe(F.col("__lang")) & (F.xxhash64(docs["text"]) == F.col("__key"))
     return docs.join(small_side(bad), same, "left_anti")
 
