@@ -176,7 +176,8 @@ def revenue_forecast(payments: DataFrame, horizon: int = 6, half_life: float = 1
     may make a month negative. A month weighs half as much as one
     ``half_life`` months later, so that the trend follows recent growth, and
     the newest month weighs only the share of its days seen so far. Rows carry
-    the actual revenue (NULL for future months) and the fitted value.
+    the actual revenue (NULL for future months) and the fitted value. Without
+    a successful payment there are none.
     """
     paid = payments.where((F.col("status") == "success") & F.col("date").isNotNull())
     day = utc_date("date")
@@ -184,6 +185,8 @@ def revenue_forecast(payments: DataFrame, horizon: int = 6, half_life: float = 1
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"), F.max(day).alias("seen")
     )
     first, last, seen = monthly.agg(F.min("month"), F.max("month"), F.max("seen")).first()
+    if last is None:
+        return payments.sparkSession.createDataFrame([], "month date, actual_revenue double, forecast_revenue double")
     months = payments.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.add_months(F.lit(last), horizon), F.expr("interval 1 month"))).alias("month")
     )

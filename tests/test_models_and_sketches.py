@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import frame, ts
 from ledgerline import jobs
 from ledgerline.plans import accounts, approximate, models
-from ledgerline.schemas import COMPANIES, USERS
+from ledgerline.schemas import COMPANIES, SUBSCRIPTION_PAYMENTS, USERS
 
 AS_OF = jobs.SCORING_AS_OF
 
@@ -154,3 +154,9 @@ def test_revenue_forecast_uses_every_month(spark):
     rows = models.revenue_forecast(spark.createDataFrame(paid, "status string, date timestamp, amount double"), 1)
     got = {str(r.month)[:7]: r.actual_revenue for r in rows.collect()}
     assert got == {"2024-01": 10.0, "2024-02": 0.0, "2024-03": -5.0, "2024-04": 0.0, "2024-05": 40.0, "2024-06": None}
+
+
+def test_no_forecast_without_a_successful_payment(spark):
+    failed = frame(spark, SUBSCRIPTION_PAYMENTS, [{"subscription_payments_id": "p", "status": "failed"}])
+    got = models.revenue_forecast(failed)
+    assert got.columns == ["month", "actual_revenue", "forecast_revenue"] and got.count() == 0
