@@ -21,6 +21,7 @@ from ledgerline.plans import (
     accounts,
     approximate,
     churn,
+    disclosure,
     flows,
     history,
     incremental,
@@ -28,6 +29,7 @@ from ledgerline.plans import (
     models,
     production,
     quality,
+    replay,
     retention,
     revenue,
     staging,
@@ -513,6 +515,12 @@ def recurring_revenue_movements(spark: SparkSession, source_dir: str) -> DataFra
     return revenue.recurring_revenue_movements(current_subscriptions(spark, source_dir), prices, RENEWAL_AS_OF.date().replace(day=1))
 
 
+def charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful payments of each subscription against the prices agreed for it: lost revenue and refunds owed."""
+    prices = spark.read.parquet(f"{source_dir.rstrip('/')}/subscription_prices.parquet")
+    return revenue.charge_reconciliation(current_payments(spark, source_dir), prices)
+
+
 def payment_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current payments far from their subscription's median amount."""
     return revenue.payment_amount_outliers(current_payments(spark, source_dir))
@@ -724,6 +732,22 @@ def compact_raw_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.compact_raw_history(spark, _seeded(spark, source_dir))
 
 
+def account_data_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all that is known about each user's account for data access requests; the records it holds."""
+    return disclosure.account_data_export(spark, _attached(spark, source_dir))
+
+
+def replay_rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the export, then mend and load rejected lines whose fault is only one of form; counts per collection."""
+    lines, zones = _lines(spark, source_dir), new_zones(spark)
+    flows.ingest_collections(spark, lines, zones, BATCH_STAMP)
+    counts = replay.replay_rejected_lines(spark, zones)
+    found = lines.select("collection").distinct()
+    named = counts.withColumnRenamed("collection", "_name")
+    joined = found.join(named, F.col("collection").eqNullSafe(F.col("_name")), "left").drop("_name")
+    return joined.fillna(0, replay.COUNTS)
+
+
 # Sketches and graphs.
 
 

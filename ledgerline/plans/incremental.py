@@ -199,7 +199,7 @@ def append_drifting_documents(
     mapping = {**SHORT_TO_LONG, **KEY_FIELDS}
     reverse = {long: short for short, long in mapping.items()}
     own = lines.where(F.col("collection") == ent.collection).withColumn(
-        "_doc", F.try_parse_json(F.col("line"))
+        "_doc", documents.single_value(F.col("line"))
     )
     load = load_name(stamp, own)
     is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))

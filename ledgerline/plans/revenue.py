@@ -388,3 +388,44 @@ def recurring_revenue_movements(subscriptions: DataFrame, prices: DataFrame, las
         .where("_present > 0 or _before > 0")
         .select("month", "opening", "new_revenue", "expansion", "contraction", "churned", "closing")
     )
+
+
+def charge_reconciliation(payments: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each subscription was charged, compared with the price agreed at the time of each payment.
+
+    Prices and payments are put in one order of time, in which only prices
+    count: a payment's number is then that of the price due, and finds it by
+    an equality join. So a subscription with very many payments or prices is
+    spread over several tasks, and none are paired that don't belong together.
+    Differences of up to half a cent are rounding.
+    """
+    paid = payments.where(
+        F.col("subscription_payments_id").isNotNull()
+        & F.col("subscription_id").isNotNull()
+        & F.col("date").isNotNull()
+        & (F.col("status") == "success")
+        & (F.col("amount") >= 0)
+    ).select("subscription_id", F.col("date").alias("at"), F.lit(0).alias("agreed"), F.col("subscription_payments_id").alias("id"), "amount")
+    agreed = prices.where("subscription_id is not null and valid_from is not null and price is not null").select(
+        "subscription_id", F.col("valid_from").alias("at"), F.lit(1).alias("agreed"), F.lit(None).cast("string").alias("id"),
+        F.col("price").alias("amount"), "price_id",
+    )
+    events = paid.withColumn("price_id", F.lit(None).cast("bigint")).unionByName(agreed)
+    order = [F.col("at"), F.col("agreed").desc(), F.col("price_id"), F.col("amount"), F.col("id")]
+    numbered = stored(sequence_within_groups(events, ["subscription_id"], order, weight="agreed"))
+    due = numbered.where("agreed = 1").select(
+        F.col("subscription_id").alias("_sid"), F.col(POSITION).alias("_number"), F.col("amount").alias("price")
+    )
+    same = (F.col("subscription_id") == F.col("_sid")) & (F.col(POSITION) == F.col("_number"))
+    missing = F.col("price") - F.col("amount")
+    return (
+        numbered.where("agreed = 0")
+        .join(due, same, "left")
+        .groupBy("subscription_id")
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(F.col("price").isNull()).alias("unpriced"),
+            F.coalesce(F.sum(F.when(missing > 0.005, missing)), F.lit(0.0)).alias("undercharged"),
+            F.coalesce(F.sum(F.when(missing < -0.005, -missing)), F.lit(0.0)).alias("overcharged"),
+        )
+    )

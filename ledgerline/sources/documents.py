@@ -29,6 +29,9 @@ ISO_DATE_TIME = (
     r"(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
+# A JSON number and nothing else.
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("DOUBLE", "FLOAT")
 
@@ -42,6 +45,20 @@ def field_value(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, json_path(name), "variant")
 
 
+def single_value(line: Column) -> Column:
+    """The one JSON value that a line holds; NULL if it is blank, not valid JSON, or followed by anything else.
+
+    Spark's parser stops after the first value, so that of two documents in
+    one line the second would be lost. A mark put behind the line shows
+    whether the parser came that far.
+    """
+    mark = F.xxhash64(line).cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    # Inside a lambda the line is parsed once, though its value is used twice.
+    whole = F.filter(F.array(marked), lambda x: F.try_variant_get(x, "$[1]", "string") == mark)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
+
+
 def _kind(value: Column) -> Column:
     """Variant type name such as STRING, BIGINT, DECIMAL(3,1), ARRAY<...>,
     OBJECT<...> or VOID (JSON null); NULL when the value is absent."""
@@ -129,12 +146,12 @@ def parse_export(lines: DataFrame, line: str = "line", collection: str = "collec
     parts = []
     for ent in ENTITIES:
         own = lines.where(F.col(collection) == ent.collection).withColumn(
-            "_doc", F.try_parse_json(F.col(line))
+            "_doc", single_value(F.col(line))
         )
         parts.append(own.withColumn("_reason", document_problem(F.col("_doc"), ent)))
     unknown = lines.where(~F.col(collection).isin(known) | F.col(collection).isNull())
     parts.append(
-        unknown.withColumn("_doc", F.try_parse_json(F.col(line))).withColumn("_reason", F.lit(MALFORMED))
+        unknown.withColumn("_doc", single_value(F.col(line))).withColumn("_reason", F.lit(MALFORMED))
     )
     out = parts[0]
     for part in parts[1:]:
@@ -142,6 +159,44 @@ def parse_export(lines: DataFrame, line: str = "line", collection: str = "collec
     return out
 
 
+def unquoted(value: Column, dtype: T.DataType) -> Column:
+    """A variant value in which text became a number wherever ``dtype`` declares one that the text spells exactly.
+
+    Nested lists and objects are mended likewise; everything else stays as it is.
+    """
+    kind = _kind(value)
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.FloatType)):
+        text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        number = F.try_parse_json(text)
+        return F.when(text.rlike(JSON_NUMBER) & conforms(number, dtype), number).otherwise(value)
+    if isinstance(dtype, T.ArrayType):
+        items = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: unquoted(x, dtype.elementType))
+        return F.when(kind.startswith("ARRAY"), F.to_variant_object(items)).otherwise(value)
+    if isinstance(dtype, T.StructType):
+
+        def field(name: Column, inner: Column) -> Column:
+            out = inner
+            for f in dtype.fields:
+                if not isinstance(f.dataType, (T.StringType, T.TimestampType, T.BooleanType)):
+                    out = F.when(name == f.name, unquoted(inner, f.dataType)).otherwise(out)
+            return out
+
+        fields = F.transform_values(F.try_variant_get(value, "$", "map<string,variant>"), field)
+        return F.when(kind.startswith("OBJECT"), F.to_variant_object(fields)).otherwise(value)
+    return value
+
+
+def mended_records(doc: Column, ent: Entity) -> Column:
+    """The records of a parsed line that was rejected for its form only; NULL if it has another fault.
+
+    A list of objects gives each as a record, and quoted numbers are read as numbers.
+    """
+    listed = F.when(_kind(doc).startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>")).otherwise(F.array(doc))
+    records = F.transform(listed, lambda x: unquoted(x, ent.source_schema()))
+    good = (F.size(records) > 0) & F.forall(records, lambda x: document_problem(x, ent).isNull())
+    return F.when(good, records)
+
+
 def read_documents(parsed: DataFrame, ent: Entity, collection: str = "collection") -> DataFrame:
     """Good documents of one collection as entity rows (long names).
 
@@ -189,7 +244,7 @@ def read_collection(lines: DataFrame, ent: Entity, collection: str = "collection
     readable = F.coalesce(_kind(doc).startswith("OBJECT"), F.lit(False))
     for short, f in declared:
         readable = readable & conforms(field_value(doc, short), f.dataType)
-    own = lines.where(F.col(collection) == ent.collection).select(F.try_parse_json("line").alias("_doc"))
+    own = lines.where(F.col(collection) == ent.collection).select(single_value(F.col("line")).alias("_doc"))
     return own.where(readable).select(*[typed_value(doc, short, f.dataType).alias(f.name) for short, f in declared])
 
 
@@ -216,7 +271,7 @@ def infer_collection_schema(lines: DataFrame, collection: str = "collection", li
     integer; boolean, timestamp (ISO-8601 date-time text), array or struct if
     all are of that kind; string for other text, mixed kinds or no values.
     """
-    doc = F.try_parse_json(F.col(line))
+    doc = single_value(F.col(line))
     objects = lines.select(collection, doc.alias("_doc")).where(F.schema_of_variant("_doc").startswith("OBJECT"))
     fields = objects.select(
         collection, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")).alias("field", "_value")
@@ -264,7 +319,7 @@ def infer_nested_schema(lines: DataFrame) -> DataFrame:
     that of its items, an object's those of its fields by name. Mixed kinds
     give string where they meet, and so do paths without any value.
     """
-    whole = lines.select("collection", F.array().cast("array<string>").alias("path"), F.try_parse_json("line").alias("value"))
+    whole = lines.select("collection", F.array().cast("array<string>").alias("path"), single_value(F.col("line")).alias("value"))
     level = whole.where(_kind(F.col("value")).startswith("OBJECT"))
     found = []
     while True:

@@ -105,3 +105,11 @@ def test_reading_a_collection_ignores_undeclared_fields(spark):
     line = '{"Company_ID": "c1", "c": "Short", "company_name": "Long", "extraction_date": 5}'
     read = documents.read_collection(lines(spark, "Company", [line, "[]", None]), COMPANIES)
     assert [r.company_name for r in read.collect()] == ["Short"]
+
+
+def test_a_line_with_more_than_one_value_is_malformed(spark):
+    good, more = '{"User_ID": "a"}', ['{"User_ID": "b"}', ',{"User_ID": "b"}', " x", "}", "] x", ',"a"]']
+    lines = [good, f" {good}\t"] + [good + x for x in more]
+    parsed = documents.parse_export(spark.createDataFrame([("User", x) for x in lines], "collection string, line string"))
+    assert {r.line for r in parsed.where("_reason is null").collect()} == set(lines[:2])
+    assert {r._reason for r in parsed.collect()[2:]} == {"malformed"}

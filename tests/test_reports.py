@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from helpers import d, frame, ts
-from ledgerline.plans import churn, invoicing, production, quality, staging
+from ledgerline.plans import churn, invoicing, production, quality, revenue, staging
 from ledgerline.schemas import INVOICES, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS
 
 T1, T2 = ts("2024-09-01 02:00:00"), ts("2024-09-08 02:00:00")
@@ -133,3 +133,21 @@ def test_churn_counts_add_up_to_dated_valid_subscriptions(spark, data_root):
     assert totals == expected
     periods = production.derive_payment_periods(jobs.current_payments(spark, folder))
     assert periods.count() == jobs.current_payments(spark, folder).count()
+
+
+def test_charges_against_the_prices_of_their_time(spark):
+    def at(day):
+        return ts(f"2024-09-{day:02} 00:00:00")
+
+    paid = [("s", 1, 9.0), ("s", 5, 10.0), ("s", 6, 9.996), ("s", 10, 10.0), ("s", 12, 20.5), ("t", 1, 5.0), ("s", 12, None), ("s", 12, -1.0), (None, 12, 1.0)]
+    payments = frame(
+        spark,
+        SUBSCRIPTION_PAYMENTS,
+        [{"subscription_payments_id": str(i), "subscription_id": s, "date": at(d), "amount": a, "status": "success"} for i, (s, d, a) in enumerate(paid)]
+        + [{"subscription_payments_id": "f", "subscription_id": "u", "date": at(1), "amount": 1.0, "status": "failed"}],
+    )
+    # From the 10th on, two prices hold from the same instant: the later agreement counts.
+    agreed = [(1, "s", at(5), 10.0), (1, "s", at(5), 10.0), (3, "s", at(10), 20.0), (2, "s", at(10), 99.0), (4, "s", None, 1.0), (5, "s", at(11), None), (6, None, at(1), 1.0)]
+    prices = spark.createDataFrame(agreed, "price_id bigint, subscription_id string, valid_from timestamp, price double")
+    got = {tuple(r) for r in revenue.charge_reconciliation(payments, prices).collect()}
+    assert got == {("s", 5, 1, 10.0, 0.5), ("t", 1, 1, 0.0, 0.0)}
