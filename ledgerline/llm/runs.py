@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import attached, map_slices
@@ -106,10 +106,16 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame
     All rows and columns are kept; a text of which nothing is left is empty.
     See ``repeated_line_runs`` for what is deleted.
     """
-    spans = settled(documents.sparkSession, lambda: repeated_line_runs(documents, min_words))
-    kept = F.filter(
-        F.split("text", "\n"),
-        lambda line, i: ~F.exists(F.col("__found.spans"), lambda s: (s["start"] <= i) & (i < s["end"])),
-    )
+    found = settled(documents.sparkSession, lambda: repeated_line_runs(documents, min_words))
+    spans = F.array_sort(F.col("__found.spans"))
+    starts, ends = spans["start"], spans["end"]
+
+    def between(lines: Column) -> Column:
+        """The lines from each deleted range's end to the next one's start."""
+        first, last = F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.size(lines)))
+        return F.flatten(F.zip_with(first, last, lambda i, j: F.slice(lines, i + 1, j - i)))
+
+    # Inside a lambda the text is split once, not for each range.
+    kept = F.transform(F.array(F.split("text", "\n")), between)[0]
     text = F.when(F.col("__found").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return attached(documents, spans).withColumn("text", text).drop("__found")
+    return attached(documents, found).withColumn("text", text).drop("__found")

@@ -49,3 +49,11 @@ def test_three_short_lines_that_have_enough_words_together(documents):
     docs = {1: "first\n" + run + "\nend", 2: run, 3: "other\n" + run + "\nlast", 4: "five six\nseven eight nine"}
     got = {r.doc_id: r.text for r in delete_repeated_lines(documents(docs)).collect()}
     assert got == {1: docs[1], 2: "", 3: "other\nlast", 4: docs[4]}
+
+
+def test_many_ranges_in_one_text(documents):
+    same = [f"line {i} of those that both texts have" for i in range(20000)]
+    own = [f"own {i}" for i in range(20000)]
+    docs = {1: "\n".join(same[::-1]), 2: "\n".join(x for pair in zip(same, own) for x in pair)}
+    got = {r.doc_id: r.text for r in delete_repeated_lines(documents(docs)).collect()}
+    assert got == {1: docs[1], 2: "\n".join(own)}
