@@ -9,6 +9,7 @@ single machine.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_start, period_end, period_start, utc_date
+from ledgerline.session import stored
 
 CHURNED = ("cancelled", "terminated")
 
@@ -100,17 +102,26 @@ def _probability(df: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
 
-def churn_risk_scores(subscriptions: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
+def churn_risk_scores(subscriptions: DataFrame, payments: DataFrame, as_of: datetime, folds: int = 3) -> DataFrame:
     """Risk that each active subscription ends up cancelled or terminated.
 
     A logistic regression learns from current statuses (churned against
-    active) and payment history, then scores the active subscriptions.
+    active) and payment history. The subscriptions are dealt into ``folds``
+    by their id, and each fold is scored by a model of the others: a model
+    that had seen a subscription as active would rate its risk too low. Where
+    there are no others to learn from, the risk is NULL.
     """
-    features = subscription_features(subscriptions, payments, as_of)
-    model = _fit(_classifier(SUBSCRIPTION_FEATURES), features)
-    active = features.where(F.col("status") == "active")
-    scored = model.transform(active)
-    return scored.select("subscription_id", "company_id", _probability(scored).alias("churn_risk"))
+    features = stored(subscription_features(subscriptions, payments, as_of))
+    fold = F.pmod(F.xxhash64("subscription_id"), F.lit(folds))
+    scores = []
+    for k in range(folds):
+        others, active = features.where(fold != k), features.where((fold == k) & (F.col("status") == "active"))
+        if others.isEmpty():
+            scores.append(active.select("subscription_id", "company_id", F.lit(None).cast("double").alias("churn_risk")))
+            continue
+        scored = _fit(_classifier(SUBSCRIPTION_FEATURES), others).transform(active)
+        scores.append(scored.select("subscription_id", "company_id", _probability(scored).alias("churn_risk")))
+    return reduce(DataFrame.unionByName, scores)
 
 
 def payment_features(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import days_between, month_start, period_end, period_start, utc_date
@@ -112,8 +112,10 @@ def overdue_renewals(subscriptions: DataFrame, payments: DataFrame, as_of: datet
         & F.col("next_billing_date").isNotNull()
         & (F.col("next_billing_date") < cutoff)
     ).select("subscription_id", "company_id", "next_billing_date")
-    paid = payments.where(F.col("status") == "success").select(
-        F.col("subscription_id").alias("_sid"), F.col("date").alias("_paid")
+    paid = (
+        payments.where(F.col("status") == "success")
+        .groupBy(F.col("subscription_id").alias("_sid"))
+        .agg(F.max("date").alias("_paid"))
     )
     settled = (due["subscription_id"] == paid["_sid"]) & (paid["_paid"] >= due["next_billing_date"])
     open_ = due.join(paid, settled, "left_anti")
@@ -126,18 +128,29 @@ def payment_amount_outliers(payments: DataFrame) -> DataFrame:
     """Payments far from their subscription's median amount.
 
     An outlier has the opposite sign to a non-zero median, or an absolute
-    value above three times or below a third of the median's. The exact
-    median is a grouped aggregate joined back on the subscription, so a very
-    busy subscription is split by the adaptive skew join instead of sorting
-    its whole history in one window task.
+    value above three times or below a third of the median's. Equal amounts
+    of a subscription are counted before anything is sorted, and the median is
+    read where the running count passes the middle, so no task holds all the
+    amounts of a very busy subscription.
     """
     kept = payments.where(
         F.col("subscription_payments_id").isNotNull()
         & F.col("subscription_id").isNotNull()
         & F.col("amount").isNotNull()
     ).select("subscription_payments_id", "subscription_id", "amount")
-    medians = kept.groupBy(F.col("subscription_id").alias("_sid")).agg(
-        F.median("amount").alias("median_amount")
+    amounts = kept.groupBy("subscription_id", "amount").agg(F.count("*").alias("_n"))
+    running = sequence_within_groups(amounts, ["subscription_id"], [F.col("amount")], weight="_n")
+    totals = running.groupBy(F.col("subscription_id").alias("_total_sid")).agg(F.max(POSITION).alias("_total"))
+
+    def holds(place: str) -> Column:
+        return F.expr(place).between(F.col(POSITION) - F.col("_n") + 1, F.col(POSITION)).cast("int")
+
+    medians = (
+        running.join(totals, F.col("subscription_id") == F.col("_total_sid"))
+        .withColumn("_middle", holds("(_total + 1) div 2") + holds("_total div 2 + 1"))
+        .where("_middle > 0")
+        .groupBy(F.col("subscription_id").alias("_sid"))
+        .agg(F.sum(F.col("amount") * F.col("_middle") / 2).alias("median_amount"))
     )
     joined = kept.join(medians, kept["subscription_id"] == medians["_sid"], "inner")
     amount, median = F.col("amount"), F.col("median_amount")
@@ -212,16 +225,39 @@ def dunning_recovery(payments: DataFrame, days: int = 30) -> DataFrame:
     """Per UTC month of failed payments: how many a later success of the same
     subscription followed within ``days`` times 24 hours.
 
-    A time window over each subscription's payments finds the successes, so
-    failures and successes are never paired up. Without a subscription a
-    failure is never recovered. Payments without an id don't count.
+    Time is cut into spans of ``days``. A success within reach of a failure is
+    then either a later one of the same span or one early enough in the next,
+    so the first and the last success of each span decide, and payments are
+    never paired up or sorted. Without a subscription a failure is never
+    recovered. Payments without an id don't count.
     """
-    payments = payments.where(F.col("subscription_payments_id").isNotNull())
-    dated = payments.where(F.col("date").isNotNull() & F.col("status").isin("failed", "success"))
-    later = Window.partitionBy("subscription_id").orderBy(F.unix_micros("date")).rangeBetween(1, days * 86_400_000_000)
-    followed = F.coalesce(F.max(F.col("status") == "success").over(later), F.lit(False))
-    failures = dated.withColumn("_recovered", followed & F.col("subscription_id").isNotNull()).where(
-        F.col("status") == "failed"
+    reach = days * 86_400_000_000
+    at = F.unix_micros("date")
+    dated = payments.where(
+        F.col("subscription_payments_id").isNotNull() & F.col("date").isNotNull() & F.col("status").isin("failed", "success")
+    ).select("subscription_id", "status", "date", at.alias("_at"), (at - F.pmod(at, F.lit(reach))).alias("_span"))
+    none = F.lit(None).cast("bigint")
+    successes = (
+        dated.where("status = 'success' and subscription_id is not null")
+        .groupBy("subscription_id", "_span")
+        .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+        .select(
+            "subscription_id",
+            F.inline(
+                F.array(
+                    F.struct(F.col("_span"), F.col("_last"), none.alias("_next")),
+                    F.struct((F.col("_span") - reach).alias("_span"), none.alias("_last"), F.col("_first").alias("_next")),
+                )
+            ),
+        )
+        .groupBy("subscription_id", "_span")
+        .agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
+    )
+    followed = (F.col("_last") > F.col("_at")) | (F.col("_next") - F.col("_at") <= reach)
+    failures = (
+        dated.where("status = 'failed'")
+        .join(successes, ["subscription_id", "_span"], "left")
+        .withColumn("_recovered", F.coalesce(followed, F.lit(False)))
     )
     counts = failures.groupBy(_month()).agg(
         F.count(F.lit(1)).alias("failed"), F.count_if("_recovered").alias("recovered")
@@ -237,6 +273,10 @@ def monthly_recurring_revenue(subscriptions: DataFrame, prices: DataFrame, last_
     Its price in a month is the last one that holds before the month ends.
     Annual prices count a twelfth; a subscription without a price or billing
     cycle is counted as unpriced.
+
+    Prices are first reduced to the last one of each month and turned into
+    the stretches of months in which they hold, so a subscription's months
+    are never compared with all its prices.
     """
     ended = F.add_months(month_start("end_date"), -1)
     until = F.when(F.col("status") == "active", F.lit(last_month)).when(
@@ -246,19 +286,29 @@ def monthly_recurring_revenue(subscriptions: DataFrame, prices: DataFrame, last_
         subscriptions.where(F.col("subscription_id").isNotNull())
         .withColumns({"_from": month_start("start_date"), "_until": until})
         .where(F.col("_from") <= F.col("_until"))
-        .select(
-            "subscription_id", "subscription_type", "billing_period",
-            F.explode(F.sequence("_from", "_until", F.expr("interval 1 month"))).alias("month"),
-        )
+        .select("subscription_id", "subscription_type", "billing_period", "_from", "_until")
     )
     agreed = prices.where(F.col("valid_from").isNotNull() & F.col("price").isNotNull()).select(
-        F.col("subscription_id").alias("_sid"), F.struct("valid_from", "price_id", "price").alias("_agreed")
-    )
-    holds = (F.col("subscription_id") == F.col("_sid")) & (
-        utc_date("_agreed.valid_from") < F.add_months("month", 1)
-    )
+        F.col("subscription_id").alias("_sid"),
+        month_start(utc_date("valid_from")).alias("_valid"),
+        F.struct("valid_from", "price_id", "price").alias("_agreed"),
+    )
+    steps = (
+        running.join(agreed, (F.col("subscription_id") == F.col("_sid")) & (F.col("_valid") <= F.col("_until")), "left")
+        .groupBy(*running.columns, F.greatest("_valid", "_from").alias("_step"))
+        .agg(F.max("_agreed")["price"].alias("_price"))
+    )
+    own = Window.partitionBy("subscription_id").orderBy("_step")
+    last = F.coalesce(F.add_months(F.lead("_step").over(own), -1), F.col("_until"))
+    stretch = F.struct(F.col("_step").alias("_first"), last.alias("_last"), F.col("_price"))
+    before = F.struct(F.col("_from").alias("_first"), F.add_months("_step", -1).alias("_last"), F.lit(None).cast("double").alias("_price"))
+    unpriced = F.lag("_step").over(own).isNull() & (F.col("_step") > F.col("_from"))
     groups = ["month", "subscription_type", "billing_period"]
-    priced = running.join(agreed, holds, "left").groupBy("subscription_id", *groups).agg(F.max("_agreed")["price"].alias("_price"))
+    priced = (
+        steps.withColumn("_stretches", F.when(unpriced, F.array(before, stretch)).otherwise(F.array(stretch)))
+        .select("subscription_type", "billing_period", F.inline("_stretches"))
+        .withColumn("month", F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))))
+    )
     monthly = F.when(F.col("billing_period") == "annual", F.col("_price") / 12).when(
         F.col("billing_period") == "month", F.col("_price")
     )
