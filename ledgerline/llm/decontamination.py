@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +16,66 @@ from ledgerline.llm.words import ALPHANUMERIC, Words, byte_table
 from ledgerline.session import stored
 
 #: Benchmark text whose windows are held in memory at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 _TABLE = byte_table(ALPHANUMERIC, lower=True)
 SCHEMA = "doc_id bigint, text string, n_words bigint, spans array<struct<start:int,end:int>>, items array<string>"
 
 
-def _phrase(words: Words, first: int, n: int) -> bytes:
+def _phrase(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int, n: int) -> bytes:
     """``n`` words as compared: lower case, single spaces."""
-    return b" ".join(bytes(words.data[words.starts[i] : words.ends[i]]).lower() for i in range(first, first + n))
+    places = zip(starts[first : first + n].tolist(), ends[first : first + n].tolist())
+    return b" ".join(data[start:end].tobytes() for start, end in places).lower()
 
 
-def index_passages(items: list[tuple[str | None, str]], n: int) -> tuple[dict[int, np.ndarray], dict[bytes, set[str]]]:
-    """Hashes of the items' windows by length, and the items behind each exact window: none if they have no id."""
-    owners: dict[bytes, set[str]] = defaultdict(set)
-    found: dict[int, set[int]] = defaultdict(set)
+def index_passages(items: list[tuple[str | None, str]], n: int) -> tuple:
+    """The items' ids, the first word of each, their words (bytes, starts, ends), and their windows by length.
+
+    Windows are two arrays: sorted hashes, and the word that each window
+    begins with. So the index takes about five times the text it is of.
+    """
     words = Words(pa.array([text for _, text in items], pa.string()), _TABLE)
     lengths = np.minimum(words.counts(), n)
+    found = {}
     for length in np.unique(lengths[lengths > 0]).tolist():
         at, hashes = words.windows(length)
-        owner = np.searchsorted(words.first, at, "right") - 1
-        for first, value, item in zip(at.tolist(), hashes.tolist(), owner.tolist()):
-            if lengths[item] == length:
-                found[length].add(value)
-                owners[_phrase(words, first, length)].update({items[item][0]} - {None})
-    return {length: np.sort(np.array(list(v), np.uint64)) for length, v in found.items()}, dict(owners)
+        own = lengths[np.searchsorted(words.first, at, "right") - 1] == length
+        at, hashes = at[own], hashes[own]
+        order = np.argsort(hashes, kind="stable")
+        found[length] = hashes[order], at[order].astype(np.int32)
+    text = words.data, words.starts.astype(np.int32), words.ends.astype(np.int32)
+    return [item for item, _ in items], words.first, text, found
 
 
 class PassageSearch:
     """Finds indexed windows in texts; a table of hash prefixes rules out most places at once."""
 
-    def __init__(self, hashes: dict[int, np.ndarray], items: dict[bytes, set[str]]):
-        self.hashes, self.items, self.filters = hashes, items, {}
-        for length, values in hashes.items():
+    def __init__(self, items: list[str | None], first: np.ndarray, text: tuple, windows: dict[int, tuple]):
+        self.items, self.first, self.text, self.windows, self.filters = items, first, text, windows, {}
+        for length, (hashes, _) in windows.items():
             self.filters[length] = np.zeros(1 << 22, bool)
-            self.filters[length][values >> np.uint64(42)] = True
+            self.filters[length][hashes >> np.uint64(42)] = True
+        self.behind = lru_cache(1 << 14)(self._behind)
+
+    def _behind(self, length: int, value: int) -> dict[bytes, set[str]]:
+        """The exact windows with a hash, and the items that each is from: none if they have no id."""
+        hashes, places = self.windows[length]
+        low, high = (np.searchsorted(hashes, np.uint64(value), side) for side in ("left", "right"))
+        found: dict[bytes, set[str]] = defaultdict(set)
+        for place in places[low:high].tolist():
+            item = self.items[int(np.searchsorted(self.first, place, "right")) - 1]
+            found[_phrase(*self.text, place, length)].update({item} - {None})
+        return dict(found)
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """(first word, length, items) of each window that occurs, verified word by word."""
-        for length, known in self.hashes.items():
+        for length, (known, _) in self.windows.items():
             at, hashes = words.windows(length)
             maybe = np.flatnonzero(self.filters[length][hashes >> np.uint64(42)])
             near = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
-            for first in at[maybe[known[near] == hashes[maybe]]].tolist():
-                if (items := self.items.get(_phrase(words, first, length))) is not None:
+            same = maybe[known[near] == hashes[maybe]]
+            for first, value in zip(at[same].tolist(), hashes[same].tolist()):
+                phrase = _phrase(words.data, words.starts, words.ends, first, length)
+                if (items := self.behind(length, value).get(phrase)) is not None:
                     yield first, length, items
 
 
