@@ -18,8 +18,8 @@ from ledgerline.session import stored
 _TABLE = byte_table(SPACED, lower=True)
 #: A set of n shingles must share n / SHORT of them in its first prefix, and n / LONG in a longer one.
 SHORT, LONG = 20, 5
-#: Documents of one cluster that are compared with as many others at a time.
-BLOCK = 1024
+#: Documents of one cluster that are compared with as many others at a time, and their shingles.
+BLOCK, BLOCK_SHINGLES = 1024, 8 << 20
 #: Shared words that are compared at a time.
 COLUMNS = 4096
 
@@ -156,17 +156,19 @@ def _similar_pairs(
 def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
     """Add each document's ``block`` in its cluster, and the ``others`` it is compared with.
 
-    A cluster of up to ``BLOCK`` documents is one block. In a larger one,
-    sizes are put into bands, so that similar sets are in the same band or in
-    neighbouring ones, and a band with many documents is split by hash. A
+    A cluster of up to ``BLOCK`` documents and ``BLOCK_SHINGLES`` is one
+    block. In a larger one, sizes are put into bands, so that similar sets are
+    in the same band or in neighbouring ones, and a band with many documents,
+    or long ones, is split by hash. A
     block's own documents are compared when it meets the next block.
     """
     width = -math.log(percent / 100 - 1e-6)
     band = F.floor(F.log("size") / width).cast("int") + 1
-    counts = clusters.groupBy("cluster", band.alias("band")).agg(F.count("*").alias("n"))
-    parts = counts.groupBy("cluster").agg(F.ceil(F.max("n") / BLOCK).cast("int").alias("parts"), F.sum("n").alias("n"))
+    load = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    counts = clusters.groupBy("cluster", band.alias("band")).agg(load.alias("load"))
+    parts = counts.groupBy("cluster").agg(F.ceil(F.max("load")).cast("int").alias("parts"), F.sum("load").alias("load"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    alone = F.col("n") <= BLOCK
+    alone = F.col("load") <= 1
     near = F.sequence((band - 1) * F.col("parts"), (band + 2) * F.col("parts") - 1)
     return (
         clusters.join(parts, "cluster")

@@ -27,9 +27,10 @@ def brute(docs, shingle, percent):
     return {i: (len(sets[i]), root(i)) for i in docs}
 
 
-@pytest.mark.parametrize("shingle, percent, block", [(3, 90, 512), (5, 80, 4)])
-def test_groups_equal_a_comparison_of_all_pairs(documents, monkeypatch, shingle, percent, block):
+@pytest.mark.parametrize("shingle, percent, block, shingles", [(3, 90, 512, 1 << 20), (5, 80, 4, 1 << 20), (5, 80, 512, 400)])
+def test_groups_equal_a_comparison_of_all_pairs(documents, monkeypatch, shingle, percent, block, shingles):
     monkeypatch.setattr(similar, "BLOCK", block)
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", shingles)
     monkeypatch.setattr(similar, "COLUMNS", 64)
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(300)]
