@@ -138,25 +138,14 @@ def parse_export(lines: DataFrame, line: str = "line", collection: str = "collec
 
     Adds ``_doc`` (the variant) and ``_reason`` (NULL for a good line,
     ``malformed`` or ``wrong_type`` otherwise); other columns pass through.
-    Each collection's lines are checked in their own projection, which keeps
-    every generated expression small; lines of an unknown collection are
-    malformed.
+    All collections are checked in one pass over the lines, each line by its
+    own collection's fields; lines of an unknown collection are malformed.
     """
-    known = [e.collection for e in ENTITIES]
-    parts = []
+    reason = F.when(F.col(collection).isNull(), F.lit(MALFORMED))
     for ent in ENTITIES:
-        own = lines.where(F.col(collection) == ent.collection).withColumn(
-            "_doc", single_value(F.col(line))
-        )
-        parts.append(own.withColumn("_reason", document_problem(F.col("_doc"), ent)))
-    unknown = lines.where(~F.col(collection).isin(known) | F.col(collection).isNull())
-    parts.append(
-        unknown.withColumn("_doc", single_value(F.col(line))).withColumn("_reason", F.lit(MALFORMED))
-    )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        reason = reason.when(F.col(collection) == ent.collection, document_problem(F.col("_doc"), ent))
+    parsed = lines.withColumn("_doc", single_value(F.col(line)))
+    return parsed.withColumn("_reason", reason.otherwise(F.lit(MALFORMED)))
 
 
 def unquoted(value: Column, dtype: T.DataType) -> Column:
