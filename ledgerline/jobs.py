@@ -788,8 +788,7 @@ def account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _raw_stream(spark: SparkSession, source_dir: str, ent) -> DataFrame:
     prepare_session(spark)
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{ent.raw_table}.parquet").schema
-    stream = streams.read_stream(spark, source_dir, schema, f"{ent.raw_table}.parquet")
+    stream = streams.read_table_stream(spark, source_dir, ent.raw_table)
     return stream.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ent.schema.fields])
 
 

@@ -8,40 +8,33 @@ the query running.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerline.functions import calendar_year, null_unless_in, sunday_week, utc_date
-from ledgerline.operators import version_order
-from ledgerline.plans import flows, staging
-from ledgerline.session import shared_dir
+from ledgerline.functions import null_unless_in, utc_date
+from ledgerline.operators import latest_per_key, version_order
+from ledgerline.plans import churn, flows, staging
 from ledgerline.plans.incremental import merge_by_key, write_keyed_table
 from ledgerline.schemas import (
     ENTITIES,
     PAYMENT_STATUSES,
     SUBSCRIPTION_PAYMENTS,
-    SUBSCRIPTION_STATUSES,
     SUBSCRIPTIONS,
     Entity,
 )
-from ledgerline.sources.tables import Zones, ensure_table, table_exists
+from ledgerline.sources.tables import Zones, ensure_table, replace_table, table_exists
 
 DEFAULT_TRIGGER = {"availableNow": True}
-
-
-# Executors run this module's helpers inside tasks; shipping them by value
-# means the executors' Python need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: State in RocksDB, within a fixed share of memory, so that it may outgrow the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def read_stream(
@@ -61,8 +54,24 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet table ``name`` of ``folder``, be it one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}"
+    # A stream takes a plain path for a folder; a pattern may name a file as well.
+    return read_stream(spark, f"{path}[.]parquet", spark.read.parquet(f"{path}.parquet").schema)
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    """Start a query that keeps its state on the executors' disks; an older checkpoint goes on as it began."""
+    conf = SparkSession.active().conf
+    before = {key: conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        conf.set(key, value)
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 # Latest version per key, upserted into a keyed table.
@@ -98,124 +107,34 @@ def latest_versions_stream(
     return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
 
 
-# Reports over the current versions, kept up to date with signed deltas.
-
-
-def _present(v) -> bool:
-    return v is not None and not (isinstance(v, float) and pd.isna(v)) and v is not pd.NaT
-
-
-def _rank(values: Sequence) -> tuple:
-    """Ordering of a version: each value NULL-lowest, in column order."""
-    return tuple((1, v) if _present(v) else (0, 0) for v in values)
+# Reports over the current versions.
 
 
-def _newest_row(pdf: pd.DataFrame, order: list[str]) -> tuple | None:
-    """The greatest row of a batch under column-by-column, NULL-lowest order:
-    a stable sort with NULLs first, then the last row."""
-    if pdf.empty:
-        return None
-    ranked = pdf[order].sort_values(order, na_position="first", kind="mergesort")
-    return tuple(v if _present(v) else None for v in ranked.astype(object).iloc[-1])
-
-
-def version_deltas(
-    stream: DataFrame, ent: Entity, emit: Sequence[str]
-) -> DataFrame:
-    """Per key, follow the newest version across micro-batches and emit the
-    ``emit`` columns of the version it replaces with delta -1 and of the new
-    version with delta +1. A late, older row emits nothing.
-
-    The per-key state is the newest version itself, kept in Spark's state
-    store (``applyInPandasWithState``), so a replayed micro-batch re-emits
-    the same deltas.
-    """
-    columns = ent.columns
-    order = version_order(stream.select(*columns), ent.key, tie_break=ent.version_columns)
-    state_schema = T.StructType([ent.schema[c] for c in order])
-    emit_fields = [ent.schema[c] for c in emit]
-    out_schema = T.StructType(emit_fields + [T.StructField("delta", T.LongType())])
-    positions = [order.index(c) for c in emit]
-
-    def follow(key: tuple, batches, state: GroupState):
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in batches:
-            candidate = _newest_row(pdf, order)
-            if candidate is not None and (best is None or _rank(candidate) > _rank(best)):
-                best = candidate
-        if best is None or (old is not None and _rank(best) == _rank(old)):
-            return
-        state.update(best)
-        rows = []
-        if old is not None:
-            rows.append([old[i] for i in positions] + [-1])
-        rows.append([best[i] for i in positions] + [1])
-        yield pd.DataFrame(rows, columns=list(emit) + ["delta"])
-
-    return stream.select(*columns).groupBy(ent.key).applyInPandasWithState(
-        follow, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def versioned_report_writer(
+def current_report_stream(
+    stream: DataFrame,
+    ent: Entity,
+    report: Callable[[DataFrame], DataFrame],
     table: str,
-    groups: Callable[[DataFrame], list],
-    measures: dict[str, Callable[[DataFrame], F.Column]],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping a report of signed counts.
-
-    Snapshot ``b`` of the report is snapshot ``b-1`` plus the deltas of
-    batch ``b``, stored as partition ``batch_id=b``; a replayed batch
-    rewrites the same partition from the same inputs. ``members`` counts
-    every row a group holds, whatever its measures.
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` at what ``report`` gives for the current version of every key.
+
+    The versions are the state of a streaming aggregation, so a late, older
+    row changes nothing. Each micro-batch replaces the report as a whole,
+    counted from all current versions; a replayed one stores the same again.
     """
 
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        shared_dir(spark)
-        keyed = deltas.select(*groups(deltas), *[m(deltas).alias(n) for n, m in measures.items()],
-                              F.col("delta").alias("members"))
-        names = [c for c in keyed.columns if c not in measures and c != "members"]
-        change = keyed.groupBy(*names).agg(
-            *[F.sum(n).alias(n) for n in measures], F.sum("members").alias("members")
-        )
-        if table_exists(spark, table):
-            stored = spark.table(table)
-            previous = stored.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).first()[0]
-            if previous is not None:
-                base = stored.where(F.col("batch_id") == previous).drop("batch_id")
-                change = base.unionByName(change)
-        snapshot = change.groupBy(*names).agg(
-            *[F.sum(n).cast("bigint").alias(n) for n in measures],
-            F.sum("members").cast("bigint").alias("members"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # The snapshot reads the table it is written to; a reliable checkpoint
-        # in the shared folder detaches it from the stored partitions first.
-        snapshot = snapshot.checkpoint()
-        if not table_exists(spark, table):
-            snapshot.write.format("parquet").partitionBy("batch_id").saveAsTable(table.replace("`", ""))
-        else:
-            mode_key = "spark.sql.sources.partitionOverwriteMode"
-            previous_mode = spark.conf.get(mode_key)
-            spark.conf.set(mode_key, "dynamic")
-            try:
-                snapshot.write.insertInto(table.replace("`", ""), overwrite=True)
-            finally:
-                spark.conf.set(mode_key, previous_mode)
-            for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-                older = int(row[0].split("=", 1)[1])
-                if older < batch_id - 1:
-                    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch_id={older})")
+    def write(current: DataFrame, batch_id: int) -> None:
+        replace_table(report(current), table)
 
-    return write
+    newest = latest_per_key(stream.select(*ent.columns), ent.key, tie_break=ent.version_columns)
+    return _start(newest.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
 
 def read_report(spark: SparkSession, table: str) -> DataFrame:
-    """The newest snapshot of a versioned report, groups still holding rows."""
-    stored = spark.table(table)
-    newest = stored.select(F.max("batch_id")).scalar()
-    return stored.where((F.col("batch_id") == newest) & (F.col("members") > 0)).drop("batch_id", "members")
+    """The report as of the last micro-batch."""
+    return spark.table(table)
 
 
 def weekly_churn_stream(
@@ -227,23 +146,11 @@ def weekly_churn_stream(
     status) count and into its new one; groups whose counts fall to zero but
     still hold a subscription remain.
     """
-    deltas = version_deltas(stream, SUBSCRIPTIONS, ["start_date", "status"]).where(
-        F.col("start_date").isNotNull()
-    )
-    status = null_unless_in("status", SUBSCRIPTION_STATUSES)
-    writer = versioned_report_writer(
-        table,
-        lambda df: [
-            calendar_year(utc_date("start_date")).alias("year"),
-            sunday_week(utc_date("start_date")).alias("week"),
-        ],
-        {
-            "total_new_subscriptions": lambda df: F.when(status == "active", F.col("delta")).otherwise(0),
-            "total_cancelled_subscriptions": lambda df: F.when(status == "cancelled", F.col("delta")).otherwise(0),
-            "total_terminated_subscriptions": lambda df: F.when(status == "terminated", F.col("delta")).otherwise(0),
-        },
-    )
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
+
+    def report(current: DataFrame) -> DataFrame:
+        return churn.weekly_churn(current.withColumn("start_date", utc_date("start_date")))
+
+    return current_report_stream(stream, SUBSCRIPTIONS, report, table, checkpoint, trigger)
 
 
 def daily_payment_status_stream(
@@ -251,17 +158,14 @@ def daily_payment_status_stream(
 ) -> StreamingQuery:
     """Keep daily payment counts by current status up to date; a pending
     payment later seen as success moves between counts."""
-    deltas = version_deltas(stream, SUBSCRIPTION_PAYMENTS, ["date", "status"]).where(
-        F.col("date").isNotNull()
-    )
-    status = null_unless_in("status", PAYMENT_STATUSES)
-    measures = {
-        s: (lambda s: lambda df: F.when(status == s, F.col("delta")).otherwise(0))(s)
-        for s in PAYMENT_STATUSES
-    }
-    measures["invalid"] = lambda df: F.when(status.isNull(), F.col("delta")).otherwise(0)
-    writer = versioned_report_writer(table, lambda df: [utc_date("date").alias("day")], measures)
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
+
+    def report(current: DataFrame) -> DataFrame:
+        status = null_unless_in("status", PAYMENT_STATUSES)
+        counts = [F.count_if(status == s).alias(s) for s in PAYMENT_STATUSES]
+        dated = current.where(F.col("date").isNotNull())
+        return dated.groupBy(utc_date("date").alias("day")).agg(*counts, F.count_if(status.isNull()).alias("invalid"))
+
+    return current_report_stream(stream, SUBSCRIPTION_PAYMENTS, report, table, checkpoint, trigger)
 
 
 # Append-only streams.
@@ -343,6 +247,7 @@ def ingest_counts(spark: SparkSession, zones: Zones) -> DataFrame:
 
 
 __all__ = [
+    "current_report_stream",
     "daily_payment_status_stream",
     "ingest_counts",
     "ingest_stream",
@@ -350,7 +255,6 @@ __all__ = [
     "latest_versions_stream",
     "read_report",
     "read_stream",
-    "version_deltas",
-    "versioned_report_writer",
+    "read_table_stream",
     "weekly_churn_stream",
 ]

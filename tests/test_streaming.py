@@ -93,3 +93,17 @@ def test_ingest_stream_loads_each_line_once(spark, tmp_path, zones):
     assert sorted(r.user_id for r in users.collect()) == ["u1", "u2"]
     assert users.select("extraction_date").distinct().count() == 2
     assert spark.table(zones.raw_table("rejects")).count() == 1
+
+
+def _in_two_files(spark, folder, ent, rows):
+    frame(spark, ent, rows).repartition(2).write.parquet(f"{folder}/{ent.raw_table}.parquet")
+
+
+def test_daily_payments_stream_from_a_table_of_several_files(spark, tmp_path):
+    from ledgerline import jobs
+
+    day, stamp = ts("2024-03-01 10:00:00"), ts("2024-09-01 02:00:00")
+    rows = [{"subscription_payments_id": f"p{i}", "date": day, "status": "success", "extraction_date": stamp} for i in range(4)]
+    _in_two_files(spark, tmp_path, SUBSCRIPTION_PAYMENTS, rows)
+    got = jobs.stream_daily_payment_status(spark, str(tmp_path)).drop("day").collect()
+    assert [tuple(r) for r in got] == [(0, 4, 0, 0)]
