@@ -837,8 +837,7 @@ def stream_invoice_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_ingest_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export lines ingested as a stream; loaded and rejected counts per collection."""
     prepare_session(spark)
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/export_lines.parquet").schema
-    lines = streams.read_stream(spark, source_dir, schema, "export_lines.parquet").select("collection", "line")
+    lines = streams.read_table_stream(spark, source_dir, "export_lines").select("collection", "line")
     root, run = _run_folder(spark)
     zones = Zones.create(spark, root, f"ll_{run}")
     streams.ingest_stream(lines, zones, f"{root}/checkpoints/ingest").awaitTermination()

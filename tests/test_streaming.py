@@ -107,3 +107,13 @@ def test_daily_payments_stream_from_a_table_of_several_files(spark, tmp_path):
     _in_two_files(spark, tmp_path, SUBSCRIPTION_PAYMENTS, rows)
     got = jobs.stream_daily_payment_status(spark, str(tmp_path)).drop("day").collect()
     assert [tuple(r) for r in got] == [(0, 4, 0, 0)]
+
+
+def test_export_lines_stream_from_a_table_of_several_files(spark, tmp_path):
+    from ledgerline import jobs
+
+    # Made-up export lines for the test.
+    rows = [("User", f'{{"User_ID": "u{i}", "email": "a@x.test"}}') for i in range(4)]
+    spark.createDataFrame(rows, "collection string, line string").repartition(2).write.parquet(f"{tmp_path}/export_lines.parquet")
+    counts = {r.collection: (r.loaded, r.rejected) for r in jobs.stream_ingest_export_lines(spark, str(tmp_path)).collect()}
+    assert counts["User"] == (4, 0) and counts["Company"] == (0, 0)
