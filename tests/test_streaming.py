@@ -117,3 +117,12 @@ def test_export_lines_stream_from_a_table_of_several_files(spark, tmp_path):
     spark.createDataFrame(rows, "collection string, line string").repartition(2).write.parquet(f"{tmp_path}/export_lines.parquet")
     counts = {r.collection: (r.loaded, r.rejected) for r in jobs.stream_ingest_export_lines(spark, str(tmp_path)).collect()}
     assert counts["User"] == (4, 0) and counts["Company"] == (0, 0)
+
+
+def test_invoice_items_stream_from_a_table_of_several_files(spark, tmp_path):
+    from ledgerline import jobs
+    from ledgerline.schemas import INVOICES
+
+    rows = [{"invoice_id": f"i{n}", "list_of_items": [("a", 1, 1.0), ("b", 2, 1.0)]} for n in range(4)]
+    _in_two_files(spark, tmp_path, INVOICES, rows)
+    assert jobs.stream_invoice_items(spark, str(tmp_path)).count() == 8
