@@ -126,3 +126,12 @@ def test_invoice_items_stream_from_a_table_of_several_files(spark, tmp_path):
     rows = [{"invoice_id": f"i{n}", "list_of_items": [("a", 1, 1.0), ("b", 2, 1.0)]} for n in range(4)]
     _in_two_files(spark, tmp_path, INVOICES, rows)
     assert jobs.stream_invoice_items(spark, str(tmp_path)).count() == 8
+
+
+def test_weekly_churn_stream_from_a_table_of_several_files(spark, tmp_path):
+    from ledgerline import jobs
+
+    start, stamp = ts("2024-01-07 10:00:00"), ts("2024-09-01 02:00:00")
+    rows = [{"subscription_id": f"s{i}", "status": "active", "start_date": start, "extraction_date": stamp} for i in range(4)]
+    _in_two_files(spark, tmp_path, SUBSCRIPTIONS, rows)
+    assert [tuple(r) for r in jobs.stream_weekly_churn(spark, str(tmp_path)).collect()] == [(2024, 1, 4, 0, 0)]
