@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import stored
 
 POSITION = "_position"
+LAST = "_is_last"
 
 
 def sequence_within_groups(
@@ -29,12 +30,14 @@ def sequence_within_groups(
     weight: str | None = None,
     partitions: int | None = None,
     sums: Sequence[str] = (),
+    last: bool = False,
 ) -> DataFrame:
     """Add, for each row, the running total of ``weight`` (1 per row by
     default) over its key group in ``order`` as ``_position``, and for each
     column in ``carry`` the value on the previous row of the group as
     ``_prev_<column>`` (NULL on a group's first row). Each column in ``sums``,
-    a decimal or whole number, gives its running total as ``_sum_<column>``. NULL keys form one
+    a decimal or whole number, gives its running total as ``_sum_<column>``.
+    ``last`` adds whether a row is its group's last, as ``_is_last``. NULL keys form one
     group. ``order`` must be a total order within a group for positions to
     be deterministic. ``partitions`` fixes the number of range partitions;
     by default adaptive execution chooses it from the data size.
@@ -70,9 +73,10 @@ def sequence_within_groups(
             F.col("key").alias("_key"),
             F.sum("total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
             F.lag("row").over(earlier).alias("_row"),
+            F.lead(F.lit(True), 1, False).over(earlier).alias("_goes_on"),
             *[F.sum(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_before{name}") for name in running],
         )
-        .where("_before is not null")
+        .where("_before is not null or _goes_on" if last else "_before is not null")
     )
     joined = numbered.join(edges, (F.col("_part") == F.col("_edge")) & (group == F.col("_key")), "left")
     return joined.select(
@@ -80,4 +84,5 @@ def sequence_within_groups(
         (F.col(POSITION) + F.coalesce("_before", F.lit(0))).alias(POSITION),
         *[F.when(F.col("_follows"), F.col(f"_prev_{c}")).otherwise(F.col("_row")[c]).alias(f"_prev_{c}") for c in carry],
         *[(F.col(name) + F.coalesce(f"_before{name}", F.lit(0))).alias(name) for name in running],
+        *([(F.col("_last") & ~F.coalesce("_goes_on", F.lit(False))).alias(LAST)] if last else []),
     )

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import utc_date
-from ledgerline.operators.sequence import POSITION, sequence_within_groups
+from ledgerline.operators.sequence import LAST, POSITION, sequence_within_groups
 from ledgerline.plans import flows, production, staging
 from ledgerline.plans.history import source_deletions
 from ledgerline.schemas import (
@@ -177,12 +178,11 @@ def compacted_history(raw: DataFrame, ent: Entity) -> DataFrame:
     """
     others = [c for c in ent.columns if c not in (ent.key, EXTRACTION_DATE)]
     load = F.col(LOAD) if LOAD in raw.columns else F.lit(None).cast("string")
-    rows = raw.groupBy(*ent.columns).agg(F.max(load).alias(LOAD)).withColumn("_state", F.struct(*others))
+    rows = raw.groupBy(*ent.columns).agg(F.max(load).alias(LOAD))
     order = [F.col(c).asc_nulls_first() for c in (EXTRACTION_DATE, *others)]
-    ordered = stored(sequence_within_groups(rows, [ent.key], order, carry=["_state"]))
-    newest = ordered.groupBy(F.col(ent.key).alias("_key")).agg(F.max(POSITION).alias("_last"))
-    stays = (F.col(POSITION) == 1) | (F.col(POSITION) == F.col("_last")) | ~F.col("_state").eqNullSafe(F.col("_prev__state"))
-    return ordered.join(newest, F.col(ent.key).eqNullSafe(F.col("_key"))).where(stays).select(*ent.columns, LOAD)
+    ordered = sequence_within_groups(rows, [ent.key], order, carry=others, last=True)
+    changed = ~reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in others])
+    return ordered.where((F.col(POSITION) == 1) | F.col(LAST) | changed).select(*ent.columns, LOAD)
 
 
 def compact_raw_history(spark: SparkSession, zones: Zones) -> DataFrame:

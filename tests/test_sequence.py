@@ -57,6 +57,13 @@ def test_empty_input(spark):
     assert sequence_within_groups(df, ["k"], [F.col("t").asc()], carry=["t"]).count() == 0
 
 
+def test_marks_the_last_row_of_each_group_across_partitions(spark):
+    df = spark.createDataFrame(_rows(5, 500), "k string, k2 string, t long, v string, w long")
+    got = sequence_within_groups(df, ["k"], [F.col("t").asc()], partitions=6, last=True)
+    newest = {r.t for r in df.groupBy("k").agg(F.max("t").alias("t")).collect()}
+    assert {r.t for r in got.where("_is_last").collect()} == newest
+
+
 def test_tasks_do_not_need_the_package_installed(tmp_path):
     import os
     import subprocess
