@@ -7,8 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import flows, staging
-from ledgerline.schemas import COMPANIES, ENTITIES, INVOICES, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, USERS, Entity
+from ledgerline.operators import latest_per_key
+from ledgerline.plans import flows
+from ledgerline.schemas import (
+    COMPANIES,
+    ENTITIES,
+    EXTRACTION_DATE,
+    INVOICES,
+    SUBSCRIPTION_PAYMENTS,
+    SUBSCRIPTIONS,
+    USERS,
+    Entity,
+)
 from ledgerline.session import stored
 from ledgerline.sources.raw import conform
 from ledgerline.sources.tables import Zones, replace_table
@@ -17,6 +27,19 @@ from ledgerline.sources.tables import Zones, replace_table
 ACCOUNT = "account_id"
 
 
+def current_references(raw: DataFrame, ent: Entity, reference: str) -> DataFrame:
+    """(record_id, reference) of the current version of every non-NULL key.
+
+    Versions are compared column by column, so the newest one also has the
+    greatest values up to ``reference``. Columns after it, such as an
+    invoice's lists, can't change the result and aren't shuffled.
+    """
+    compared = ent.version_columns[: ent.version_columns.index(reference) + 1]
+    versions = raw.where(F.col(ent.key).isNotNull()).select(ent.key, EXTRACTION_DATE, *compared)
+    current = latest_per_key(versions, ent.key, tie_break=compared)
+    return current.select(F.col(ent.key).alias("record_id"), F.col(reference).alias("_reference"))
+
+
 def account_records(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """For each raw table, (record_id, account_id) of the records that belong to a user's account.
 
@@ -26,9 +49,8 @@ def account_records(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """
 
     def owned(ent: Entity, reference: str, owners: DataFrame) -> DataFrame:
-        current = staging.stage_entity(raw[ent.name], ent).where(F.col(ent.key).isNotNull())
         own = owners.select(F.col("record_id").alias("_owner"), ACCOUNT)
-        found = current.select(F.col(ent.key).alias("record_id"), F.col(reference).alias("_reference"))
+        found = current_references(raw[ent.name], ent, reference)
         return stored(found.join(own, F.col("_reference") == F.col("_owner")).select("record_id", ACCOUNT))
 
     key = F.col(USERS.key)

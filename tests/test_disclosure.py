@@ -32,3 +32,16 @@ def test_all_versions_go_to_the_current_owner(spark, zones):
     companies = spark.table(disclosure.export_table(zones, COMPANIES))
     assert companies.columns == [*COMPANIES.columns, disclosure.ACCOUNT]
     assert {(r.owner, r.account_id) for r in companies.collect()} == {("a", "b"), ("b", "b")}
+
+
+def test_current_owners_are_found_without_the_lists_of_invoices(spark):
+    rows = [
+        {"invoice_id": "i", "company_id": c, "list_of_items": items, "extraction_date": d}
+        for c, items, d in (("x", None, NEW), ("y", None, NEW), ("x", [("z", 9, 9.0)], NEW), ("z", None, OLD), ("z", None, None))
+    ]
+    raw = frame(spark, INVOICES, [*rows, {"invoice_id": None, "company_id": "x"}, {"invoice_id": "j", "extraction_date": OLD}])
+    found = disclosure.current_references(raw, INVOICES, "company_id")
+    assert {tuple(r) for r in found.collect()} == {("i", "y"), ("j", None)}
+    plan = found._jdf.queryExecution().optimizedPlan()
+    aggregate = next(line for line in plan.toString().splitlines() if "Aggregate" in line)
+    assert "company_id" in aggregate and "list_of_items" not in aggregate
