@@ -10,6 +10,7 @@ folder and return the stored table as read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ from ledgerline.schemas import (
     SUBSCRIPTION_PAYMENTS,
     SUBSCRIPTIONS,
     USERS,
+    Entity,
 )
 from ledgerline.session import prepare_session, shared_dir
 from ledgerline.sources import documents
@@ -611,10 +613,10 @@ def _attached(spark: SparkSession, source_dir: str) -> Zones:
     return zones
 
 
-def _seeded(spark: SparkSession, source_dir: str) -> Zones:
+def _seeded(spark: SparkSession, source_dir: str, entities: Sequence[Entity] = ENTITIES) -> Zones:
     prepare_session(spark)
     zones = new_zones(spark)
-    flows.seed_raw_history(spark, zones, source_dir)
+    flows.seed_raw_history(spark, zones, source_dir, entities)
     return zones
 
 
@@ -673,7 +675,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_subscriptions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build production subscriptions from the raw history, then merge the
     export's subscription documents stamped 2024-09-29 02:00 UTC."""
-    zones = _seeded(spark, source_dir)
+    zones = _seeded(spark, source_dir, [SUBSCRIPTIONS])
     current = production.publish_subscriptions(spark.table(zones.raw_table(SUBSCRIPTIONS.name)))
     incremental.write_keyed_table(current, zones.production_table(SUBSCRIPTIONS.name), SUBSCRIPTIONS.key)
     return incremental.upsert_subscriptions_incremental(
@@ -684,7 +686,7 @@ def upsert_subscriptions_incremental(spark: SparkSession, source_dir: str) -> Da
 def upsert_payments_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build production payments from the raw history, then merge the
     export's payment documents stamped 2024-09-29 02:00 UTC."""
-    zones = _seeded(spark, source_dir)
+    zones = _seeded(spark, source_dir, [SUBSCRIPTION_PAYMENTS])
     current = production.publish_subscription_payments(
         spark.table(zones.raw_table(SUBSCRIPTION_PAYMENTS.name))
     )

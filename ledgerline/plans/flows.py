@@ -9,7 +9,7 @@ failed step leaves every earlier table readable and later steps do not run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -85,14 +85,16 @@ def attach_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> No
             )
 
 
-def seed_raw_history(spark: SparkSession, zones: Zones, source_dir: str) -> None:
-    """Copy existing raw history files into writable raw tables, so that new
-    batches can be appended to them."""
+def seed_raw_history(
+    spark: SparkSession, zones: Zones, source_dir: str, entities: Sequence[Entity] = ENTITIES
+) -> None:
+    """Copy existing raw history files of ``entities`` into writable raw
+    tables, so that new batches can be appended to them."""
     def copy(ent: Entity) -> None:
         df = spark.read.parquet(f"{source_dir.rstrip('/')}/{ent.raw_table}.parquet")
         replace_table(conform(df, ent), zones.raw_table(ent.name))
 
-    run_together([lambda ent=ent: copy(ent) for ent in ENTITIES])
+    run_together([lambda ent=ent: copy(ent) for ent in entities])
 
 
 def append_together(rows: dict[str, DataFrame], run: str) -> None:

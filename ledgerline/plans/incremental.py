@@ -21,6 +21,7 @@ from ledgerline.plans import production
 from ledgerline.plans.flows import REJECTS_TABLE_SCHEMA, batch_stamp, load_name, stamp_literal
 from ledgerline.plans.staging import stage_entity
 from ledgerline.schemas import EXTRACTION_DATE, KEY_FIELDS, SHORT_TO_LONG, SUBSCRIPTION_PAYMENTS, SUBSCRIPTIONS, Entity
+from ledgerline.session import stored
 from ledgerline.sources import documents
 from ledgerline.sources.tables import (
     LOAD,
@@ -140,7 +141,8 @@ def upsert_entity(
     needn't be read.
     """
     stamp = batch_stamp(at)
-    batch = _batch_rows(lines, ent, stamp)
+    # Both are read several times below; lines are parsed and versions compared once.
+    batch = stored(_batch_rows(lines, ent, stamp))
     raw_table = zones.raw_table(ent.name)
     append_once(batch, raw_table, load_name(stamp, lines.where(F.col("collection") == ent.collection)), batch.count())
     publishers = {
@@ -152,7 +154,7 @@ def upsert_entity(
     since = spark.table(raw_table).where(F.col(EXTRACTION_DATE) >= stamp_literal(stamp))
     keys = batch.select(F.col(ent.key).alias("_batch_key")).distinct()
     versions = since.join(keys, F.col(ent.key).eqNullSafe(F.col("_batch_key")), "left_semi")
-    merge_by_key(publish(versions), target, ent.key, buckets)
+    merge_by_key(stored(publish(versions)), target, ent.key, buckets)
     return read_keyed_table(spark, target)
 
 

@@ -103,3 +103,17 @@ def test_run_together_raises_after_all_steps(spark):
 def test_command_line_lists_every_job():
     names = job_names()
     assert "weekly_churn" in names and "full_refresh_run" in names and len(names) >= 85
+
+
+def test_payments_are_merged_from_their_own_history_alone(spark, tmp_path):
+    from helpers import frame, ts
+    from ledgerline import jobs
+    from ledgerline.schemas import SUBSCRIPTION_PAYMENTS
+
+    rows = [{"subscription_payments_id": p, "status": "pending", "extraction_date": ts("2024-09-01 02:00:00")} for p in "ab"]
+    frame(spark, SUBSCRIPTION_PAYMENTS, rows).write.parquet(f"{tmp_path}/raw_subscription_payments.parquet")
+    # Made-up export lines for the test.
+    lines = [("Subscription_Payments", '{"Subscription_Payments_ID": "b", "status": "success"}'), ("User", "{bad")]
+    spark.createDataFrame(lines, "collection string, line string").write.parquet(f"{tmp_path}/export_lines.parquet")
+    got = jobs.upsert_payments_incremental(spark, str(tmp_path)).collect()
+    assert {r.subscription_payments_id: r.status for r in got} == {"a": "pending", "b": "success"}
