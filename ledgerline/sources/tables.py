@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How new tables are compressed, with all that is appended to them later.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Zones:
@@ -74,7 +77,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create an empty Parquet table unless one exists; never alters one."""
     if not table_exists(spark, name):
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name.replace("`", ""))
+        spark.createDataFrame([], schema).write.format("parquet").option("compression", COMPRESSION).saveAsTable(name.replace("`", ""))
 
 
 def restore_table(spark: SparkSession, name: str) -> None:
@@ -100,7 +103,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     restore_table(spark, name)
     fresh = scratch_name(name, "new")
     try:
-        df.write.format("parquet").saveAsTable(fresh.replace("`", ""))
+        df.write.format("parquet").option("compression", COMPRESSION).saveAsTable(fresh.replace("`", ""))
     except Exception:
         drop_table(spark, fresh)
         raise
@@ -168,7 +171,7 @@ def append_table(df: DataFrame, name: str) -> None:
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        df.write.format("parquet").saveAsTable(name.replace("`", ""))
+        df.write.format("parquet").option("compression", COMPRESSION).saveAsTable(name.replace("`", ""))
         return
     stored = {f.name: f.dataType for f in spark.table(name).schema.fields}
     conflicts = [

@@ -60,3 +60,12 @@ def test_failed_job_keeps_old_rows(spark, zones):
     assert [tuple(r) for r in spark.table(name).collect()] == [(1,)]
     drop_table(spark, name)
     assert not table_exists(spark, name)
+
+
+def test_tables_stay_compressed_as_they_were_created(spark, zones):
+    name = zones.staging_table("packed")
+    replace_table(spark.range(3).toDF("a"), name)
+    append_table(spark.range(2).toDF("a"), name)
+    files = spark.table(name).inputFiles()
+    assert len(files) > 1 and all(f.endswith(".zstd.parquet") for f in files)
+    assert spark.table(name).count() == 5
