@@ -168,5 +168,9 @@ def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataF
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group by links of at least 90 percent of three-word shingles."""
-    groups = similar_groups(read_table(spark, folder, "documents"), shingle=3, percent=90)
-    return groups.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
+
+    def group() -> DataFrame:
+        groups = similar_groups(read_table(spark, folder, "documents"), shingle=3, percent=90)
+        return groups.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
+
+    return settled(spark, group)

@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import attached, map_slices, small_side
+from ledgerline.llm.tables import attached, map_slices
 from ledgerline.llm.words import SPACED, Words, byte_table, mix, signed
 from ledgerline.operators.components import least_connected
-from ledgerline.session import stored
+from ledgerline.session import settled, stored
 
 _TABLE = byte_table(SPACED, lower=True)
-#: A set of n shingles must share n / SHORT of them in its first prefix, and n / LONG in a longer one.
-SHORT, LONG = 20, 5
+#: A set of n shingles must share n / PREFIX of them in its prefix.
+PREFIX = 20
+#: Parts of a set that may be left out, for each that may differ from a similar set's.
+SPARE = 0.5
 #: Documents of one cluster that are compared with as many others at a time, and their shingles.
 BLOCK, BLOCK_SHINGLES = 1024, 8 << 20
 #: Shared words that are compared at a time.
@@ -52,15 +54,11 @@ def _matches(size: int, percent: int) -> int:
 
 
 def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Size, two checksums and prefix of every document's set, and what a longer prefix has ``more``."""
-
-    def length(size: int, part: int) -> int:
-        return size - _matches(size, percent) + max(1, size // part)
+    """Size, two checksums and prefix of every document's set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(2), shingle)
-            short = [length(len(s), SHORT) for s in sets]
             sums = [np.add.reduce(s, dtype=np.uint64) for s in sets]
             xors = [np.bitwise_xor.reduce(mix(s), initial=np.uint64(0), dtype=np.uint64) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -69,53 +67,106 @@ def _signatures(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
                     batch.column(1),
                     pa.array([len(s) for s in sets], pa.int32()),
                     *(pa.array(signed(np.array(x, np.uint64))) for x in (sums, xors)),
-                    _lists([s[:n] for s, n in zip(sets, short)]),
-                    _lists([s[n : length(len(s), LONG)] for s, n in zip(sets, short)]),
+                    _lists([s[: len(s) - _matches(len(s), percent) + max(1, len(s) // PREFIX)] for s in sets]),
                 ],
-                names=["doc_id", "text_key", "size", "sum", "xor", "prefix", "more"],
+                names=["doc_id", "text_key", "size", "sum", "xor", "prefix"],
             )
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").transform(
-        map_slices,
-        sign,
-        "doc_id bigint, text_key bigint, size int, sum bigint, xor bigint, prefix array<bigint>, more array<bigint>",
+        map_slices, sign, "doc_id bigint, text_key bigint, size int, sum bigint, xor bigint, prefix array<bigint>"
     )
 
 
-def _sharing(sets: DataFrame, percent: int, part: int) -> DataFrame:
-    """(doc_id, size, token, n) of prefix shingles that ``n`` sets have; sets with fewer than ``size / part`` are out."""
+def _sharing(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id) of the sets that have enough prefix shingles in common with any others."""
     tokens = sets.select("doc_id", "size", F.explode("prefix").alias("token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    least = F.greatest(F.lit(1), F.floor(F.floor(F.col("size") * percent / 100) / part))
-    shared = F.count("*").over(Window.partitionBy("doc_id"))
-    return tokens.join(frequent, "token").withColumn("shared", shared).where(F.col("shared") >= least).drop("shared")
+    least = F.greatest(F.lit(1), F.floor(F.floor(F.col("size") * percent / 100) / PREFIX))
+    shared = tokens.join(frequent, "token").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
+    return shared.where(F.col("shared") >= least).select("doc_id").distinct()
+
+
+def _band_width(percent: int) -> float:
+    """Similar sets are in the same band of log(size) / width, or in neighbouring ones."""
+    return -math.log(percent / 100 - 1e-6)
+
 
+def part_keys(tokens: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Lists of keys of a set, given as sorted hashes, each with the number of keys that may be left out.
 
-def _clusters(signed_sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    Sets of up to ``most`` shingles that are similar differ in ``apart`` of
+    them at the most. So if the range of hashes is cut into more parts than
+    that, the sets have the same shingles in some parts, of which a key is
+    made. There are ``spare`` more parts, so that each set can leave out that
+    many: if both begin with the most frequent keys, the rarest one in common
+    stays on both sides. Parts without shingles count as left out; a set with
+    even more of those also has the shingles of its prefix as keys. The larger
+    of two sets decides on the parts, hence a list for a set's own band of
+    sizes and one for the next.
+    """
+    size, width = len(tokens), _band_width(percent)
+    if not size:
+        return []
+    own = math.floor(math.log(size) / width) + 1
+    mixed, lists = mix(tokens), []
+    for band in (own, own + 1):
+        most = int(math.exp(band * width) * (1 + 1e-9))
+        apart = 2 * most * (100 - percent) // (100 + percent)
+        spare = 1 + int(apart * SPARE)
+        parts = apart + 1 + spare
+        part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        mark = np.uint64(band << 32)
+        empty = parts - len(first)
+        lists.append((max(0, spare - empty), mix(np.add.reduceat(mixed, first) ^ mix(part[first] + mark))))
+        if empty > spare:
+            lists.append((0, mix(tokens[: size - _matches(size, percent) + 1] + mark)))
+    return lists
+
+
+def _clusters(documents: DataFrame, signed_sets: DataFrame, keys: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(doc_id, cluster) of those sets that ``keys`` (doc_id, text_key) names and that may be similar to another one; similar sets are in the same cluster.
 
     Sets are ordered by hash. Similar ones share ``matches`` shingles or more,
     so their prefixes of ``size - matches + m`` share at least ``m``. Most
-    sets have too few shingles in a short prefix that any other set has. Those
-    that are left, whose candidates would cost most, get a longer prefix and
-    must share more. There, each may pass over its most frequent shingles:
-    less than half of ``m`` are dropped on either side, so a shared one is
-    left, and it is seldom one that many dissimilar texts have.
+    sets have too few shingles in their prefix that any other set has. Those
+    that are left are in a cluster if they have one of their ``part_keys`` in
+    common, the most frequent ones left out. Single shingles wouldn't do: the
+    more texts there are, the more of them are connected by common phrases, in
+    the end nearly all.
     """
     named = ["doc_id", "text_key"]
-    costly = _sharing(signed_sets.join(keys, named, "left_semi"), percent, SHORT).select("doc_id").distinct()
-    left = stored(keys.join(costly, "doc_id", "left_semi"))
-    longer = signed_sets.join(small_side(left), named, "left_semi").withColumn("prefix", F.concat("prefix", "more"))
-    dropped = F.floor((F.floor(F.col("size") / LONG) * percent / 100 - 1) / 2)
-    order = Window.partitionBy("doc_id").orderBy(F.desc("n"), "token")
+    left = stored(keys.join(_sharing(signed_sets.join(keys, named, "left_semi"), percent), "doc_id", "left_semi"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [(i, n, *x) for i, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shingle)) for n, x in enumerate(part_keys(s, percent))]
+            ids, numbers, spare, found = zip(*lists)
+            sizes = [len(k) for k in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(np.array(ids, np.int64), sizes)),
+                    *(pa.array(np.repeat(np.array(x, np.int32), sizes)) for x in (numbers, spare)),
+                    pa.array(signed(np.concatenate(found))),
+                ],
+                names=["doc_id", "list", "spare", "key"],
+            )
+
+    parts = (
+        attached(documents, left, "inner", few=True)
+        .select("__found.doc_id", "text")
+        .transform(map_slices, cut, "doc_id bigint, list int, spare int, key bigint")
+    )
+    order = Window.partitionBy("doc_id", "list").orderBy(F.desc("n"), "key")
     kept = stored(
-        _sharing(longer, percent, LONG)
+        parts.withColumn("n", F.count("*").over(Window.partitionBy("key")))
+        .where("n > 1")
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") > dropped)
-        .select("doc_id", "token")
+        .where("place > spare")
+        .select("doc_id", "key")
     )
-    centres = kept.groupBy("token").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
-    edges = kept.join(centres, "token").select("a", F.col("doc_id").alias("b"))
+    centres = kept.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
+    edges = kept.join(centres, "key").select("a", F.col("doc_id").alias("b"))
     return least_connected(edges).select(F.col("node").alias("doc_id"), F.col("label").alias("cluster"))
 
 
@@ -162,8 +213,7 @@ def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
     or long ones, is split by hash. A
     block's own documents are compared when it meets the next block.
     """
-    width = -math.log(percent / 100 - 1e-6)
-    band = F.floor(F.log("size") / width).cast("int") + 1
+    band = F.floor(F.log("size") / _band_width(percent)).cast("int") + 1
     load = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
     counts = clusters.groupBy("cluster", band.alias("band")).agg(load.alias("load"))
     parts = counts.groupBy("cluster").agg(F.ceil(F.max("load")).cast("int").alias("parts"), F.sum("load").alias("load"))
@@ -229,8 +279,8 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     an empty set and is alone. Rows that share a doc_id count as connected;
     one without a doc_id only joins the group of equal sets.
 
-    Equal sets are compared once, by their first document. Prefixes of the
-    others put what may be similar into clusters (see ``_clusters``), and
+    Equal sets are compared once, by their first document. What may be similar
+    is put into clusters (see ``_clusters``), and
     whole sets are compared only within a cluster, in blocks (see ``_blocks``).
     Each pair of blocks gives as many links as it takes to connect its
     documents, never all similar pairs.
@@ -240,14 +290,18 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) ->
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     equal = stored(signed_sets.where("size > 0").groupBy(*keys).agg(F.min(named).alias("head"))).where("head is not null")
     heads = equal.select("head.doc_id", "head.text_key", "size")
-    clusters = _clusters(signed_sets, heads.select("doc_id", "text_key"), percent)
-    clusters = stored(_blocks(heads.join(clusters, "doc_id"), percent))
+
+    def blocks() -> DataFrame:
+        clusters = _clusters(documents, signed_sets, heads.select("doc_id", "text_key"), shingle, percent)
+        return _blocks(heads.join(clusters, "doc_id"), percent)
+
+    clusters = settled(documents.sparkSession, blocks)
     groups = least_connected(_links(documents, clusters, shingle, percent))
     labels = (
         equal.select(*keys, F.col("head.doc_id").alias("node"))
         .join(groups, "node", "left")
         .select(*keys, F.coalesce("label", "node").alias("group"))
     )
-    return signed_sets.drop("prefix", "more").join(labels, keys, "left").select(
+    return signed_sets.drop("prefix").join(labels, keys, "left").select(
         "doc_id", "text_key", F.col("size").cast("long").alias("n_shingles"), F.coalesce("group", "doc_id").alias("group")
     )

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import similar
-from ledgerline.llm.similar import similar_groups
+from ledgerline.llm.similar import _blocks as blocks
+from ledgerline.llm.similar import part_keys, similar_groups
 
 
 def brute(docs, shingle, percent):
@@ -55,3 +57,39 @@ def test_odd_rows(documents):
     got = sorted((r.doc_id or 0, r.group) for r in similar_groups(documents(rows)).collect())
     assert got == [(0, 3), (3, 3), (3, 3), (4, 3), (4, 3)]
     assert similar_groups(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_key_that_neither_leaves_out(percent):
+    rng = np.random.default_rng(3)
+    similar_pairs = 0
+    for size in [*range(1, 40), *range(40, 400, 9)] * 6:
+        base = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        new = rng.integers(0, 1 << 64, rng.integers(0, size // 9 + 2), dtype=np.uint64)
+        sets = [np.unique(base), np.unique(np.concatenate([base[rng.integers(0, size // 9 + 1) :], new]))]
+        common = len(np.intersect1d(*sets))
+        if 100 * common < percent * len(np.union1d(*sets)):
+            continue
+        similar_pairs += 1
+        # As frequent as can be: what both have is left out first, in the same order.
+        both = np.intersect1d(*(np.concatenate([k for _, k in part_keys(s, percent)]) for s in sets))
+        kept = [np.concatenate([k[np.lexsort((k, ~np.isin(k, both)))][spare:] for spare, k in part_keys(s, percent)]) for s in sets]
+        assert len(np.intersect1d(*kept))
+    assert similar_pairs > 100
+
+
+def test_common_phrases_do_not_put_different_texts_into_one_cluster(documents, monkeypatch):
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{k}w{i}" for i in range(25)) for k in range(6)]
+    docs = {i: " ".join([*rng.sample(phrases, 2), *(f"w{rng.randrange(10**6)}" for _ in range(60))]) for i in range(300)}
+    docs[300] = docs[7] + " end"
+    sizes = []
+
+    def measured(clusters, percent):
+        sizes.extend(r["count"] for r in clusters.groupBy("cluster").count().collect())
+        return blocks(clusters, percent)
+
+    monkeypatch.setattr(similar, "_blocks", measured)
+    got = {r.doc_id: r.group for r in similar_groups(documents(docs)).collect()}
+    assert got == {i: i for i in range(300)} | {300: 7}
+    assert max(sizes) < 60
