@@ -140,7 +140,8 @@ def _clusters(documents: DataFrame, signed_sets: DataFrame, keys: DataFrame, shi
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [(i, n, *x) for i, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shingle)) for n, x in enumerate(part_keys(s, percent))]
+            sets = zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), shingle))
+            lists = [(i, n, *keys) for i, s in sets for n, keys in enumerate(part_keys(s, percent))]
             ids, numbers, spare, found = zip(*lists)
             sizes = [len(k) for k in found]
             yield pa.RecordBatch.from_arrays(
