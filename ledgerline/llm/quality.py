@@ -21,6 +21,8 @@ ORDER = 4
 CLASSES = 44
 #: Grams whose weights every task holds, and the bits that tell which grams there are (16 MB).
 FREQUENT, SEEN_BITS = 1_000_000, 27
+#: Text that a task scores at a time; the arrays for it take many times as much.
+SCORED_BYTES = 1 << 18
 #: Marks before the first and after the last word of a text.
 START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0x2545F4914F6CDD1D)
 _WORDS = byte_table(ALPHANUMERIC)
@@ -79,7 +81,8 @@ def train_model(trusted: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(gram_codes(batch.column(0))[0], minlength=size)
+            grams, n = np.unique(gram_codes(batch.column(0))[0], return_counts=True)
+            total[grams] += n
         seen = np.flatnonzero(total)
         for i in range(0, len(seen), 100_000):
             part = seen[i : i + 100_000]
@@ -114,19 +117,29 @@ def _with_unseen(shorter: np.ndarray, level: DataFrame, order: int) -> np.ndarra
     contexts = level.groupBy("context").agg(F.first("left").alias("left")).toPandas()
     left = np.ones(CLASSES ** (order - 1))
     left[contexts["context"].to_numpy()] = contexts["left"]
-    grams = np.arange(CLASSES**order)
-    out = left[grams // CLASSES] * shorter[grams % len(shorter)]
+    out = np.repeat(left, CLASSES)
+    out.reshape(-1, len(shorter))[:] *= shorter
     out[seen["gram"].to_numpy()] = seen["p"]
     return out
 
 
-def _packed(*arrays: np.ndarray) -> list[tuple[str, int, bytes]]:
+class _Compressed:
+    """Bytes of an array that are sent compressed and arrive as they were, so that a task holds them once."""
+
+    def __init__(self, array: np.ndarray):
+        self.array = array
+
+    def __reduce__(self) -> tuple:
+        return pa.decompress, (pa.compress(np.ascontiguousarray(self.array), codec="zstd", asbytes=True), self.array.nbytes, "zstd")
+
+
+def _packed(*arrays: np.ndarray) -> list[tuple[str, _Compressed]]:
     """Arrays as they are sent to tasks; each executor keeps a file of them."""
-    return [(a.dtype.str, a.nbytes, pa.compress(np.ascontiguousarray(a).tobytes(), codec="zstd", asbytes=True)) for a in arrays]
+    return [(a.dtype.str, _Compressed(a)) for a in arrays]
 
 
-def _unpacked(packed: list[tuple[str, int, bytes]]) -> list[np.ndarray]:
-    return [np.frombuffer(pa.decompress(data, size, codec="zstd"), kind) for kind, size, data in packed]
+def _unpacked(packed: list[tuple[str, pa.Buffer]]) -> list[np.ndarray]:
+    return [np.frombuffer(data, kind) for kind, data in packed]
 
 
 @dataclass
@@ -313,7 +326,7 @@ def surprise(documents: DataFrame, model: TextModel) -> DataFrame:
     value = F.coalesce(F.col("n") * F.col("weight"), F.col("lacking")).cast("double")
 
     def score(texts: DataFrame) -> DataFrame:
-        counts = texts.transform(map_slices, count, "gram bigint, text_key bigint, n int, lacking float, spelt float, bytes int")
+        counts = texts.transform(map_slices, count, "gram bigint, text_key bigint, n int, lacking float, spelt float, bytes int", SCORED_BYTES)
         return (
             counts.join(model.weights, "gram", "left")
             .groupBy("text_key")

@@ -16,17 +16,18 @@ from ledgerline.session import stored
 #: A table is sent to every executor only when it measures less than this.
 BROADCAST_BYTES = 32 << 20
 #: Text that a task works on at a time, and that Spark hands to Python at a time.
-SLICE_BYTES, BATCH_BYTES = 1 << 20, 8 << 20
+SLICE_BYTES, BATCH_BYTES = 1 << 20, 2 << 20
 
 
-def map_slices(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_slices(df: DataFrame, function: Callable, schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """``mapInArrow`` with small batches, cut by ``slices``.
 
     Texts are long, so that Spark's usual ten thousand rows could fill an
     executor's memory; the session's batches are limited by bytes from here on.
+    A function that makes many arrays from a text can ask for slices of another ``size``.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return df.mapInArrow(lambda batches: function(slices(batches)), schema)
+    return df.mapInArrow(lambda batches: function(slices(batches, size=size)), schema)
 
 
 def table_bytes(df: DataFrame, row_bytes: int = 16) -> int:
@@ -48,17 +49,17 @@ def small_side(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     return F.broadcast(df) if table_bytes(df if measured is None else measured) <= BROADCAST_BYTES else df
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``SLICE_BYTES`` in each; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``size`` bytes in each; a longer text stands alone."""
     for batch in batches:
         index = batch.schema.get_field_index(column)
         sizes = pc.fill_null(pc.binary_length(batch.column(index)), 0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
-        for row, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+        for row, own in enumerate(sizes):
+            if held and held + own > size:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
-            held += int(size)
+            held += int(own)
         if start < batch.num_rows:
             yield batch.slice(start)
 

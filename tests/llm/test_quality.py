@@ -1,6 +1,8 @@
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerline.llm import quality
 from ledgerline.llm.quality import CLASSES, ORDER, fit_quality, judge_quality, surprise, train_model, train_words
@@ -72,3 +74,14 @@ def test_languages_with_few_trusted_texts(spark):
     clean = spark.createDataFrame([(10**6 * n + i, text(n), f"few{n}") for n in own for i in range(100)], schema)
     kept = {r.lang: r["count"] for r in judge_quality(clean, model).where("quality.keep").groupBy("lang").count().collect()}
     assert all(kept.get(f"few{n}", 0) >= 90 for n in own), kept
+
+
+def test_tasks_hold_the_model_once():
+    sent = [np.arange(100_000, dtype=np.uint64), np.zeros(0, np.float32)]
+    data = pickle.dumps(quality._packed(*sent))
+    assert len(data) < sent[0].nbytes / 2
+    arrived = pickle.loads(data)
+    before = pa.total_allocated_bytes()
+    arrays = quality._unpacked(arrived)
+    assert pa.total_allocated_bytes() == before
+    assert all(np.array_equal(a, b) and a.dtype == b.dtype for a, b in zip(arrays, sent, strict=True))
