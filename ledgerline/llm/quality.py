@@ -108,18 +108,18 @@ def train_model(trusted: DataFrame) -> np.ndarray:
         level = stored(known.select("gram", p.alias("p"), "context", (F.col("taken") / F.col("total")).alias("left")))
         lower = level.select(F.col("gram").alias("suffix"), "p")
         table = _with_unseen(table, level, order)
-    return np.log(table).astype(np.float32)
+    return np.log(table, out=table).astype(np.float32)
 
 
 def _with_unseen(shorter: np.ndarray, level: DataFrame, order: int) -> np.ndarray:
     """All probabilities of an order: unseen grams get what their context leaves of the shorter gram's."""
-    seen = level.select("gram", "p").toPandas()
-    contexts = level.groupBy("context").agg(F.first("left").alias("left")).toPandas()
+    contexts = level.groupBy("context").agg(F.first("left").alias("left")).toArrow()
     left = np.ones(CLASSES ** (order - 1))
-    left[contexts["context"].to_numpy()] = contexts["left"]
+    left[contexts["context"].to_numpy()] = contexts["left"].to_numpy()
     out = np.repeat(left, CLASSES)
     out.reshape(-1, len(shorter))[:] *= shorter
-    out[seen["gram"].to_numpy()] = seen["p"]
+    for seen in level.select("gram", "p").toArrow().to_batches():
+        out[seen["gram"].to_numpy()] = seen["p"].to_numpy()
     return out
 
 
@@ -227,11 +227,9 @@ def train_words(trusted: DataFrame) -> TextModel:
 
     weights = settled(trusted.sparkSession, learn)
     sc = trusted.sparkSession.sparkContext
-    return TextModel(
-        weights.select("gram", "weight"),
-        *(sc.broadcast(_packed(*arrays)) for arrays in ((train_model(trusted),), _frequent(weights), (_seen(weights),))),
-        unknown,
-    )
+    spelling = sc.broadcast(_packed(train_model(trusted)))
+    frequent = sc.broadcast(_packed(*_frequent(weights)))
+    return TextModel(weights.select("gram", "weight"), spelling, frequent, sc.broadcast(_packed(_seen(weights))), unknown)
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -258,9 +256,10 @@ def _seen(weights: DataFrame) -> np.ndarray:
     """A bit for the first ``SEEN_BITS`` bits of each gram; it only spares joins, so it may fill up."""
     place = F.shiftrightunsigned("gram", 64 - SEEN_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - SEEN_BITS}) & 63 as int))")
-    found = weights.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = weights.groupBy(F.shiftrightunsigned(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits"))
     out = np.zeros(1 << (SEEN_BITS - 6), np.uint64)
-    out[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
+    for part in found.toArrow().to_batches():
+        out[part["at"].to_numpy()] = part["bits"].to_numpy().view(np.uint64)
     return out
 
 
